@@ -1,0 +1,93 @@
+"""What shipping and returns leave of each order and product."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martwright.functions.money import TOTAL, line_amount, money_total, or_zero, ratio, sum_or_zero
+from martwright.functions.statuses import paid_refund
+from martwright.operators.checks import check_counts, require_passed
+from martwright.operators.joins import lookup
+from martwright.plans.sales.lines import delivered_lines
+from martwright.sources.lake import Lake
+from martwright.sources.scratch import materialize
+from martwright.sources.tables import Location, Tables, count_rows
+
+
+def mart_order_fulfilment(
+    spark: SparkSession, source: Location, target: str | None = None
+) -> DataFrame:
+    """Replace ``mart.order_fulfilment``: each order's parcels, cost, returns and net amount.
+
+    Returns are summed per parcel and parcels per order before they are joined, so nothing counts
+    twice. The mart is replaced only if it has as many rows as there are orders.
+    """
+    tables = Tables(spark, source)
+    all_delivered = F.count("delivered_at") == F.count("*")
+    parcels = (
+        tables.shipments.join(_returns_per_shipment(tables), "shipment_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("shipments"),
+            money_total("total_cost").alias("shipping_cost"),
+            F.min("shipped_at").alias("first_shipped_at"),
+            F.when(all_delivered, F.max("delivered_at")).alias("completed_at"),
+            F.sum("return_count").alias("return_count"),
+            money_total("refunded").alias("refunded"),
+        )
+    )
+    figures = ("shipments", "shipping_cost", "return_count", "refunded")
+    mart = (
+        tables.orders.select("order_id", "status", "total_amount")
+        .join(parcels, "order_id", "left")
+        .withColumns({name: or_zero(name) for name in figures})
+        .withColumn("net_amount", F.expr("total_amount - shipping_cost - refunded").cast(TOTAL))
+    )
+    name = "mart.order_fulfilment"
+
+    def reconcile(written: DataFrame) -> None:
+        require_passed(check_counts(name, count_rows(tables.orders), count_rows(written)))
+
+    return Lake(spark, target).table(name).replace(mart, verify=reconcile)
+
+
+def product_refund_rates(spark: SparkSession, source: Location) -> DataFrame:
+    """Each product's delivered revenue, and the part of it that was refunded.
+
+    A return names a parcel, not a product, so an order's refunds are spread over its lines in
+    proportion to their amounts.
+    """
+    tables = Tables(spark, source)
+    sold = materialize(
+        delivered_lines(tables)
+        .where("product_id IS NOT NULL AND quantity > 0 AND unit_price > 0")
+        .groupBy("order_id", "product_id")
+        .agg(money_total(line_amount()).alias("amount"))
+    )
+    refunds = (
+        tables.shipments.join(_returns_per_shipment(tables), "shipment_id")
+        .groupBy("order_id")
+        .agg(money_total("refunded").alias("refunded"))
+    )
+    returned = (
+        sold.groupBy("order_id")
+        .agg(money_total("amount").alias("order_amount"))
+        .join(refunds, "order_id")
+        .select("order_id", ratio("refunded", "order_amount").alias("refunded_share"))
+    )
+    products = (
+        lookup(sold, materialize(returned), "order_id", "left", spread_by="product_id")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count("refunded_share").alias("returned_orders"),
+            money_total("amount").alias("revenue"),
+            sum_or_zero(F.col("amount") * F.col("refunded_share")).alias("refund"),
+        )
+    )
+    return products.withColumn("refund_rate", ratio("refund", "revenue"))
+
+
+def _returns_per_shipment(tables: Tables) -> DataFrame:
+    return tables.returns.groupBy("shipment_id").agg(
+        F.count("*").alias("return_count"), money_total(paid_refund()).alias("refunded")
+    )
