@@ -1,0 +1,189 @@
+"""How long a parcel will take to arrive, and whether it will come back."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martwright.functions.geo import haversine_km, on_globe
+from martwright.functions.money import or_zero, ratio
+from martwright.functions.text import folded
+from martwright.functions.times import HOUR, micros_between, moment
+from martwright.models.linear import LinearModel
+from martwright.models.quality import classifier_quality, report_quality
+from martwright.operators.joins import lookup
+from martwright.plans.fulfilment.carriers import timed_deliveries
+from martwright.plans.sites.places import order_points
+from martwright.sources.lake import Lake
+from martwright.sources.scratch import materialize
+from martwright.sources.tables import Location, Tables
+
+# A group's own record is blended with this many average parcels.
+PRIOR_PARCELS = 10
+# Nearly all returns come within this many days. Younger parcels would look safer than they are.
+RETURN_WINDOW_DAYS = 30
+
+
+def transit_time_model(
+    spark: SparkSession, source: Location, target: str | None = None, cutoff: date = date(2025, 10, 1)
+) -> DataFrame:
+    """Predicted and actual transit hours of the parcels shipped from ``cutoff`` on.
+
+    The logarithm of the hours is fitted to the carrier's usual pace, the distance and whether a
+    border is crossed. Undoing the logarithm gives a typical time, which rare delays do not inflate.
+    """
+    tables, lake = Tables(spark, source), Lake(spark, target)
+    parcels = materialize(_journeys(tables))
+    learned, log_hours = F.col("delivered_at") < moment(cutoff), F.log1p("actual_hours")
+    usual, median = (
+        parcels.where(learned).agg(or_zero(F.avg(log_hours)), F.percentile_approx("actual_hours", 0.5))
+    ).first()
+    pace = (F.sum(log_hours - usual) / (F.count("*") + PRIOR_PARCELS)).alias("carrier_pace")
+    paces = lake.table("model.transit_time_carriers").replace(
+        parcels.where(learned).groupBy("carrier_id").agg(pace)
+    )
+    features = {
+        "carrier_pace": or_zero("carrier_pace"),
+        "root_km": or_zero(F.sqrt("km")),
+        "fourth_root_km": or_zero(F.pow("km", 0.25)),
+        "log_km": or_zero(F.log1p("km")),
+        "unknown_km": F.col("km").isNull().cast("double"),
+        "abroad": F.coalesce(F.col("abroad").cast("double"), F.lit(0.5)),
+    }
+    described = lookup(parcels, paces, "carrier_id", "left", spread_by="shipment_id")
+    described = described.withColumns(features)
+    model = LinearModel.fit(described.where(learned), list(features), log_hours)
+    model.store(lake.table("model.transit_time"))
+
+    predicted = F.greatest(F.expm1(model.predict()), F.lit(0.0))
+    predictions = described.where(F.col("shipped_at") >= moment(cutoff)).select(
+        "shipment_id", "actual_hours", predicted.alias("predicted_hours")
+    )
+    figures = predictions.agg(
+        F.count("*").alias("rows"),
+        F.avg(F.abs(F.col("actual_hours") - F.col("predicted_hours"))).alias("mean_absolute_error"),
+        F.avg(F.abs(F.col("actual_hours") - F.lit(median))).alias("error_of_training_median"),
+    )
+    report_quality(lake, "transit_time", figures)
+    return predictions
+
+
+def _journeys(tables: Tables) -> DataFrame:
+    """Timed deliveries with their ``km`` and whether they go ``abroad``, where that is known."""
+    origins = tables.warehouses.select(
+        "warehouse_id",
+        F.col("country_iso").alias("origin_country"),
+        *[F.when(on_globe(), F.col(axis)).alias(f"origin_{axis}") for axis in ("lat", "lon")],
+    )
+    destinations = order_points(tables).where(on_globe()).select("order_id", "lat", "lon")
+    parcels = timed_deliveries(tables)
+    for places, key in (destinations, "order_id"), (origins, "warehouse_id"):
+        parcels = lookup(parcels, places, key, "left", spread_by="shipment_id", probe=tables.shipments)
+    return parcels.select(
+        "shipment_id",
+        "carrier_id",
+        "shipped_at",
+        "delivered_at",
+        (F.col("transit") / HOUR).alias("actual_hours"),
+        haversine_km("origin_lat", "origin_lon", "lat", "lon").alias("km"),
+        (folded("origin_country") != folded("destination_country")).alias("abroad"),
+    )
+
+
+def return_risk_model(
+    spark: SparkSession,
+    source: Location,
+    target: str | None = None,
+    cutoff: date = date(2025, 7, 1),
+    until: date = date(2025, 12, 1),
+) -> DataFrame:
+    """The probability of a return, and the outcome, of parcels delivered from cutoff to ``until``.
+
+    It is a logistic model of the return rates of the parcel's kinds of product and of its customer,
+    and of how long the parcel took.
+    """
+    tables, lake = Tables(spark, source), Lake(spark, target)
+    parcels = materialize(_return_outcomes(tables, cutoff, until))
+    training = parcels.where(F.col("label").isNotNull())
+    (base_rate,) = training.agg((or_zero(F.sum("label")) + 0.5) / (F.count("*") + 1)).first()
+
+    def log_odds(returns: Column, count: Column) -> Column:
+        rate = (returns + PRIOR_PARCELS * base_rate) / (count + PRIOR_PARCELS)
+        return F.log(rate / (1 - rate))
+
+    tally = [F.sum("label").alias("returns"), F.count("*").alias("parcels")]
+    customers = lake.table("model.return_risk_customers").replace(
+        training.groupBy("user_id").agg(*tally)
+    )
+    contents = materialize(_order_contents(tables))
+    orders = training.groupBy("order_id").agg(*tally)
+    kinds = lake.table("model.return_risk_products").replace(
+        lookup(contents, orders, "order_id", spread_by="kind")
+        .groupBy("kind")
+        .agg(log_odds(F.sum("returns"), F.sum("parcels")).alias("risk"))
+    )
+    baskets = (
+        lookup(contents, kinds, "kind", spread_by="order_id")
+        .groupBy("order_id")
+        .agg(
+            F.max("risk").alias("top_risk"),
+            ratio(F.sum(F.col("risk") * F.col("lines")), F.sum("lines")).alias("mean_risk"),
+        )
+    )
+
+    # A training parcel is left out of its own customer's record, or it would give its label away.
+    others_returned = or_zero(F.col("returns") - or_zero("label"))
+    others = or_zero(F.col("parcels") - F.col("label").isNotNull().cast("int"))
+    unknown = log_odds(F.lit(0), F.lit(0))
+    features = {
+        "customer_risk": log_odds(others_returned, others),
+        "top_risk": F.coalesce("top_risk", unknown),
+        "mean_risk": F.coalesce("mean_risk", unknown),
+        "log_hours": or_zero(F.log1p("hours")),
+        "unknown_hours": F.col("hours").isNull().cast("double"),
+    }
+    described = parcels
+    for records, key in (customers, "user_id"), (baskets, "order_id"):
+        described = lookup(described, records, key, "left", spread_by="shipment_id", probe=parcels)
+    kept = ["shipment_id", "delivered_at", "returned", "label", *features]
+    described = materialize(described.withColumns(features).select(*kept))
+    labelled = described.where(F.col("label").isNotNull())
+    model = LinearModel.fit(labelled, list(features), F.col("label"), logistic=True)
+    model.store(lake.table("model.return_risk"))
+
+    predictions = described.where(F.col("delivered_at") >= moment(cutoff)).select(
+        "shipment_id", "returned", model.predict().alias("probability")
+    )
+    report_quality(lake, "return_risk", classifier_quality(predictions, "returned"))
+    return predictions
+
+
+def _return_outcomes(tables: Tables, cutoff: date, until: date) -> DataFrame:
+    """Delivered parcels; those old enough to learn from have a ``label``, as known at the cutoff."""
+    returns = tables.returns.groupBy("shipment_id").agg(
+        F.lit(True).alias("returned"), F.min("returned_at").alias("returned_at")
+    )
+    delivered = tables.shipments.where(F.col("delivered_at") < moment(until))
+    buyers = tables.orders.select("order_id", "user_id")
+    settled = F.col("delivered_at") < moment(cutoff - timedelta(RETURN_WINDOW_DAYS))
+    hours = micros_between("shipped_at", "delivered_at") / HOUR
+    return (
+        lookup(delivered, buyers, "order_id", "left", spread_by="shipment_id")
+        .join(returns, "shipment_id", "left")
+        .select(
+            "shipment_id",
+            "order_id",
+            "user_id",
+            "delivered_at",
+            F.when(hours >= 0, hours).alias("hours"),
+            F.col("returned").isNotNull().alias("returned"),
+            F.when(settled, or_zero((F.col("returned_at") < moment(cutoff)).cast("int"))).alias("label"),
+        )
+    )
+
+
+def _order_contents(tables: Tables) -> DataFrame:
+    """The number of ``lines`` that each order has of each ``kind`` of product."""
+    kinds = tables.products.select("product_id", folded("category").alias("kind")).dropna()
+    lines = lookup(tables.order_items, kinds, "product_id", spread_by="order_item_id")
+    return lines.groupBy("order_id", "kind").agg(F.count("*").alias("lines"))

@@ -131,19 +131,21 @@ def position_at(numerator: int, denominator: int, size: ColumnOrName = GROUP_SIZ
     return F.call_function("div", column(size) * numerator + denominator - 1, F.lit(denominator))
 
 
-def with_percent_ranks(rows: DataFrame, spread_by: str, **values: ColumnOrName) -> DataFrame:
+def with_percent_ranks(
+    rows: DataFrame, values: Mapping[str, ColumnOrName], spread_by: str, mean_of_ties: bool = False
+) -> DataFrame:
     """Add the percent rank over all rows of each named integer value.
 
     It is the number of rows with a smaller value over the number of other rows, and 0 for a single
-    row. Ties share the lowest rank, and nulls tie as the largest value.
+    row. Ties share their lowest rank, or their mean one, and nulls tie as the largest value.
     """
     keys = {f"_key_{name}": nulls_largest(value) for name, value in values.items()}
     keyed = rows.withColumns(keys)
+    rank = F.col("_upto") - F.col("_rows") + ((F.col("_rows") - 1) / 2 if mean_of_ties else 0)
     ranked = with_summary(keyed, rows.agg(F.greatest(F.count("*") - 1, F.lit(1)).alias("_others")))
     for name, key in zip(values, keys):
         ladder = running_sums(_value_counts(keyed, [], key), [], ["_value"], _upto=F.col("_rows"))
-        smaller = (F.col("_upto") - F.col("_rows")).alias(name)
-        ladder = materialize(ladder.select(F.col("_value").alias(key), smaller))
+        ladder = materialize(ladder.select(F.col("_value").alias(key), rank.alias(name)))
         ranked = lookup(ranked, ladder, key, spread_by=spread_by, probe=keyed)
     shares = [(F.col(name) / F.col("_others")).alias(name) for name in values]
     return ranked.select(*rows.columns, *shares)

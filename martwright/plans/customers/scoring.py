@@ -10,6 +10,7 @@ from martwright.functions.segments import SCORES
 from martwright.functions.times import month_of
 from martwright.operators.joins import with_summary
 from martwright.plans.marts.rfm import (
+    MEASURES,
     TOP_SCORE,
     customer_totals,
     known_customers,
@@ -20,7 +21,6 @@ from martwright.sources.lake import Lake
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
-MEASURES = ("recency_days", "frequency", "monetary")
 # An approximate cut point is off by at most one in this many customers.
 CUT_ACCURACY = 2000
 

@@ -30,6 +30,7 @@ from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
 TOP_SCORE = 5
+MEASURES = ("recency_days", "frequency", "monetary")
 RFM_COLUMNS = {
     "user_id": "bigint",
     "email": "string",
@@ -151,5 +152,5 @@ def rfm_percent_ranks(spark: SparkSession, source: Location) -> DataFrame:
     """
     totals = materialize(customer_totals(Tables(spark, source).orders))
     keys = dict(zip(("recency_rank", "frequency_rank", "monetary_rank"), rank_keys().values()))
-    ranked = with_percent_ranks(with_recency(totals), "user_id", **keys)
-    return ranked.select("user_id", "analysis_date", "recency_days", "frequency", "monetary", *keys)
+    ranked = with_percent_ranks(with_recency(totals), keys, spread_by="user_id")
+    return ranked.select("user_id", "analysis_date", *MEASURES, *keys)
