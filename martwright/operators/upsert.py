@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import join_groups
-from martwright.sources.lake import PartitionValue, StoredTable
+from martwright.operators.joins import join_groups, stack
+from martwright.sources.lake import Lake, PartitionValue, StoredTable
 from martwright.sources.scratch import materialize
 
+# The batches that a keyed table collects before it folds them into its main part.
+BATCHES_PER_FOLD = 30
+
 
 def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the highest ``version`` columns for each key, where null is lowest.
@@ -20,7 +23,7 @@ def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*rows.columns)
 
 
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
+def hash_bucket(keys: Sequence[str], buckets: int = 16) -> Column:
     """A partition number for tables whose keys have no useful order."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
@@ -31,26 +34,83 @@ def partitions_in(rows: DataFrame, partition_by: str) -> list[PartitionValue]:
 
 
 def upsert(
-    table: StoredTable,
-    rows: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str] = (),
-    tags: dict | None = None,
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> None:
-    """Insert or replace ``rows``, one per key, rewriting only the partitions that they fall in.
+    """Merge ``rows`` into a table, rewriting only the partitions that they fall in.
 
-    A key always belongs to the same partition. With ``version`` columns a row replaces only an
-    older one, so batches may come late, twice or in any order. A failure changes nothing.
+    A key always belongs to the same partition. A row replaces only one of a lower ``version``, so
+    batches may come late, twice or in any order. A failure changes nothing.
     """
     if not table.exists():
-        table.append(rows.hint("rebalance", table.partition_by), tags)
+        table.replace(newest(rows, keys, version).hint("rebalance", table.partition_by))
         return
     rows = materialize(rows)
     touched = partitions_in(rows, table.partition_by)
-    stored = table.read(touched)
+    kept, settled = _merged(table.read(touched), rows, keys, version)
+    table.replace_partitions(stack([kept, settled.hint("rebalance", table.partition_by)]), touched)
+
+
+def _merged(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose keys are not in ``rows``, and the newest row of every key that is.
+
+    While the keys of ``rows`` are few enough to broadcast, the rest of the table is not shuffled.
+    """
     kept = join_groups(stored, rows.select(*keys), keys, "left_anti")
-    if version:
-        rivals = join_groups(stored, rows.select(*keys), keys, "left_semi")
-        rows = newest(rows.unionByName(rivals), keys, version)
-    changed = rows.hint("rebalance", table.partition_by)
-    table.replace_partitions(kept.unionByName(changed), touched, tags)
+    rivals = join_groups(stored, rows.select(*keys), keys, "left_semi")
+    return kept, newest(stack([rows, rivals]), keys, version)
+
+
+class KeyedTable:
+    """A table of the newest row per key, for batches too frequent to rewrite files each time.
+
+    A batch is appended to ``<name>_recent``, at the cost of its own size, and readers lay those
+    rows over ``<name>``. Now and then they are folded in. The ``version`` columns decide
+    throughout, so repeating any step is harmless.
+    """
+
+    def __init__(
+        self, lake: Lake, name: str, keys: Sequence[str], version: Sequence[str], partition_by: str
+    ):
+        self.main = lake.table(name, partition_by)
+        self.recent = lake.table(f"{name}_recent")
+        self.keys = keys
+        self.version = version
+
+    def tags(self) -> dict:
+        return self.recent.tags()
+
+    def upsert(self, rows: DataFrame, tags: dict | None = None) -> None:
+        """Insert or replace ``rows``, all of them or none."""
+        unfolded = self._unfolded() + 1
+        self.recent.append(rows, {**(tags or {}), "unfolded": unfolded})
+        if unfolded >= BATCHES_PER_FOLD:
+            self.fold()
+
+    def fold(self) -> None:
+        """Merge the recent rows into the main part. Readers see the same rows throughout."""
+        if self._unfolded():
+            recent = self.recent.read()
+            upsert(self.main, recent, self.keys, self.version)
+            self.recent.replace(recent.where(F.lit(False)), {**self.tags(), "unfolded": 0})
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        if not self._unfolded():
+            return self.main.read()
+        recent = self.recent.read()
+        if not self.main.exists():
+            return newest(recent, self.keys, self.version)
+        return stack(_merged(self.main.read(), recent, self.keys, self.version))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, which also has the partition column."""
+        parts = [self.recent.read()] if self._unfolded() else []
+        if self.main.exists():
+            parts.append(self.main.read(partitions_in(wanted, self.main.partition_by)))
+        found = join_groups(stack(parts), wanted.select(*self.keys), self.keys, "left_semi")
+        return newest(found, self.keys, self.version)
+
+    def _unfolded(self) -> int:
+        return self.tags().get("unfolded", 0)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.statuses import is_delete
-from martwright.operators.upsert import newest, partitions_in, upsert
+from martwright.operators.joins import stack
+from martwright.operators.upsert import KeyedTable, newest
 from martwright.sources.lake import Lake
 from martwright.sources.schemas import ORDER_VALUES
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
 ORDERS_PER_RANGE = 5_000_000
@@ -26,7 +28,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 class OrdersReplica:
     """The orders, or some of their ``columns``, stored in ranges of ids.
 
-    Most changes concern recent orders, so a merge rewrites only a few ranges. Each row remembers
+    Most changes concern recent orders, so folding them in rewrites few ranges. Each row remembers
     its ``last_change_id`` and a deleted order stays as a tombstone, so changes may arrive late,
     twice or in any order.
     """
@@ -34,12 +36,12 @@ class OrdersReplica:
     def __init__(
         self, lake: Lake, name: str = "replica.orders", columns: Sequence[str] = tuple(ORDER_VALUES)
     ):
-        self.table = lake.table(name, partition_by="id_range")
+        self.table = KeyedTable(lake, name, ["order_id"], ["last_change_id"], "id_range")
         self.columns = columns
 
     def seed(self, orders: DataFrame) -> None:
         """Start from a snapshot, unless the replica exists. The id ranges are fixed here."""
-        if self.table.exists():
+        if self.table.main.exists():
             return
         ranges = min(max(math.ceil(orders.count() / ORDERS_PER_RANGE), MIN_RANGES), MAX_RANGES)
         shares = [step / ranges for step in range(1, ranges + 1)]
@@ -47,25 +49,20 @@ class OrdersReplica:
         rows = orders.select("order_id", *self.columns).withColumns(
             {"last_change_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
         )
-        self.table.replace(_in_ranges(rows, bounds).hint("rebalance", "id_range"), {"bounds": bounds})
+        ranged = _in_ranges(rows, bounds).hint("rebalance", "id_range")
+        self.table.main.replace(ranged, {"bounds": bounds})
 
-    def merge(self, changes: DataFrame, tags: dict | None = None) -> None:
+    def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes, all of them or none."""
-        upsert(self.table, self._incoming(changes), ["order_id"], ["last_change_id"], tags)
+        self.table.upsert(self._incoming(changes))
 
     def preview(self, changes: DataFrame) -> DataFrame:
-        """What a merge would do: live rows that go, with ``sign`` -1, and that come, with 1."""
+        """The live rows of the changed orders before a merge (``sign`` -1) and after it (1)."""
         incoming = self._incoming(changes)
-        stored = self.table.read(partitions_in(incoming, "id_range"))
-
-        def packed(rows: DataFrame, name: str, sign: int) -> DataFrame:
-            values = F.struct(*self.columns, "last_change_id", "is_deleted", F.lit(sign).alias("sign"))
-            return rows.select("order_id", values.alias(name))
-
-        pairs = packed(stored, "old", -1).join(packed(incoming, "new", 1), "order_id", "right")
-        newer = F.coalesce(F.col("new.last_change_id") > F.col("old.last_change_id"), F.lit(True))
-        moves = pairs.where(newer).select("order_id", F.inline(F.array("old", "new")))
-        return moves.where(~F.col("is_deleted")).select("order_id", *self.columns, "sign")
+        before = materialize(self.table.read_keys(incoming))
+        after = newest(stack([before, incoming]), self.table.keys, self.table.version)
+        signed = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+        return signed.where(~F.col("is_deleted")).select("order_id", *self.columns, "sign")
 
     def live(self) -> DataFrame:
         """The orders that exist now, with the ``last_change_id`` of those that were changed."""
@@ -80,7 +77,7 @@ class OrdersReplica:
             F.col("change_id").alias("last_change_id"),
             is_delete().alias("is_deleted"),
         )
-        return _in_ranges(rows, self.table.tags()["bounds"])
+        return _in_ranges(rows, self.table.main.tags()["bounds"])
 
 
 def _in_ranges(rows: DataFrame, bounds: list[float]) -> DataFrame:
@@ -100,4 +97,5 @@ def orders_incremental_merge(
     replica = OrdersReplica(Lake(spark, target))
     replica.seed(tables.orders)
     replica.merge(tables.order_changes)
+    replica.table.fold()
     return replica.live()

@@ -1,8 +1,10 @@
 """Comparing two snapshots value by value, which a row count cannot do."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.sources.tables import Location, Tables
+
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` that was ``added``, ``removed`` or ``modified``.
@@ -25,3 +27,9 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
             F.when(change_type == "modified", differing).alias("changed_columns"),
         )
     )
+
+
+def diff_orders(spark: SparkSession, source: Location, newer_source: Location) -> DataFrame:
+    """List the orders that were added, removed or modified between two snapshots."""
+    old, new = Tables(spark, source), Tables(spark, newer_source)
+    return diff_snapshots(old.orders, new.orders, "order_id")

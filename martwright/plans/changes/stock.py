@@ -1,10 +1,11 @@
 """The current stock record of each product in each warehouse."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.upsert import hash_bucket, newest, upsert
 from martwright.sources.lake import Lake
+from martwright.sources.tables import Location, Tables
 
 POSITION = ["warehouse_id", "product_id"]
 # The latest update wins. An undated record is the oldest, and ties go to the highest id.
@@ -17,7 +18,6 @@ STOCK_COLUMNS = [
     "reorder_threshold",
     "updated_at",
 ]
-STOCK_BUCKETS = 16
 
 
 def current_stock(inventory: DataFrame) -> DataFrame:
@@ -38,10 +38,15 @@ def upsert_stock(records: DataFrame, lake: Lake) -> DataFrame:
     quarantine.append(rejected)
 
     stock = lake.table("replica.stock", partition_by="bucket")
-    batch = current_stock(records).withColumn("bucket", hash_bucket(["warehouse_id"], STOCK_BUCKETS))
+    batch = current_stock(records).withColumn("bucket", hash_bucket(["warehouse_id"]))
     upsert(stock, batch, POSITION, RECORD_AGE)
     return stock.read().drop("bucket")
 
 
+def load_stock(spark: SparkSession, source: Location, target: str) -> DataFrame:
+    """Upsert a source's stock records into ``replica.stock``, as one batch."""
+    return upsert_stock(Tables(spark, source).inventory, Lake(spark, target))
+
+
 def _has_position() -> Column:
     return F.col("warehouse_id").isNotNull() & F.col("product_id").isNotNull()

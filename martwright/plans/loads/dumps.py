@@ -12,7 +12,9 @@ from martwright.sources.scratch import materialize
 from martwright.sources.tables import count_rows
 
 
-def ingest_dump(spark: SparkSession, source: str, target: str, spec: TableSpec = ORDERS) -> DataFrame:
+def ingest_dump(
+    spark: SparkSession, source: str, target: str, *, spec: TableSpec = ORDERS
+) -> DataFrame:
     """Load the dump at ``source``, and return the stored records with an ``accepted`` flag.
 
     Records that fit the declared types replace the raw table. The others replace

@@ -1,19 +1,21 @@
 """Both loads and the mart refresh as one run that can be resumed after a stop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.checks import ValidationError, require_passed, stack
-from martwright.plans.loads.snapshots import reconcile_load, store_snapshot
+from martwright.operators.checks import require_passed
+from martwright.operators.joins import stack
+from martwright.plans.loads.snapshots import load_report, reconcile_load, store_snapshot
 from martwright.plans.marts.refresh import mart_builders, validate_marts
 from martwright.session import run_together
-from martwright.sources.lake import Lake
+from martwright.sources.lake import Lake, StoredTable
 from martwright.sources.schemas import SHOP_TABLES, WMS_TABLES, TableSpec
 from martwright.sources.scratch import small_frame
-from martwright.sources.tables import Location, RawLayer, Tables, count_rows, open_source
+from martwright.sources.tables import Location, RawLayer, Source, Tables, count_rows, open_source
 
 
 def full_refresh(
@@ -22,12 +24,13 @@ def full_refresh(
     target: str,
     run_id: str,
     wms_source: Location | None = None,
-    before_table: Callable[[str], None] | None = None,
+    *,
+    before_table: Callable[[str], None] = lambda name: None,
 ) -> DataFrame:
     """Load all raw tables, build the marts from them, and list what was stored.
 
     Call it again with the same ``run_id`` to resume. Every table is committed together with the
-    run and attempt that wrote it, so a finished table is never rewritten and the record cannot
+    run and attempt that wrote it, so a finished table is not rewritten and the record cannot
     disagree with the data. A new ``run_id`` starts over.
 
     The marts are built only if the shop's row counts reconcile. Other failed checks are recorded
@@ -35,52 +38,73 @@ def full_refresh(
     are if not in ``source``. ``before_table`` is told each table's name before it is written, and
     can stop the run by raising.
     """
-    lake = Lake(spark, target)
-    sources = {"shop": open_source(spark, source), "wms": open_source(spark, wms_source or source)}
-    started_at = datetime.now(UTC)
-    tags = {"run_id": run_id, "attempt": _record_attempt(lake, run_id, started_at)}
-
-    def is_due(name: str) -> bool:
-        due = lake.table(name).tags().get("run_id") != run_id
-        if due and before_table:
-            before_table(name)
-        return due
-
-    def load(spec: TableSpec) -> None:
-        if is_due(spec.raw_name):
-            store_snapshot(sources[spec.system].read(spec), spec, lake, tags)
-
-    def build(name: str) -> None:
-        if is_due(name):
-            lake.table(name).replace(builders[name](), tags)
-
-    specs = (*SHOP_TABLES, *WMS_TABLES)
-    run_together(spark, load, specs)
-    shop_report, _ = run_together(
-        spark,
-        lambda tables: reconcile_load(sources[tables[0].system], lake, tables),
-        (SHOP_TABLES, WMS_TABLES),
-    )
-    try:
-        require_passed(shop_report)
-    except ValidationError as error:
-        error.add_note("The source has changed since it was copied; start a run with a new id.")
-        raise
+    lake, started_at = Lake(spark, target), datetime.now(UTC)
+    attempt = _Attempt(lake, run_id, _record_attempt(lake, run_id, started_at), before_table)
+    loads = [
+        (open_source(spark, source), SHOP_TABLES),
+        (open_source(spark, wms_source or source), WMS_TABLES),
+    ]
+    shop_report, _ = run_together(spark, lambda load: attempt.load(*load), loads)
+    require_passed(shop_report)
 
     raw = Tables(spark, RawLayer(lake))
     builders = mart_builders(raw, started_at)
-    run_together(spark, build, builders)
+    run_together(spark, lambda name: attempt.build(name, builders[name]), builders)
     validate_marts(raw, lake)
-    return stack(_describe(lake, name) for name in [*(s.raw_name for s in specs), *builders])
+
+    raw_names = [spec.raw_name for spec in (*SHOP_TABLES, *WMS_TABLES)]
+    return stack(_describe(lake, name) for name in [*raw_names, *builders])
+
+
+@dataclass(frozen=True)
+class _Attempt:
+    lake: Lake
+    run_id: str
+    number: int
+    before_table: Callable[[str], None]
+
+    @property
+    def tags(self) -> dict:
+        return {"run_id": self.run_id, "attempt": self.number}
+
+    def is_done(self, table: StoredTable) -> bool:
+        return table.tags().get("run_id") == self.run_id
+
+    def load(self, source: Source, specs: Sequence[TableSpec]) -> DataFrame:
+        """Copy the tables that the run lacks or found mismatched, and return the count report."""
+
+        def copy(spec: TableSpec) -> None:
+            self.before_table(spec.raw_name)
+            store_snapshot(source.read(spec), spec, self.lake, self.tags)
+
+        report = load_report(self.lake, specs)
+        checks = report.read().collect() if self.is_done(report) else []
+        mismatched = {check.table_name for check in checks if not check.passed}
+        due = [
+            spec
+            for spec in specs
+            if spec.raw_name in mismatched or not self.is_done(self.lake.table(spec.raw_name))
+        ]
+        # A live source moves on, so counts that once agreed are not taken again.
+        if checks and not due:
+            return report.read()
+        run_together(self.lake.spark, copy, due)
+        return report.replace(reconcile_load(source, self.lake, specs), self.tags)
+
+    def build(self, name: str, rows: Callable[[], DataFrame]) -> None:
+        table = self.lake.table(name)
+        if not self.is_done(table):
+            self.before_table(name)
+            table.replace(rows(), self.tags)
 
 
 def _record_attempt(lake: Lake, run_id: str, started_at: datetime) -> int:
     """Log an attempt in ``audit.refresh_attempts`` and return its number within the run."""
     log = lake.table("audit.refresh_attempts")
-    attempt = 1 + (log.read().where(F.col("run_id") == run_id).count() if log.exists() else 0)
+    number = 1 + (log.read().where(F.col("run_id") == run_id).count() if log.exists() else 0)
     schema = "run_id string, attempt int, started_at timestamp"
-    log.append(small_frame(lake.spark, [(run_id, attempt, started_at)], schema))
-    return attempt
+    log.append(small_frame(lake.spark, [(run_id, number, started_at)], schema))
+    return number
 
 
 def _describe(lake: Lake, name: str) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import line_amount, sum_or_zero
-from martwright.operators.checks import stack
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, stack
 from martwright.sources import schemas
 from martwright.sources.lake import Lake
 from martwright.sources.tables import Location, Tables, open_source

@@ -80,7 +80,7 @@ def demand_regions(spark: SparkSession, source: Location, min_orders: int = 3) -
 
 
 def site_radius_coverage(
-    spark: SparkSession, source: Location, radii_km: Sequence[int] = RADII_KM
+    spark: SparkSession, source: Location, *, radii_km: Sequence[int] = RADII_KM
 ) -> DataFrame:
     """The orders, distinct customers and revenue within each radius of each city.
 

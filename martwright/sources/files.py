@@ -11,7 +11,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "SharedPath":

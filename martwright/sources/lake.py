@@ -37,6 +37,10 @@ class _Version:
         return [folder for folder in self.folders if folder.rpartition("=")[2] in names]
 
 
+def _file_name(number: int) -> str:
+    return f"{number:012}.json"
+
+
 class StoredTable:
     """One table of a lake, optionally partitioned by an integer or date column.
 
@@ -49,6 +53,7 @@ class StoredTable:
         self.location = location
         self.partition_by = partition_by
         self._versions = SharedPath(spark, f"{location}/_versions")
+        self._last_seen = 0
 
     def exists(self) -> bool:
         return self._latest_number() > 0
@@ -93,10 +98,8 @@ class StoredTable:
         version = self._version(number)
         schema = StructType.fromJson(version.schema)
         rows = rows.select(*schema.names)
-        if (rows.schema.simpleString(), self.partition_by) != (
-            schema.simpleString(),
-            version.partition_by,
-        ):
+        same_types = rows.schema.simpleString() == schema.simpleString()
+        if not same_types or self.partition_by != version.partition_by:
             raise ValueError(f"the rows do not fit the types or partitioning of {self.location}")
         kept = set(version.folders) - set(version.folders_of(partitions))
         folders = sorted(kept) + self._write(rows)
@@ -106,6 +109,13 @@ class StoredTable:
         """Add all of ``rows`` or none of them."""
         self.replace_partitions(rows, (), tags)
 
+    def compact(self) -> None:
+        """Rewrite a table that many appends have left in small files, keeping rows and tags."""
+        version = self._version(self._latest_number())
+        self.partition_by = version.partition_by
+        clustering = [self.partition_by] if self.partition_by else []
+        self.replace(self.read().hint("rebalance", *clustering), version.tags)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or still running writes, which hold no current row."""
         number = self._latest_number()
@@ -115,17 +125,22 @@ class StoredTable:
         return [f"{self.location}/{n}" for n in names if n.startswith("write=") and n not in used]
 
     def _latest_number(self) -> int:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The versions are listed once; after that only the next numbers are looked for."""
+        if not self._last_seen:
+            names = [name for name in self._versions.names() if name.endswith(".json")]
+            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
+        while (self._versions / _file_name(self._last_seen + 1)).exists():
+            self._last_seen += 1
+        return self._last_seen
 
     def _version(self, number: int) -> _Version:
         if not number:
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        return _Version(**json.loads((self._versions / f"{number:012}.json").read_text()))
+        return _Version(**json.loads((self._versions / _file_name(number)).read_text()))
 
     def _commit(self, number: int, schema: StructType, folders: list[str], tags: dict) -> None:
         version = _Version(schema.jsonValue(), self.partition_by, folders, tags)
-        self._versions.publish(f"{number:012}.json", json.dumps(asdict(version)))
+        self._versions.publish(_file_name(number), json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid4().hex}"

@@ -8,15 +8,13 @@ from martwright.functions.money import money_total, or_zero, sum_or_zero
 from martwright.functions.statuses import is_delivered
 from martwright.functions.times import day_of
 from martwright.operators.joins import join_groups
-from martwright.operators.upsert import hash_bucket, partitions_in, upsert
+from martwright.operators.upsert import KeyedTable, hash_bucket, partitions_in
 from martwright.plans.changes.replica import OrdersReplica
 from martwright.sources.lake import Lake
 from martwright.sources.schemas import ORDER_CHANGES
 from martwright.sources.scratch import materialize
 from martwright.streaming.feeds import Batch, start_batches
 
-CUSTOMER_BUCKETS = 16
-
 
 def start_change_ingest(changes: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each change, once, to the log ``raw.order_changes``, stored by ``change_date``.
@@ -58,8 +56,8 @@ class CityDemand:
 
     def __init__(self, lake: Lake):
         columns = (*self.PAIR, "status", "total_amount")
-        self.orders = OrdersReplica(lake, "state.city_demand_orders", columns)
-        self.customers = lake.table("state.city_demand_customers", partition_by="bucket")
+        self.orders = OrdersReplica(lake, "state.city_orders", columns)
+        self.customers = KeyedTable(lake, "state.city_customers", self.PAIR, ["revision"], "bucket")
         self.cities = lake.table("mart.city_demand")
 
     def seed(self, snapshot: DataFrame) -> None:
@@ -68,8 +66,9 @@ class CityDemand:
             return
         self.orders.seed(snapshot)
         pairs = materialize(self._differences(snapshot.withColumn("sign", F.lit(1))))
-        self.customers.replace(pairs.drop("revenue").hint("rebalance", "bucket"))
-        self.cities.replace(self._per_city(self._as_figures(pairs.withColumn("before", F.lit(0)))))
+        pairs = pairs.selectExpr("*", "0L AS before", "0L AS revision")
+        self.customers.main.replace(self._as_counts(pairs).hint("rebalance", "bucket"))
+        self.cities.replace(self._per_city(self._as_figures(pairs)))
 
     def apply(self, batch: Batch) -> None:
         """Apply a batch of changes.
@@ -79,15 +78,14 @@ class CityDemand:
         """
         if batch.is_new_to(self.customers):
             differences = materialize(self._differences(self.orders.preview(batch.rows)))
-            stored = self.customers.read(partitions_in(differences, "bucket"))
-            before = stored.select(*self.PAIR, F.col("orders").alias("before"))
-            pairs = join_groups(differences, before, self.PAIR, "left").fillna({"before": 0})
-            pairs = materialize(pairs)
+            stored = self.customers.read_keys(differences)
+            before = stored.selectExpr(*self.PAIR, "orders AS before", "revision")
+            pairs = join_groups(differences, before, self.PAIR, "left")
+            pairs = materialize(pairs.fillna(0, ["before", "revision"]))
             if batch.is_new_to(self.cities):
                 figures = self.cities.read().unionByName(self._as_figures(pairs))
                 self.cities.replace(self._per_city(figures), batch.tags)
-            counts = pairs.selectExpr(*self.PAIR, "before + orders AS orders", "bucket")
-            upsert(self.customers, counts, self.PAIR, tags=batch.tags)
+            self.customers.upsert(self._as_counts(pairs), batch.tags)
         self.orders.merge(batch.rows)
 
     def _differences(self, signed_orders: DataFrame) -> DataFrame:
@@ -98,9 +96,13 @@ class CityDemand:
                 F.sum("sign").alias("orders"),
                 money_total(F.col("sign") * F.col("total_amount")).alias("revenue"),
             )
-            .withColumn("bucket", hash_bucket(self.PAIR, CUSTOMER_BUCKETS))
+            .withColumn("bucket", hash_bucket(self.PAIR))
         )
 
+    def _as_counts(self, pairs: DataFrame) -> DataFrame:
+        updated = ["before + orders AS orders", "revision + 1 AS revision"]
+        return pairs.selectExpr(*self.PAIR, *updated, "bucket")
+
     @staticmethod
     def _as_figures(pairs: DataFrame) -> DataFrame:
         had, has = F.col("before") > 0, F.col("before") + F.col("orders") > 0

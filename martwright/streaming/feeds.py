@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.upsert import KeyedTable
 from martwright.sources.lake import Lake, StoredTable
 from martwright.sources.schemas import TableSpec
 
@@ -41,7 +42,7 @@ class Batch:
         """Commit these with a write to record that it includes this batch."""
         return {"stream_id": self.stream_id, "batch": self.number}
 
-    def is_new_to(self, table: StoredTable) -> bool:
+    def is_new_to(self, table: StoredTable | KeyedTable) -> bool:
         """False if the table was already committed with this batch's tags, or a later batch's."""
         tags = table.tags()
         return tags.get("stream_id") != self.stream_id or tags["batch"] < self.number

@@ -1,31 +1,30 @@
 """Jobs that follow new orders, each of which arrives once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.money import money_total
 from martwright.functions.statuses import is_delivered
 from martwright.functions.times import hour_of, month_of
-from martwright.operators.upsert import hash_bucket, upsert
+from martwright.operators.upsert import KeyedTable, hash_bucket, upsert
 from martwright.plans.marts.facts import enrich_orders
-from martwright.plans.marts.rfm import customer_totals, known_customers, score_customers
+from martwright.plans.marts.rfm import MEASURES, customer_totals, known_customers, score_customers
 from martwright.sources.lake import Lake
-from martwright.sources.tables import Tables
+from martwright.sources.scratch import materialize
+from martwright.sources.tables import Location, Tables
 from martwright.streaming.feeds import Batch, start_batches
 
-CUSTOMER_BUCKETS = 16
-
 
 def start_orders_mart(
-    orders: DataFrame, tables: Tables, lake: Lake, every: str | None = None
+    orders: DataFrame, source: Location, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """Append orders to ``mart.orders_live``, with the customers and places of ``tables``."""
+    """Append orders to ``mart.orders_live``, with the customers and places that ``source`` has."""
     mart = lake.table("mart.orders_live")
 
     def append(batch: Batch) -> None:
         if batch.is_new_to(mart):
-            mart.append(enrich_orders(batch.rows, tables), batch.tags)
+            mart.append(enrich_orders(batch.rows, Tables(lake.spark, source)), batch.tags)
 
     return start_batches(orders, lake, "orders_mart", append, every)
 
@@ -49,25 +48,31 @@ def start_hourly_sales(orders: DataFrame, lake: Lake, every: str | None = None)
         )
         .withColumn("month", month_of("hour_start"))
     )
-    return start_batches(
-        totals, lake, "hourly_sales", lambda batch: upsert(mart, batch.rows, keys), every, "update"
-    )
+
+    def store(batch: Batch) -> None:
+        upsert(mart, batch.rows, keys, version=["orders"])
+
+    return start_batches(totals, lake, "hourly_sales", store, every, "update")
+
+
+def rfm_measures(lake: Lake) -> KeyedTable:
+    """Each user's measures. Frequency only ever rises, so it tells which row is the newest."""
+    return KeyedTable(lake, "state.rfm_measures", ["user_id"], ["frequency"], "bucket")
 
 
 def start_rfm_measures(orders: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep each user's last order, frequency and spend in ``state.rfm_measures``."""
-    measures = lake.table("state.rfm_measures", partition_by="bucket")
-    totals = customer_totals(orders).withColumn("bucket", hash_bucket(["user_id"], CUSTOMER_BUCKETS))
+    measures = rfm_measures(lake)
+    totals = customer_totals(orders).withColumn("bucket", hash_bucket(["user_id"]))
 
     def store(batch: Batch) -> None:
-        upsert(measures, batch.rows, ["user_id"])
+        measures.upsert(batch.rows)
 
     return start_batches(totals, lake, "rfm_measures", store, every, "update")
 
 
-def current_segments(lake: Lake, tables: Tables) -> DataFrame:
-    """Segment the known customers from the kept measures, without reading any order."""
-    scored = known_customers(score_customers(lake.read("state.rfm_measures")), tables)
-    return scored.select(
-        "user_id", "last_order_at", "recency_days", "frequency", "monetary", "rfm_code", "segment"
-    )
+def current_segments(spark: SparkSession, source: Location, target: str) -> DataFrame:
+    """Segment the known customers from the measures kept in a lake, without reading any order."""
+    measures = materialize(rfm_measures(Lake(spark, target)).read())
+    scored = known_customers(score_customers(measures), Tables(spark, source))
+    return scored.select("user_id", "last_order_at", *MEASURES, "rfm_code", "segment")

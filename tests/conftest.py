@@ -55,3 +55,10 @@ def no_broadcast(spark):
     """Makes every table count as too large to broadcast, as it would be in production."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_exports(request, samples, awkward, exports) -> str:
+    """In turn the smallest sample, the awkward tables and tables without rows."""
+    folders = {"sample": str(samples / "sf0.001"), "awkward": awkward}
+    return folders.get(request.param) or exports()
