@@ -6,18 +6,19 @@ from martwright.models import (
     clusters,
     customer_value,
     forecast,
-    parcels,
     recommendations,
+    returns,
+    transit,
 )
 from martwright.plans import upkeep
 from martwright.plans.changes import monthly_mart, replica, snapshot_diff, status_history, stock
 from martwright.plans.customers import activity, identity, scoring, segments
 from martwright.plans.fulfilment import carriers, inventory, outcomes, rebalancing, throughput
-from martwright.plans.loads import databases, dumps, full_refresh, snapshots
+from martwright.plans.loads import checksums, databases, dumps, full_refresh, snapshots
 from martwright.plans.marts import candidates, facts, refresh, rfm
 from martwright.plans.quality import keys, orders, profile, reconciliation, shipments
 from martwright.plans.sales import baskets, products, trends
-from martwright.plans.sites import capacity, maps, median, network, ranking
+from martwright.plans.sites import capacity, explanations, maps, median, network, ranking
 from martwright.streaming import landing
 from martwright.streaming.orders import current_segments
 
@@ -25,6 +26,8 @@ JOBS = (
     snapshots.source_table_audit,
     snapshots.load_shop,
     snapshots.load_wms,
+    checksums.snapshot_checksums,
+    checksums.verify_load,
     refresh.build_marts,
     full_refresh.full_refresh,
     databases.extract_table,
@@ -72,6 +75,8 @@ JOBS = (
     products.approx_best_sellers,
     baskets.product_pair_affinity,
     baskets.frequent_product_sets,
+    explanations.site_score_breakdown,
+    explanations.site_demand_exclusions,
     ranking.warehouse_candidates_corrected,
     ranking.site_weight_sensitivity,
     ranking.domestic_site_ranking,
@@ -100,8 +105,8 @@ JOBS = (
     customer_value.repurchase_model,
     customer_value.customer_value_model,
     recommendations.product_recommendations,
-    parcels.transit_time_model,
-    parcels.return_risk_model,
+    transit.transit_time_model,
+    returns.return_risk_model,
     forecast.weekly_demand_forecast,
     categories.product_category_model,
     anomalies.order_anomaly_scores,

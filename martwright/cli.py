@@ -41,6 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each job of the catalogue."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     common.add_argument("--save-to", metavar="LAKE", help="store the whole result as report.<job>")
@@ -56,7 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(job.__name__, parents=[common], help=summary, description=about)
+        command = commands.add_parser(
+            job.__name__, parents=[common], help=summary, description=about
+        )
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -83,6 +86,9 @@ def _option(parameter: inspect.Parameter) -> dict:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
     values = {p.name: getattr(arguments, p.name) for p in _parameters(arguments.job)}
     for name, value in list(values.items()):
-        if options := arguments.jdbc_options.get(value):
-            values |= {"options": options} if name == "url" else {name: Database(spark, value, options)}
+        options = arguments.jdbc_options.get(value)
+        if options and name == "url":
+            values["options"] = options
+        elif options:
+            values[name] = Database(spark, value, options)
     return arguments.job(spark, **values)

@@ -7,4 +7,5 @@ type ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
+    """The column itself, or the one with that name."""
     return F.col(value) if isinstance(value, str) else value

@@ -17,6 +17,11 @@ def on_globe(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     return column(lat).between(-90, 90) & column(lon).between(-180, 180)
 
 
+def valid_point(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
+    """Both coordinates under their own names, and null unless the point is on the globe."""
+    return {name: F.when(on_globe(lat, lon), F.col(name)) for name in (lat, lon)}
+
+
 def haversine_km(
     lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName
 ) -> Column:
@@ -50,4 +55,5 @@ def chord_to_km(length: Column) -> Column:
 
 
 def km_to_chord(km: float) -> float:
+    """The chord of the unit sphere under an arc."""
     return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)

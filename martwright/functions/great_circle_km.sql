@@ -1,4 +1,5 @@
-CASE WHEN point.lat + point.lon + site.lat + site.lon IS NOT NULL THEN 12742 * asin(least(1, sqrt(abs(
+-- The distance between the rows named point and site; null if a coordinate is.
+if(point.lat + point.lon + site.lat + site.lon IS NULL, NULL, 12742 * asin(least(1, sqrt(abs(
     sin(radians(point.lat - site.lat) / 2) ** 2
-    + cos(radians(point.lat)) * cos(radians(site.lat)) * sin(radians(point.lon - site.lon) / 2) ** 2
-)))) END
+    + sin(radians(point.lon - site.lon) / 2) ** 2 * cos(radians(point.lat)) * cos(radians(site.lat))
+)))))

@@ -15,6 +15,7 @@ def line_amount() -> Column:
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """The value, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -29,10 +30,12 @@ def money_total(amount: ColumnOrName) -> Column:
 
 
 def to_cents(amount: ColumnOrName) -> Column:
+    """An amount as an integer, which is as exact as a decimal and cheaper to sum and sort."""
     return (column(amount) * 100).cast("bigint")
 
 
 def from_cents(cents: ColumnOrName) -> Column:
+    """Whole cents as a total."""
     return (column(cents).cast("decimal(20,0)") * F.expr("0.01")).cast(TOTAL)
 
 

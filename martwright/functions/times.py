@@ -23,6 +23,7 @@ def moment(value: date) -> Column:
 
 
 def day_of(time: ColumnOrName) -> Column:
+    """The date of a time."""
     return column(time).cast("date")
 
 
@@ -42,6 +43,7 @@ def hour_of(time: ColumnOrName) -> Column:
 
 
 def plus_hours(time: ColumnOrName, hours: Column | int) -> Column:
+    """The time that the wall clock shows so many hours on."""
     return column(time) + F.expr("INTERVAL 1 HOUR") * hours
 
 

@@ -21,6 +21,7 @@ TIE_KM = 1e-8
 
 
 def unit_vectors(places: pa.Table) -> np.ndarray:
+    """One row of x, y and z for each place; NaN for one without coordinates."""
     lat, lon = np.radians(places["lat"].to_numpy()), np.radians(places["lon"].to_numpy())
     return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
@@ -52,11 +53,11 @@ def distance_totals(points: pa.Table, sites: pa.Table) -> pa.Table:
 
 def regional_distance_totals(points: pa.Table, sites: pa.Table) -> pa.Table:
     """As ``distance_totals``, but a site is measured only against the points of its ``region``."""
-    regions = set(points["region"].unique().to_pylist()) & set(sites["region"].to_pylist())
-    parts = [
-        distance_totals(*(side.filter(pc.equal(side["region"], region)) for side in (points, sites)))
-        for region in regions
-    ]
+    parts = []
+    for region in points["region"].unique():
+        own = [side.filter(pc.equal(side["region"], region)) for side in (points, sites)]
+        if all(map(len, own)):
+            parts.append(distance_totals(*own))
     return pa.concat_tables(parts) if parts else distance_totals(points[:1], sites[:1])[:0]
 
 
@@ -64,7 +65,9 @@ def network_costs(points: pa.Table, sites: pa.Table) -> pa.Table:
     """Per site, the weighted distance to the nearer of it and a network ``distance_km`` away."""
     weight = points["weight"].to_numpy().astype(float)
     current = points["distance_km"].to_numpy()[:, None]
-    cost = sum(weight[rows] @ np.fmin(km, current[rows], out=km) for rows, km in _steps(points, sites))
+    cost = np.zeros(len(sites))
+    for rows, km in _steps(points, sites):
+        cost += weight[rows] @ np.fmin(km, current[rows], out=km)
     return pa.table({"site_id": sites["site_id"], "total_km": cost})
 
 

@@ -1,7 +1,8 @@
 """The transportation problem with few destinations, solved exactly by shortest paths."""
 
 import heapq
-from collections import defaultdict
+import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -18,46 +19,55 @@ def cheapest_placement(
     their cheapest bin. An overfull bin then sheds units along the cheapest chain of moves that
     ends in a bin with room, which keeps the placement the cheapest for its loads.
     """
-    bins = range(len(capacities))
-    room = list(capacities)
-    placed = defaultdict(int)
-    exits = [[[] for _ in bins] for _ in bins]
+    bins = _Bins(capacities, cost)
+    for lot, units in enumerate(amounts):
+        bins.add(lot, cost[lot].index(min(cost[lot])), units)
+    for overfull in range(len(capacities)):
+        while bins.room[overfull] < 0:
+            chain = bins.cheapest_chain(overfull)
+            movable = (bins.units[lot, here] for lot, here, _ in chain)
+            units = min(-bins.room[overfull], bins.room[chain[-1][2]], *movable)
+            for lot, here, there in chain:
+                bins.add(lot, here, -units)
+                bins.add(lot, there, units)
+    return dict(+bins.units)
+
+
+class _Bins:
+    """A placement, with a heap for each two bins of the lots that can move between them."""
 
-    def place(lot: int, here: int, units: int) -> None:
-        if not placed[lot, here]:
-            for there in bins:
-                heapq.heappush(exits[here][there], (cost[lot][there] - cost[lot][here], lot))
-        placed[lot, here] += units
-        room[here] -= units
+    def __init__(self, capacities: Sequence[int], cost: Sequence[Sequence[float]]):
+        self.cost = cost
+        self.room = list(capacities)
+        self.units = Counter()
+        self.moves = [[[] for _ in capacities] for _ in capacities]
 
-    def cheapest_chain(start: int) -> list[tuple[int, int, int]]:
-        """Moves (lot, from, to), last first, found by Bellman-Ford over the bins."""
-        price, step, queue = {start: 0.0}, {}, [start]
+    def add(self, lot: int, here: int, units: int) -> None:
+        if not self.units[lot, here]:
+            for heap, price in zip(self.moves[here], self.cost[lot]):
+                heapq.heappush(heap, (price - self.cost[lot][here], lot))
+        self.units[lot, here] += units
+        self.room[here] -= units
+
+    def cheapest_chain(self, start: int) -> list[tuple[int, int, int]]:
+        """The moves (lot, from, to) that lead to a bin with room, by Bellman-Ford over the bins."""
+        price, chains, queue = {start: 0.0}, {start: []}, [start]
         while queue:
             here = queue.pop(0)
-            for there, moves in enumerate(exits[here]):
-                while moves and not placed[moves[0][1], here]:
-                    heapq.heappop(moves)
-                if moves and price[here] + moves[0][0] < price.get(there, float("inf")) - TIE_KM:
-                    price[there], step[there] = price[here] + moves[0][0], (moves[0][1], here, there)
+            for there, extra, lot in self._cheapest_moves(here):
+                if price[here] + extra < price.get(there, math.inf) - TIE_KM:
+                    price[there] = price[here] + extra
+                    chains[there] = [*chains[here], (lot, here, there)]
                     if there not in queue:
                         queue.append(there)
-        chain = [step[min((b for b in bins if room[b] > 0), key=price.get)]]
-        while chain[-1][1] != start:
-            chain.append(step[chain[-1][1]])
-        return chain
+        return chains[min((end for end in price if self.room[end] > 0), key=price.get)]
 
-    for lot, units in enumerate(amounts):
-        place(lot, min(bins, key=cost[lot].__getitem__), units)
-    for start in bins:
-        while room[start] < 0:
-            chain = cheapest_chain(start)
-            movable = (placed[lot, here] for lot, here, _ in chain)
-            units = min(-room[start], room[chain[0][2]], *movable)
-            for lot, here, there in chain:
-                place(lot, there, units)
-                place(lot, here, -units)
-    return {pair: units for pair, units in placed.items() if units}
+    def _cheapest_moves(self, here: int) -> Iterator[tuple[int, float, int]]:
+        for there, heap in enumerate(self.moves[here]):
+            while heap and not self.units[heap[0][1], here]:
+                heapq.heappop(heap)
+            if heap:
+                yield there, *heap[0]
 
 
 def plan_transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,15 +84,17 @@ def plan_transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         transfers, end = [], 0
         for product_id, size in zip(batch["product_id"].to_pylist(), sizes):
             own, end = range(end, end + size), end + size
+            givers = [p for p in own if balances[p] > 0]
+            takers = [p for p in own if balances[p] < 0]
             # The side with fewer units is moved in full; the other only sets limits.
-            sign = -1 if sum(balances[p] for p in own) > 0 else 1
-            lots = [p for p in own if balances[p] * sign > 0]
-            bins = [p for p in own if balances[p] * sign < 0]
+            is_short = sum(balances[p] for p in own) < 0
+            lots, bins = (givers, takers) if is_short else (takers, givers)
             km = km_between(places[lots], places[bins]).tolist()
             amounts, limits = ([abs(balances[p]) for p in side] for side in (lots, bins))
             for (lot, chosen), units in cheapest_placement(amounts, limits, km).items():
-                giver, taker = (lots[lot], bins[chosen])[::sign]
-                transfers.append((product_id, sites[giver], sites[taker], units, km[lot][chosen]))
+                ends = sites[lots[lot]], sites[bins[chosen]]
+                giver, taker = ends if is_short else reversed(ends)
+                transfers.append((product_id, giver, taker, units, km[lot][chosen]))
         if transfers:
             names = ["product_id", "from_warehouse_id", "to_warehouse_id", "units", "distance_km"]
             yield pa.record_batch(list(map(list, zip(*transfers))), names)

@@ -1,5 +1,5 @@
 """Predictions and learned groupings.
 
-A predictive job learns only from what was known before its ``cutoff`` and is judged on what came
-after. It stores what it fitted under ``model.<name>`` and its scores under ``model_quality.<name>``.
+A predictive job learns only from what was known before its ``cutoff`` and is measured on what came
+after. It stores what it fitted as ``model.<name>`` and its accuracy as ``model_quality.<name>``.
 """

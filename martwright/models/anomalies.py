@@ -3,20 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.geo import AXES, chord, chord_to_km, on_globe, unit_vector
+from martwright.functions.geo import AXES, chord, chord_to_km, on_globe, unit_vector, valid_point
 from martwright.functions.money import or_zero, ratio
-from martwright.functions.times import hour_of
+from martwright.functions.times import day_of, hour_of
 from martwright.operators.joins import lookup, with_summary
+from martwright.plans.sites.places import order_points
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
-ASPECTS = ("amount", "basket", "place", "timing")
-# A customer's habits are blended with this many of the shop's average orders.
+# An order's total and units, both taken as logarithms.
+SIZES = ("amount", "units")
+# A customer's sizes are blended with this many of the shop's average orders.
 PRIOR_ORDERS = 3
-# Spreads below this, in logarithms, count as this, so uniform data does not make everything odd.
+# A smaller spread of sizes counts as this, so that uniform data does not make everything odd.
 MIN_SPREAD = 0.1
-# A delivery this far from a customer's only other places scores about 0.7.
+# Deliveries within about this distance of a customer's other places are ordinary.
 NEARBY_KM = 50.0
+# A customer's pace of ordering is measured over at least this many days.
+MIN_ACTIVE_DAYS = 30
 # The score of what cannot be right: a total that is not positive, an order without units,
 # coordinates off the globe, or an order from before its account.
 IMPOSSIBLE = 6.0
@@ -31,53 +35,43 @@ def order_anomaly_scores(spark: SparkSession, source: Location) -> DataFrame:
     """
     tables = Tables(spark, source)
     orders = materialize(_described(tables))
-    moments = [
-        aggregate(F.pow(name, power)).alias(f"{name}_{label}")
-        for name in ("amount", "units")
-        for label, aggregate, power in (("n", F.count, 1), ("sum", F.sum, 1), ("squares", F.sum, 2))
-    ]
-    places = [F.count("x").alias("places"), *[F.sum(axis).alias(f"{axis}_sum") for axis in AXES]]
-    span = F.datediff(F.max("hour").cast("date"), F.min("hour").cast("date")) + 1
-    pace = (F.count("hour") / (24 * F.greatest(span, F.lit(30)))).alias("orders_per_hour")
-    habits = orders.groupBy("user_id").agg(*moments, *places, pace)
-
-    signup = unit_vector(F.when(on_globe("signup_lat", "signup_lon"), F.col("signup_lat")), "signup_lon")
-    accounts = tables.users.select(
-        "user_id", "registered_at", *[value.alias(f"{axis}_signup") for axis, value in signup.items()]
-    )
-    customers = materialize(habits.join(accounts, "user_id", "left"))
-    bursts = orders.groupBy("user_id", "hour").agg(F.count("*").alias("in_hour")).where("in_hour > 1")
+    hours = orders.groupBy("user_id", "hour").agg(F.count("*").alias("in_hour"))
+    bursts = materialize(hours.where(F.col("in_hour") > 1))
     shop = orders.agg(
-        *[F.avg(name).alias(f"{name}_shop_mean") for name in ("amount", "units")],
-        *[F.avg(F.pow(name, 2)).alias(f"{name}_shop_square") for name in ("amount", "units")],
+        *[F.avg(size).alias(f"{size}_shop_mean") for size in SIZES],
+        *[F.avg(F.pow(size, 2)).alias(f"{size}_shop_square") for size in SIZES],
     )
-
-    rows = lookup(orders, customers, "user_id", "left", spread_by="order_id")
-    rows = lookup(rows, materialize(bursts), ["user_id", "hour"], "left", spread_by="order_id", probe=orders)
+    rows = lookup(orders, bursts, ["user_id", "hour"], "left", spread_by="order_id")
+    habits = materialize(_habits(orders, tables))
+    rows = lookup(rows, habits, "user_id", "left", spread_by="order_id", probe=orders)
+
+    aspects = {
+        "amount": (F.col("no_amount"), _deviation("amount")),
+        "basket": (F.col("units").isNull(), _deviation("units")),
+        "place": (F.col("off_globe"), _remoteness()),
+        "timing": (F.col("created_at") < F.col("registered_at"), _rush()),
+    }
     scores = {
-        "amount_score": F.when(F.col("no_amount"), IMPOSSIBLE).otherwise(_deviation("amount")),
-        "basket_score": F.when(F.col("units").isNull(), IMPOSSIBLE).otherwise(_deviation("units")),
-        "place_score": F.when(F.col("off_globe"), IMPOSSIBLE).otherwise(_remoteness()),
-        "timing_score": F.when(F.expr("created_at < registered_at"), IMPOSSIBLE).otherwise(_rush()),
+        f"{aspect}_score": F.when(impossible, IMPOSSIBLE).otherwise(or_zero(score))
+        for aspect, (impossible, score) in aspects.items()
     }
-    scored = with_summary(rows, shop).select(
-        "order_id", "user_id", *[or_zero(score).alias(name) for name, score in scores.items()]
-    )
-    reasons = [F.struct(F.col(f"{a}_score").alias("score"), F.lit(a).alias("aspect")) for a in ASPECTS]
-    return scored.withColumns(
-        {
-            "anomaly_score": F.sqrt(sum(F.col(name) * F.col(name) for name in scores)),
-            "main_reason": F.greatest(*reasons)["aspect"],
-        }
+    reasons = [F.when(F.col(f"{a}_score") == F.greatest(*scores), a) for a in aspects]
+    scored = with_summary(rows, shop).withColumns(scores)
+    return scored.select(
+        "order_id",
+        "user_id",
+        *scores,
+        F.sqrt(sum(F.pow(name, 2) for name in scores)).alias("anomaly_score"),
+        F.coalesce(*reasons).alias("main_reason"),
     )
 
 
 def _described(tables: Tables) -> DataFrame:
-    """Orders with the logarithms of their ``amount`` and ``units``, their place and their hour."""
+    """Orders with their sizes, their hour and their place as a unit vector."""
     baskets = tables.order_items.groupBy("order_id").agg(F.log(F.sum("quantity")).alias("units"))
-    valid = on_globe("order_lat", "order_lon")
-    place = unit_vector(F.when(valid, F.col("order_lat")), "order_lon")
-    return tables.orders.join(baskets, "order_id", "left").select(
+    orders = order_points(tables).withColumn("off_globe", ~on_globe())
+    orders = orders.withColumns(valid_point()).withColumns(unit_vector())
+    return orders.join(baskets, "order_id", "left").select(
         "order_id",
         "user_id",
         "created_at",
@@ -85,31 +79,51 @@ def _described(tables: Tables) -> DataFrame:
         F.log("total_amount").alias("amount"),
         (F.col("total_amount") <= 0).alias("no_amount"),
         "units",
-        (~valid).alias("off_globe"),
-        *[value.alias(axis) for axis, value in place.items()],
+        "off_globe",
+        *AXES,
     )
 
 
-def _deviation(name: str) -> Column:
-    """Standard deviations between a value and the customer's other values."""
-    own, weight = F.col(name), or_zero(F.col(f"{name}_n") - 1) + PRIOR_ORDERS
-    total = or_zero(F.col(f"{name}_sum") - own) + PRIOR_ORDERS * F.col(f"{name}_shop_mean")
-    squares = or_zero(F.col(f"{name}_squares") - own * own) + PRIOR_ORDERS * F.col(f"{name}_shop_square")
-    mean = total / weight
-    variance = F.greatest(squares / weight - mean * mean, F.lit(MIN_SPREAD**2))
-    return F.abs(own - mean) / F.sqrt(variance)
+def _habits(orders: DataFrame, tables: Tables) -> DataFrame:
+    """Per customer, the sums of their sizes and places, sign-up included, and their pace."""
+    active_days = F.datediff(day_of(F.max("hour")), day_of(F.min("hour"))) + 1
+    sums = orders.groupBy("user_id").agg(
+        *[F.count(name).alias(f"{name}_count") for name in (*SIZES, "x")],
+        *[F.sum(name).alias(f"{name}_sum") for name in (*SIZES, *AXES)],
+        *[F.sum(F.pow(size, 2)).alias(f"{size}_squares") for size in SIZES],
+        (F.count("hour") / 24 / F.greatest(active_days, F.lit(MIN_ACTIVE_DAYS))).alias("per_hour"),
+    )
+    signup = ("signup_lat", "signup_lon")
+    accounts = tables.users.withColumns(valid_point(*signup)).withColumns(unit_vector(*signup))
+    return (
+        sums.join(accounts.select("user_id", "registered_at", *AXES), "user_id", "left")
+        .withColumn("places", F.col("x_count") + F.col("x").isNotNull().cast("int"))
+        .withColumns({f"{axis}_sum": F.col(f"{axis}_sum") + or_zero(axis) for axis in AXES})
+        .drop("x_count", *AXES)
+    )
+
+
+def _deviation(size: str) -> Column:
+    """Standard deviations between an order's size and those of the customer's other orders."""
+    own, weight = F.col(size), or_zero(F.col(f"{size}_count") - 1) + PRIOR_ORDERS
+
+    def blended(others: Column, shop: str) -> Column:
+        return (or_zero(others) + PRIOR_ORDERS * F.col(shop)) / weight
+
+    mean = blended(F.col(f"{size}_sum") - own, f"{size}_shop_mean")
+    square = blended(F.col(f"{size}_squares") - own * own, f"{size}_shop_square")
+    return F.abs(own - mean) / F.sqrt(F.greatest(square - mean * mean, F.lit(MIN_SPREAD**2)))
 
 
 def _remoteness() -> Column:
-    """How far an order is from the customer's other places and sign-up, given their own spread."""
-    others = F.col("places") - 1 + F.col("x_signup").isNotNull().cast("int")
-    centre = [ratio(F.col(f"{a}_sum") - F.col(a) + or_zero(f"{a}_signup"), others) for a in AXES]
+    """How far an order is from the customer's other places, relative to their own spread."""
+    centre = [ratio(F.col(f"{axis}_sum") - F.col(axis), F.col("places") - 1) for axis in AXES]
     spread = F.sqrt(F.abs(1 - sum(part * part for part in centre)))
     return F.log1p(chord_to_km(chord(AXES, centre)) / (NEARBY_KM + chord_to_km(spread)))
 
 
 def _rush() -> Column:
     """How unlikely the customer's other orders in the same hour are, as a Poisson deviance."""
-    others, expected = F.col("in_hour") - 1, F.col("orders_per_hour")
-    deviance = 2 * (others * F.log(others / expected) - others + expected)
+    others, expected = F.col("in_hour") - 1, F.col("per_hour")
+    deviance = 2 * (others * F.log(ratio(others, expected)) - others + expected)
     return F.when(others > expected, F.sqrt(F.abs(deviance)))

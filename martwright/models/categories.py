@@ -16,20 +16,21 @@ from martwright.sources.lake import Lake
 from martwright.sources.scratch import materialize, small_frame
 from martwright.sources.tables import Location, Tables
 
+CUTOFF = date(2023, 6, 1)
 MODEL_TABLE = "model.product_category"
 MAX_WORDS = 50_000
 # A word must be in this share of the training products; rarer ones are mostly model names.
 MIN_WORD_SHARE = 0.001
-# A word of the title counts as much as this many of the description.
-TITLE_WEIGHT = 4
+# Prices become words too, in bands of which this many span a doubling.
+PRICE_BANDS = 2
 
 
 def product_category_model(
-    spark: SparkSession, source: Location, target: str | None = None, cutoff: date = date(2023, 6, 1)
+    spark: SparkSession, source: Location, target: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Learn from categorised products created before ``cutoff``, and predict all the others.
 
-    The model is naive Bayes on the words of title and description. ``model.product_category``
+    The model is naive Bayes on title, description, sizes and price. ``model.product_category``
     names the folder of the fitted Spark ML model.
     """
     lake = Lake(spark, target)
@@ -44,23 +45,28 @@ def product_category_model(
     if training.isEmpty():
         predicted = others.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
-        predicted = materialize(predict_categories(_fit_and_store(training, lake), others).drop("words"))
+        model = _fit_and_store(training, lake)
+        predicted = materialize(predict_categories(model, others).drop("words"))
 
-    right = F.col("known_category") == F.col("predicted_category")
-    figures = predicted.agg(F.count(right).alias("rows"), F.avg(right.cast("int")).alias("accuracy"))
+    right = (F.col("known_category") == F.col("predicted_category")).cast("int")
+    figures = predicted.agg(F.count(right).alias("rows"), F.avg(right).alias("accuracy"))
     report_quality(lake, "product_category", figures)
     return predicted.select("product_id", "known_category", "predicted_category")
 
 
 def product_words() -> Column:
-    """``words``: the distinct words of a product's whole title and description, never none."""
+    """``words``: the distinct words of a product's whole texts, marked with where they stand.
+
+    Title and price count twice, as a description has many words that say little.
+    """
 
     def words(text: str) -> Column:
-        return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"))
+        found = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+        return F.transform(F.array_distinct(found), lambda word: F.concat(F.lit(f"{text}:"), word))
 
-    title = F.transform(words("title"), lambda word: F.concat(F.lit("title:"), word))
-    weighted = F.flatten(F.array_repeat(title, TITLE_WEIGHT))
-    return F.concat(F.lit(["any:"]), weighted, words("description")).alias("words")
+    band = F.floor(F.log2("price") * PRICE_BANDS).cast("string")
+    telling = F.array_append(words("title"), F.concat_ws(":", F.lit("price"), band))
+    return F.concat(telling, telling, words("description"), words("sizes")).alias("words")
 
 
 def predict_categories(model: PipelineModel, products: DataFrame) -> DataFrame:
@@ -78,7 +84,9 @@ def load_category_model(lake: Lake) -> PipelineModel:
 def _fit_and_store(training: DataFrame, lake: Lake) -> PipelineModel:
     stages = [
         StringIndexer(inputCol="known_category", outputCol="label", handleInvalid="keep"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS, minDF=MIN_WORD_SHARE),
+        CountVectorizer(
+            inputCol="words", outputCol="features", vocabSize=MAX_WORDS, minDF=MIN_WORD_SHARE
+        ),
         NaiveBayes(),
     ]
     model = Pipeline(stages=stages).fit(training)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import from_cents, ratio, sum_or_zero, to_cents
+from martwright.functions.money import from_cents, or_zero, ratio, sum_or_zero, to_cents
 from martwright.functions.times import DAY, micros_between, moment
 from martwright.models.linear import LinearModel
 from martwright.models.quality import classifier_quality, report_quality
@@ -50,7 +50,7 @@ def customer_histories(tables: Tables, cutoff: date) -> DataFrame:
             F.min(F.when(past, age)).alias("newest"),
             F.max(F.when(past, age)).alias("oldest"),
             *[F.sum(F.when(past, F.exp(-age / d))).alias(f"faded_{d}") for d in FADE_DAYS],
-            F.bool_or(ahead).alias("repurchased"),
+            F.count_if(ahead).alias("actual_orders"),
             from_cents(sum_or_zero(F.when(ahead, F.col("cents")))).alias("actual_spend"),
         )
         .where(F.col("past_orders") > 0)
@@ -58,6 +58,7 @@ def customer_histories(tables: Tables, cutoff: date) -> DataFrame:
     usual_gap = (F.col("oldest") - F.col("newest") + HORIZON_DAYS) / F.col("past_orders")
     return materialize(histories).withColumns(
         {
+            "repurchased": F.col("actual_orders") > 0,
             "frequency": F.log("past_orders"),
             "recency": F.log1p("newest"),
             "tenure": F.log1p("oldest"),
@@ -85,23 +86,24 @@ def customer_value_model(
 ) -> DataFrame:
     """Each customer's predicted and actual spend in the 90 days from ``cutoff``.
 
-    The prediction is the chance of buying again, times the orders expected in that case, times
-    the customer's order value, scaled to match the training totals. It is proportional to the
-    customer's own pace, so a huge account such as the guest checkout distorts nobody else's.
+    The orders expected are the chance of buying again times the orders in that case, scaled to
+    match the training total. Each is worth the customer's usual order. All of it is proportional
+    to the customer's own pace, so a huge account such as the guest checkout distorts no other.
     """
-    lake = Lake(spark, target)
-    histories = _with_probability(Tables(spark, source), cutoff, lake, "model.customer_value_chance")
-    training = histories.where(_is_training())
+    tables, lake = Tables(spark, source), Lake(spark, target)
+    histories = _with_probability(tables, cutoff, lake, "model.customer_value_chance")
     spent = F.greatest(F.col("past_spend").cast("double"), F.lit(0.0))
-    typical_value = training.agg(F.avg(spent / F.col("past_orders"))).first()[0] or 0.0
-    order_value = (spent + PRIOR_ORDERS * typical_value) / (F.col("past_orders") + PRIOR_ORDERS)
-    expected = F.col("probability") * _orders_if_any() * order_value
-    scale = F.greatest(F.coalesce(ratio(F.sum("actual_spend"), F.sum(expected)), F.lit(1)), F.lit(0))
-    fitted = training.agg(F.lit(typical_value).alias("typical_order_value"), scale.alias("scale"))
-    fitted = lake.table("model.customer_value").replace(fitted).first()
+    orders = F.col("probability") * _orders_if_any()
+    fitted = histories.where(_is_training()).agg(
+        or_zero(F.avg(spent / F.col("past_orders"))).alias("order_value"),
+        F.coalesce(ratio(F.sum("actual_orders"), F.sum(orders)), F.lit(1.0)).alias("scale"),
+    )
+    typical_value, scale = lake.table("model.customer_value").replace(fitted).first()
 
+    order_value = (spent + PRIOR_ORDERS * typical_value) / (F.col("past_orders") + PRIOR_ORDERS)
+    predicted = scale * orders * order_value
     predictions = histories.where(~_is_training()).select(
-        "user_id", "past_spend", "actual_spend", (expected * fitted.scale).alias("predicted_spend")
+        "user_id", "past_spend", "actual_spend", predicted.alias("predicted_spend")
     )
     report_quality(lake, "customer_value", _spend_quality(predictions))
     return predictions

@@ -21,7 +21,7 @@ from martwright.sources.tables import Location, Tables
 
 YEAR_WEEKS = 52
 # The weeks before the cutoff that give the shop's level, the products' shares, and the plain
-# average that the forecast is judged against.
+# average that the forecast is compared with.
 LEVEL_WEEKS = 13
 SHARE_WEEKS = 52
 BASELINE_WEEKS = 8

@@ -32,15 +32,17 @@ class LinearModel:
     ) -> "LinearModel":
         """Fit to non-null columns by least squares, which takes a few passes and no sampling."""
         examples = materialize(rows.select(*features, label.cast("double").alias("label")))
-        count, total, spread = examples.agg(F.count("*"), F.sum("label"), F.var_pop("label")).first()
+        labels = examples.agg(F.count("*"), F.sum("label"), F.var_pop("label"))
+        count, total, spread = labels.first()
         if count < MIN_ROWS_PER_FEATURE * len(features) or not spread:
             total = total or 0.0
             if logistic:
                 return cls(math.log((total + 0.5) / (count - total + 0.5)), {}, logistic)
             return cls(total / max(count, 1), {}, logistic)
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         family = "binomial" if logistic else "gaussian"
-        fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4).fit(vectors)
+        regression = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4)
+        fitted = regression.fit(assembler.transform(examples))
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))), logistic)
 
     def predict(self) -> Column:

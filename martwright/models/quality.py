@@ -12,7 +12,8 @@ PROBABILITY_STEPS = 10_000
 
 def classifier_quality(predictions: DataFrame, outcome: str) -> DataFrame:
     """One row on how well ``probability`` ranks and sizes a boolean outcome; ties count half."""
-    steps = predictions.groupBy(F.floor(F.col("probability") * PROBABILITY_STEPS).alias("step")).agg(
+    step = F.floor(F.col("probability") * PROBABILITY_STEPS).alias("step")
+    steps = predictions.groupBy(step).agg(
         F.count_if(outcome).alias("positives"),
         F.count_if(~F.col(outcome)).alias("negatives"),
         F.sum("probability").alias("expected"),

@@ -53,7 +53,9 @@ def product_recommendations(
 
     later = bought.where(~F.col("earlier")).select("user_id", "product_id", F.lit(1).alias("hit"))
     figures = stored.join(later, ["user_id", "product_id"], "left").agg(
-        F.count("*").alias("rows"), F.count("hit").alias("hits"), F.avg(or_zero("hit")).alias("precision")
+        F.count("*").alias("rows"),
+        F.count("hit").alias("hits"),
+        F.avg(or_zero("hit")).alias("precision"),
     )
     report_quality(lake, "recommendations", figures)
     return stored
@@ -61,19 +63,13 @@ def product_recommendations(
 
 def recommend(owned: DataFrame, products: DataFrame, slots: int) -> DataFrame:
     """The best unowned products, from distinct ``user_id``, ``product_id`` and ``own_shelf``."""
-    depths = (
-        owned.withColumn("shelf", _both_shelves())
-        .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("depth", F.col("owned") + slots)
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / PAGE))))
-    )
-    own_taste = F.when(F.col("shelf") != CATALOGUE_SHELF, F.col("owned") * F.col("shelf_share"))
-    score = PRIOR_PRODUCTS * F.col("overall_share") + or_zero(own_taste)
+    shelves = _shelves(owned, products)
+    reach = materialize(_reach(owned, shelves, slots))
+    page = F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / PAGE)))
     candidates = (
-        lookup(materialize(depths), _shelves(owned, products), ["shelf", "page"], spread_by="user_id")
-        .where(F.col("position") <= F.col("depth"))
-        .select("user_id", "product_id", score.alias("score"))
+        lookup(reach.withColumn("page", page), shelves, ["shelf", "page"], spread_by="user_id")
+        .where((F.col("position") <= F.col("depth")) & (_score() >= F.col("assured")))
+        .select("user_id", "product_id", _score().alias("score"))
     )
     # An owned product comes in as a row without a score, which rules the pair out.
     eligible = (
@@ -83,7 +79,31 @@ def recommend(owned: DataFrame, products: DataFrame, slots: int) -> DataFrame:
         .where(~F.col("is_owned"))
     )
     slot = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
-    return eligible.select("user_id", slot.alias("slot"), "product_id").where(F.col("slot") <= slots)
+    ranked = eligible.select("user_id", slot.alias("slot"), "product_id")
+    return ranked.where(F.col("slot") <= slots)
+
+
+def _reach(owned: DataFrame, shelves: DataFrame, slots: int) -> DataFrame:
+    """For each customer's shelves, the ``depth`` that holds enough unowned products.
+
+    Everything above that depth scores at least as high as the product there. So the best such
+    score over the shelves is ``assured``, and no product below it can be recommended.
+    """
+    depths = (
+        owned.withColumn("shelf", _both_shelves())
+        .groupBy("user_id", "shelf")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("depth", F.col("owned") + slots)
+    )
+    deepest = shelves.withColumnRenamed("position", "depth")
+    assured = or_zero(F.max(_score()).over(Window.partitionBy("user_id")))
+    found = lookup(depths, deepest, ["shelf", "depth"], "left", spread_by="user_id")
+    return found.select(*depths.columns, assured.alias("assured"))
+
+
+def _score() -> Column:
+    own_taste = F.when(F.col("shelf") != CATALOGUE_SHELF, F.col("owned") * F.col("shelf_share"))
+    return PRIOR_PRODUCTS * F.col("overall_share") + or_zero(own_taste)
 
 
 def _own_shelf() -> Column:

@@ -128,8 +128,8 @@ def _tiled(points: DataFrame, sites: DataFrame, kernel: Kernel, schema: str) ->
 
     def tiles(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
         blocked = side.withColumn(own, F.pmod(F.hash(*side.columns), F.lit(own_blocks)))
-        repeated = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        return repeated.groupBy("_point_block", "_site_block")
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+        return blocked.withColumn(other, every_other).groupBy("_point_block", "_site_block")
 
     def measure(some_points: pa.Table, some_sites: pa.Table) -> pa.Table:
         if not len(some_points) or not len(some_sites):

@@ -88,9 +88,10 @@ def _pair_up(occurrences: DataFrame, items: list[str]) -> DataFrame:
     # Pairing multiplies the rows, so it is spread by work rather than by the size of its input.
     keys = ["basket", *shared, "tile"]
     width = shuffle_width(occurrences.sparkSession)
-    pairs = lower.repartition(width, *keys).join(upper.repartition(width, *keys).hint("merge"), keys)
     return (
-        pairs.where(F.col(last) < F.col(added))
+        lower.repartition(width, *keys)
+        .join(upper.repartition(width, *keys).hint("merge"), keys)
+        .where(F.col(last) < F.col(added))
         .withColumn("giants", F.col("giants").bitwiseAND(F.col("other_giants")))
         .drop("tile", "other_giants")
     )

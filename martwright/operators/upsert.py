@@ -41,13 +41,14 @@ def upsert(
     A key always belongs to the same partition. A row replaces only one of a lower ``version``, so
     batches may come late, twice or in any order. A failure changes nothing.
     """
+    layout = [table.partition_by, *keys]
     if not table.exists():
-        table.replace(newest(rows, keys, version).hint("rebalance", table.partition_by))
+        table.replace(newest(rows, keys, version).repartitionByRange(*layout))
         return
     rows = materialize(rows)
     touched = partitions_in(rows, table.partition_by)
     kept, settled = _merged(table.read(touched), rows, keys, version)
-    table.replace_partitions(stack([kept, settled.hint("rebalance", table.partition_by)]), touched)
+    table.replace_partitions(stack([kept, settled.repartitionByRange(*layout)]), touched)
 
 
 def _merged(

@@ -44,4 +44,4 @@ def mart_orders_incremental(
 
 def _by_month(orders: DataFrame, tables: Tables) -> DataFrame:
     rows = enrich_orders(orders, tables).withColumn("order_month", month_of("order_date"))
-    return rows.hint("rebalance", "order_month")
+    return rows.repartitionByRange("order_month", "order_id")

@@ -1,7 +1,8 @@
 WITH events AS (
     SELECT id AS order_id, NULL AS change_id, NULL AS changed_at, [status] AS state FROM shop_orders
     UNION
-    SELECT order_id, change_id, changed_at, if(op = 'delete', NULL, [status]) FROM shop_order_changes
+    SELECT order_id, change_id, changed_at, if(op = 'delete', NULL, [status])
+    FROM shop_order_changes
 ), turns AS (
     SELECT * FROM events
     QUALIFY state IS DISTINCT FROM

@@ -49,7 +49,7 @@ class OrdersReplica:
         rows = orders.select("order_id", *self.columns).withColumns(
             {"last_change_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
         )
-        ranged = _in_ranges(rows, bounds).hint("rebalance", "id_range")
+        ranged = _in_ranges(rows, bounds).repartitionById(len(bounds) + 1, "id_range")
         self.table.main.replace(ranged, {"bounds": bounds})
 
     def merge(self, changes: DataFrame) -> None:

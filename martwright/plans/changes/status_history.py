@@ -28,7 +28,8 @@ def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """
     changed = materialize(changes.select("order_id").distinct())
     snapshot = orders.select("order_id", "status")
-    events = changes.select("order_id", "change_id", "changed_at", "status", (~is_delete()).alias("live"))
+    live = (~is_delete()).alias("live")
+    events = changes.select("order_id", "change_id", "changed_at", "status", live)
     # The snapshot's row has no change_id, so it sorts before the order's changes.
     first_events = snapshot.join(changed, "order_id", "left_semi").withColumn("live", F.lit(True))
     periods = _periods(events.distinct().unionByName(first_events, allowMissingColumns=True))

@@ -16,7 +16,8 @@ SKETCH_BITS = 14
 
 def purchases(tables: Tables) -> DataFrame:
     """Delivered orders that have a user, known or not, and a time."""
-    return tables.orders.where(is_delivered()).where("user_id IS NOT NULL AND created_at IS NOT NULL")
+    delivered = tables.orders.where(is_delivered())
+    return delivered.where("user_id IS NOT NULL AND created_at IS NOT NULL")
 
 
 def cohort_retention(spark: SparkSession, source: Location) -> DataFrame:

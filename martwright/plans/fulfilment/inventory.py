@@ -33,12 +33,8 @@ def inventory_reorder(
     """
     tables = Tables(spark, source)
     recent = day_of("created_at").between(as_of - timedelta(DEMAND_DAYS), as_of - timedelta(1))
-    served = (
-        tables.shipments.groupBy("order_id")
-        .agg(*[F.min_by(name, "shipment_id").alias(name) for name in ("warehouse_id", "created_at")])
-        .where(recent)
-        .select("order_id", "warehouse_id")
-    )
+    first = [F.min_by(name, "shipment_id").alias(name) for name in ("warehouse_id", "created_at")]
+    served = tables.shipments.groupBy("order_id").agg(*first).where(recent).drop("created_at")
     lines = tables.order_items.where(F.col("quantity") > 0)
     demand = (
         lookup(lines, materialize(served), "order_id", spread_by="order_item_id")
@@ -94,7 +90,8 @@ def warehouse_utilisation(
 def open_order_allocation(spark: SparkSession, source: Location) -> DataFrame:
     """Share each product's free stock among the open order lines, oldest order first."""
     tables = Tables(spark, source)
-    orders = tables.orders.where(F.col("status").isin(*OPEN_STATUSES)).select("order_id", "created_at")
+    is_open = F.col("status").isin(*OPEN_STATUSES)
+    orders = tables.orders.where(is_open).select("order_id", "created_at")
     lines = tables.order_items.where("product_id IS NOT NULL AND quantity > 0").drop("unit_price")
     lines = lookup(lines, orders, "order_id", spread_by="order_item_id")
     supply = (

@@ -1,6 +1,7 @@
 WITH supply AS (
     SELECT product_id,
-           sum(greatest(CAST(ifnull(quantity_on_hand, 0) AS BIGINT) - ifnull(reserved_qty, 0), 0)) AS free
+           sum(greatest(CAST(ifnull(quantity_on_hand, 0) AS BIGINT) - ifnull(reserved_qty, 0), 0))
+               AS free
     FROM ({{current_stock}})
     GROUP BY ALL
 )

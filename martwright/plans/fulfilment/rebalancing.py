@@ -20,7 +20,9 @@ TRANSFER_SCHEMA = (
 )
 
 
-def stock_rebalancing(spark: SparkSession, source: Location, target: str | None = None) -> DataFrame:
+def stock_rebalancing(
+    spark: SparkSession, source: Location, target: str | None = None
+) -> DataFrame:
     """Replace ``plan.stock_transfers`` with each product's shortest transfers, and sum them up.
 
     Products are independent problems, each with at most one row per open warehouse. Spark spreads

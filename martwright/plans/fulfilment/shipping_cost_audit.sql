@@ -1,5 +1,6 @@
 WITH priced AS (
-    SELECT *, total_cost - round(base_cost + CAST(per_kg_cost AS DECIMAL(24, 2)) * weight_kg, 2) AS excess
+    SELECT *, total_cost - round(base_cost + CAST(per_kg_cost AS DECIMAL(24, 2)) * weight_kg, 2)
+                  AS excess
     FROM wms_shipments
     LEFT JOIN wms_carriers ON carrier_id = wms_carriers.id
 )

@@ -46,6 +46,7 @@ def warehouse_daily_backlog(spark: SparkSession, source: Location) -> DataFrame:
     """
     change = F.col("created") - F.col("shipped")
     in_hour = Window.partitionBy("warehouse_id", "hour").orderBy("at")
+    all_hours = Window.partitionBy("warehouse_id").orderBy("hour")
     hours = (
         _backlog_events(Tables(spark, source).shipments)
         .withColumn("hour", hour_of("at"))
@@ -57,7 +58,7 @@ def warehouse_daily_backlog(spark: SparkSession, source: Location) -> DataFrame:
             F.max("rise").alias("rise"),
             F.min("at").alias("first_at"),
         )
-        .withColumn("closing", F.sum(change).over(Window.partitionBy("warehouse_id").orderBy("hour")))
+        .withColumn("closing", F.sum(change).over(all_hours))
     )
     # The backlog carried in counts towards the day's peak, unless it changes at midnight sharp.
     at_midnight = F.col("first_at") == day_of("hour").cast("timestamp_ntz")
@@ -72,9 +73,10 @@ def warehouse_daily_backlog(spark: SparkSession, source: Location) -> DataFrame:
 
 def _backlog_events(shipments: DataFrame) -> DataFrame:
     """The parcels ``created`` and ``shipped`` in each warehouse ``at`` each instant."""
-    waiting = shipments.where(
-        "warehouse_id IS NOT NULL AND created_at IS NOT NULL"
-        " AND status IS DISTINCT FROM 'cancelled' AND (shipped_at >= created_at OR shipped_at IS NULL)"
+    waiting = (
+        shipments.where("warehouse_id IS NOT NULL AND created_at IS NOT NULL")
+        .where("status IS DISTINCT FROM 'cancelled'")
+        .where("shipped_at IS NULL OR shipped_at >= created_at")
     )
     scans = F.posexplode(F.array("created_at", "shipped_at")).alias("leaves", "at")
     return (

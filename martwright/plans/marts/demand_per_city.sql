@@ -1,3 +1,4 @@
+-- The enclosing statement defines demand and countries.
 WITH reach AS (
     SELECT site.id AS city_id, avg({{great_circle_km}}) AS km
     FROM shop_cities AS site, demand AS point

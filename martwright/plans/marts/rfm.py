@@ -139,7 +139,9 @@ def rfm_customers(tables: Tables) -> DataFrame:
     return conform(scored.join(users, "user_id"), RFM_COLUMNS)
 
 
-def mart_rfm_customers(spark: SparkSession, source: Location, target: str | None = None) -> DataFrame:
+def mart_rfm_customers(
+    spark: SparkSession, source: Location, target: str | None = None
+) -> DataFrame:
     """Replace ``mart.rfm_customers``, each customer's scores and segment, and return it."""
     mart = stamped(rfm_customers(Tables(spark, source)))
     return Lake(spark, target).table("mart.rfm_customers").replace(mart)

@@ -1,3 +1,4 @@
+-- Scores within each grp of grouped_orders, which the enclosing statement defines.
 WITH totals AS (
     SELECT grp, user_id, max(created_at) AS last_order_at, CAST(count(*) AS INTEGER) AS frequency,
            CAST(sum(total_amount) AS DECIMAL(14, 2)) AS monetary,

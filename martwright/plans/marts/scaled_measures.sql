@@ -1,3 +1,4 @@
+-- Scales the orders (o), revenue (r), customers (c) and distance (d) of the enclosing places.
 WITH rounded AS (
     SELECT * REPLACE (round(CAST(km AS DECIMAL(28, 10)), 2) AS km) FROM places
 ), spans AS (

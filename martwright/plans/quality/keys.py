@@ -59,7 +59,7 @@ def orphan_key_audit(spark: SparkSession, source: Location) -> DataFrame:
 def sales_items_quarantine(
     spark: SparkSession, source: Location, target: str | None = None
 ) -> DataFrame:
-    """Replace ``quarantine.sales_items`` with the lines that the sales items mart drops, and why."""
+    """Replace ``quarantine.sales_items``: the lines that the sales items mart drops, and why."""
     tables = Tables(spark, source)
     items = tables.order_items
     users = tables.users.select("user_id", F.lit(True).alias("has_user"))

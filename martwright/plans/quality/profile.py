@@ -47,4 +47,5 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 def raw_column_profile(spark: SparkSession, source: Location) -> DataFrame:
     """Profile every column of the three large tables: orders, order lines and shipments."""
     opened = open_source(spark, source)
-    return profile_columns(spark, {s.name: opened.read(s) for s in (ORDERS, ORDER_ITEMS, SHIPMENTS)})
+    tables = {spec.name: opened.read(spec) for spec in (ORDERS, ORDER_ITEMS, SHIPMENTS)}
+    return profile_columns(spark, tables)

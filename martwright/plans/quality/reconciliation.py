@@ -32,7 +32,7 @@ def daily_mart_reconciliation(spark: SparkSession, source: Location) -> DataFram
         money_total(revenue).alias("raw_revenue"),
         money_total(revenue * copies).alias("mart_revenue"),
     )
-    return days.withColumn("passed", F.expr("raw_orders = mart_rows AND raw_revenue = mart_revenue"))
+    return days.selectExpr("*", "raw_orders = mart_rows AND raw_revenue = mart_revenue AS passed")
 
 
 def order_total_reconciliation(spark: SparkSession, source: Location) -> DataFrame:
@@ -64,7 +64,9 @@ def order_total_reconciliation(spark: SparkSession, source: Location) -> DataFra
 def shop_wms_status_reconciliation(spark: SparkSession, source: Location) -> DataFrame:
     """Cross-tabulate each order's status in the shop against that of its latest shipment."""
     tables = Tables(spark, source)
-    shop = tables.orders.selectExpr("order_id", "status AS shop_status", "total_amount", "true in_shop")
+    shop = tables.orders.selectExpr(
+        "order_id", "status AS shop_status", "total_amount", "true AS in_shop"
+    )
     wms = (
         tables.shipments.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -88,7 +90,9 @@ def shop_wms_status_reconciliation(spark: SparkSession, source: Location) -> Dat
 def stock_reconciliation(spark: SparkSession, source: Location) -> DataFrame:
     """List the products whose stock in the shop differs from the sum over all warehouses."""
     tables = Tables(spark, source)
-    shop = tables.products.selectExpr("product_id", "bigint(stock) AS shop_stock", "true in_shop")
+    shop = tables.products.selectExpr(
+        "product_id", "bigint(stock) AS shop_stock", "true AS in_shop"
+    )
     wms = (
         current_stock(tables.inventory)
         .groupBy("product_id")

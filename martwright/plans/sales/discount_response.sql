@@ -1,6 +1,7 @@
 WITH priced AS (
     SELECT lower(trim(category, ' ')) AS category, unit_price < price AS discounted,
-           ln(CAST(unit_price * 100 AS BIGINT) / CAST(price * 100 AS BIGINT)) AS x, ln(quantity) AS y
+           ln(CAST(unit_price * 100 AS BIGINT) / CAST(price * 100 AS BIGINT)) AS x,
+           ln(quantity) AS y
     FROM ({{delivered_lines}})
     JOIN shop_products ON product_id = id
     WHERE quantity > 0 AND unit_price > 0 AND price > 0

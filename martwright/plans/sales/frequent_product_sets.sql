@@ -13,11 +13,15 @@ WITH contents AS (
     FROM twos
     JOIN contents USING (order_id)
     WHERE product_b < product_c
-    QUALIFY count(*) OVER (PARTITION BY product_a, product_b, product_c) >= (SELECT needed FROM total)
+    QUALIFY count(*) OVER (PARTITION BY product_a, product_b, product_c)
+        >= (SELECT needed FROM total)
 ), bundles AS (
     SELECT *, NULL AS product_d FROM threes
     UNION ALL
-    SELECT threes.*, product_id FROM threes JOIN contents USING (order_id) WHERE product_c < product_id
+    SELECT threes.*, product_id
+    FROM threes
+    JOIN contents USING (order_id)
+    WHERE product_c < product_id
 )
 SELECT product_a, product_b, product_c, product_d, count(*) AS baskets,
        baskets / (SELECT n FROM total) AS support

@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT id, CAST(ifnull(sum(amount), 0) AS DECIMAL(18, 2)) AS revenue, greatest(revenue, 0) AS gain
+    SELECT id, CAST(ifnull(sum(amount), 0) AS DECIMAL(18, 2)) AS revenue,
+           greatest(revenue, 0) AS gain
     FROM shop_products
     LEFT JOIN ({{delivered_lines}}) ON product_id = id
     GROUP BY id

@@ -1,6 +1,7 @@
 WITH contents AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS holding
-    FROM (SELECT DISTINCT order_id, product_id FROM ({{delivered_lines}}) WHERE product_id IS NOT NULL)
+    FROM (SELECT DISTINCT order_id, product_id FROM ({{delivered_lines}}))
+    WHERE product_id IS NOT NULL
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets,
        baskets / a.holding AS confidence_a_to_b, baskets / b.holding AS confidence_b_to_a,

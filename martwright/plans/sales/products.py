@@ -16,7 +16,7 @@ from martwright.functions.money import (
 )
 from martwright.functions.text import folded
 from martwright.functions.times import month_of
-from martwright.operators.joins import lookup, with_summary
+from martwright.operators.joins import with_summary
 from martwright.operators.ordered import running_sums, slice_by_range
 from martwright.plans.sales.lines import delivered_lines
 from martwright.sources.scratch import small_frame
@@ -26,6 +26,8 @@ HIERARCHY = ("category", "subcategory", "brand")
 # Classes A and B end where the products ranked before bring these percentages of revenue.
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
+# The sketches of all tasks are merged in this many groups first, and not all in one task.
+SKETCH_GROUPS = 256
 
 
 def sales_rollup(spark: SparkSession, source: Location) -> DataFrame:
@@ -136,7 +138,9 @@ def discount_response(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
-def approx_best_sellers(spark: SparkSession, source: Location, min_share: float = 0.001) -> DataFrame:
+def approx_best_sellers(
+    spark: SparkSession, source: Location, min_share: float = 0.001
+) -> DataFrame:
     """The products on at least ``min_share`` of all lines, from one pass in fixed memory.
 
     A frequent-items sketch of m counters errs by at most 3.5/m of the lines. With m chosen to make
@@ -145,9 +149,14 @@ def approx_best_sellers(spark: SparkSession, source: Location, min_share: float
     counters = math.ceil(3.5 / (min_share / 4))
     threshold = min_share * 3 / 4
     lines = Tables(spark, source).order_items.where(F.col("product_id").isNotNull())
-    sketch = lines.agg(
-        F.expr(f"approx_top_k(product_id, {math.ceil(2 / min_share)}, {counters})").alias("top"),
-        F.count("*").alias("total_lines"),
+    partial = lines.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"),
+        F.count("*").alias("lines"),
+    )
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    sketch = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / min_share)})").alias("top"),
+        F.sum("lines").alias("total_lines"),
     )
     listed = sketch.select(F.inline("top").alias("product_id", "line_count"), "total_lines")
     return listed.where(F.col("line_count") >= F.col("total_lines") * threshold)

@@ -27,7 +27,8 @@ def daily_sales_trend(spark: SparkSession, source: Location) -> DataFrame:
     calendar = Window.partitionBy("country_iso").orderBy(F.unix_date("order_date"))
 
     def revenue(from_days_ago: int, to_days_ago: int = 0) -> Column:
-        return F.sum("revenue").over(calendar.rangeBetween(-from_days_ago, -to_days_ago)).cast(TOTAL)
+        period = calendar.rangeBetween(-from_days_ago, -to_days_ago)
+        return F.sum("revenue").over(period).cast(TOTAL)
 
     return days.withColumns(
         {

@@ -25,6 +25,10 @@ MAX_WAREHOUSES = 500
 FINEST_CELLS_PER_DEGREE = 2**14
 ZOOM_LEVELS = 18
 CELL = ["cell_row", "cell_col"]
+SHARE_SCHEMA = (
+    "cell_row bigint, cell_col bigint, is_shared boolean, first bigint, last bigint,"
+    " warehouse_id bigint, site_lat double, site_lon double"
+)
 
 
 def capacity_assignment(spark: SparkSession, source: Location) -> DataFrame:
@@ -42,13 +46,10 @@ def capacity_assignment(spark: SparkSession, source: Location) -> DataFrame:
         raise ValueError(f"capacity can be planned for at most {MAX_WAREHOUSES} warehouses")
 
     finest = [F.floor(F.col(axis) * FINEST_CELLS_PER_DEGREE) for axis in ("lat", "lon")]
-    orders = demand_orders(tables).select("order_id", "lat", "lon").withColumns(dict(zip(CELL, finest)))
+    orders = demand_orders(tables).select("order_id", "lat", "lon")
+    orders = orders.withColumns(dict(zip(CELL, finest)))
     zoom, cells = _summarise(orders)
-    schema = (
-        "cell_row bigint, cell_col bigint, is_shared boolean, first bigint, last bigint,"
-        " warehouse_id bigint, site_lat double, site_lon double"
-    )
-    shares = small_frame(spark, _share_out(cells, warehouses), schema)
+    shares = small_frame(spark, _share_out(cells, warehouses), SHARE_SCHEMA)
 
     orders = orders.withColumns(_zoomed_out(F.lit(zoom)))
     whole = lookup(orders, shares.where(~F.col("is_shared")), CELL, spread_by="order_id")
@@ -65,11 +66,13 @@ def _summarise(orders: DataFrame) -> tuple[int, pa.Table]:
     """The finest zoom level with at most ``MAX_CELLS`` cells, and its cells' centres of mass."""
     sums = [F.sum(name).alias(name) for name in ("orders", "lat", "lon")]
     finest = materialize(orders.withColumn("orders", F.lit(1)).groupBy(*CELL).agg(*sums))
+    cell_id = F.xxhash64(*_zoomed_out(F.col("zoom")).values())
     estimates = (
         finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(ZOOM_LEVELS - 1))))
         .groupBy("zoom")
-        .agg(F.approx_count_distinct(F.xxhash64(*_zoomed_out(F.col("zoom")).values())).alias("cells"))
+        .agg(F.approx_count_distinct(cell_id).alias("cells"))
     )
+    # The estimates skip the levels that are plainly too fine; the exact count has the last word.
     zoom = estimates.where(F.col("cells") > MAX_CELLS).count()
     while True:
         cells = finest.withColumns(_zoomed_out(F.lit(zoom))).groupBy(*CELL).agg(*sums)
@@ -95,7 +98,8 @@ def _share_out(cells: pa.Table, warehouses: pa.Table) -> list[tuple]:
     for (cell, warehouse), orders in sorted(cheapest_placement(demand, limits, km).items()):
         place, site = places[cell], sites[warehouse]
         span = (orders < demand[cell], dealt[cell] + 1, dealt[cell] + orders)
-        shares.append((*(place[name] for name in CELL), *span, site["site_id"], site["lat"], site["lon"]))
+        destination = site["site_id"], site["lat"], site["lon"]
+        shares.append((place["cell_row"], place["cell_col"], *span, *destination))
         dealt[cell] += orders
     return shares
 

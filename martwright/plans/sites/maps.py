@@ -100,11 +100,8 @@ def site_radius_coverage(
             for measure in ("weight", "cents")
         ]
     )
-    masks = (
-        reached.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "mask_id")
-        .agg(*[F.bit_or(F.when(near, F.col("bit"))).alias(f"mask_{r}") for r, near in inside.items()])
-    )
+    bits = [F.bit_or(F.when(near, F.col("bit"))).alias(f"mask_{r}") for r, near in inside.items()]
+    masks = reached.where(F.col("user_id").isNotNull()).groupBy("user_id", "mask_id").agg(*bits)
     customers = (
         lookup(masks, cities, "mask_id", spread_by="user_id")
         .groupBy("site_id")

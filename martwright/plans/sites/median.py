@@ -36,12 +36,13 @@ def demand_median_point(spark: SparkSession, source: Location) -> DataFrame:
 
     ring = F.floor(F.log2(F.greatest(chord(AXES, CENTRE), F.lit(km_to_chord(INNER_RING_KM)))))
     width = F.pow(2.0, "ring") / CELLS_PER_DISTANCE
+    cell = [F.floor(F.col(axis) / width).alias(f"cell_{axis}") for axis in AXES]
     centres = spots.groupBy("region").agg(*means).toDF("region", *CENTRE)
     for _ in range(REFINEMENTS):
         cells = (
             around(centres)
             .withColumn("ring", ring)
-            .groupBy("region", *CENTRE, "ring", *[F.floor(F.col(a) / width).alias(f"cell_{a}") for a in AXES])
+            .groupBy("region", *CENTRE, "ring", *cell)
             .agg(F.sum(weight).alias("weight"), *means)
         )
         centres = cells.groupBy("region").applyInArrow(median_point, centres.schema)

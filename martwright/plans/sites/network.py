@@ -5,7 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.geo import AXES, chord, direction, haversine_km, on_globe, unit_vector
+from martwright.functions.geo import (
+    AXES,
+    chord,
+    direction,
+    haversine_km,
+    on_globe,
+    unit_vector,
+    valid_point,
+)
 from martwright.functions.money import from_cents, money_total, sum_or_zero
 from martwright.kernels.distances import network_costs, network_gains
 from martwright.operators.distances import against_sites, with_nearest_site
@@ -25,7 +33,7 @@ NO_DIRECTION = 1e-12
 def nearest_warehouse(spark: SparkSession, source: Location) -> DataFrame:
     """Every order with its nearest open warehouse; null without valid coordinates."""
     tables = Tables(spark, source)
-    points = order_points(tables).select("order_id", F.when(on_globe(), F.col("lat")).alias("lat"), "lon")
+    points = order_points(tables).withColumns(valid_point()).select("order_id", "lat", "lon")
     nearest = with_nearest_site(points, open_warehouses(tables))
     return nearest.selectExpr("order_id", "site_id AS warehouse_id", "distance_km")
 
@@ -56,7 +64,8 @@ def new_site_saving(spark: SparkSession, source: Location) -> DataFrame:
     """
     tables = Tables(spark, source)
     warehouses = open_warehouses(tables)
-    cities = city_sites(tables).select("site_id", "lat", "lon").where(F.lit(not warehouses.isEmpty()))
+    has_network = F.lit(not warehouses.isEmpty())
+    cities = city_sites(tables).where(has_network).select("site_id", "lat", "lon")
     gains = against_sites(
         with_nearest_site(demand_spots(tables), warehouses),
         cities,

@@ -27,7 +27,7 @@ SUMMARY_CELLS_PER_DEGREE = 40
 
 
 def warehouse_candidates_corrected(spark: SparkSession, source: Location) -> DataFrame:
-    """Rank cities with each order counted once, counts scaled as fractions and unscored ones last."""
+    """Rank cities with each order counted once, fractional counts and the unscored last."""
     ranked = warehouse_candidates(Tables(spark, source), CORRECTED)
     return ranked.orderBy("candidate_rank", "city_id", "country_name")
 

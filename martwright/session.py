@@ -34,7 +34,9 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def run_together[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def run_together[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
+) -> list[R]:
     """Run ``action`` on all items at once, so that small tables do not leave the cluster idle.
 
     A failure does not interrupt the other items; the first error is raised once all have ended.

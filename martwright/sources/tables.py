@@ -1,6 +1,7 @@
 """One way to read the shop and warehouse tables, wherever they are kept."""
 
 from functools import cached_property
+from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ class Source(Protocol):
         """One row with the column ``row_count``."""
 
 
-type Location = str | Source
+type Location = str | PathLike | Source
 
 
 def count_rows(rows: DataFrame) -> DataFrame:
@@ -72,8 +73,9 @@ class RawLayer:
 
 def open_source(spark: SparkSession, location: Location) -> Source:
     """Open a JDBC address, a lake with a raw layer or a folder of Parquet exports."""
-    if not isinstance(location, str):
+    if not isinstance(location, str | PathLike):
         return location
+    location = str(location)
     if location.startswith("jdbc:"):
         return Database(spark, location)
     if SharedPath(spark, f"{location}/raw").exists():

@@ -29,7 +29,7 @@ def start_change_ingest(changes: DataFrame, lake: Lake, every: str | None = None
         if log.exists():
             logged = log.read(partitions_in(batch.rows, "change_date"))
             unseen = unseen.join(logged, "change_id", "left_anti")
-        log.append(unseen.hint("rebalance", "change_date"))
+        log.append(unseen.repartitionByRange("change_date", "change_id"))
 
     dated = changes.withColumn("change_date", day_of("changed_at"))
     return start_batches(dated, lake, "change_ingest", append_unseen, every)

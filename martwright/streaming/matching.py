@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.money import line_amount
 from martwright.functions.times import day_of, moment, plus_hours
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, stack
 from martwright.sources.lake import Lake, StoredTable
 from martwright.sources.scratch import materialize
 from martwright.streaming.feeds import Batch, interleave, start_batches
@@ -31,25 +31,31 @@ class OrderLines:
     @staticmethod
     def feed(orders: DataFrame, items: DataFrame) -> DataFrame:
         """Both streams as one, with only the columns that the job needs."""
-        order_date = day_of("created_at").alias("order_date")
+        dated = orders.withColumn("order_date", day_of("created_at"))
+        priced = items.withColumn("line_amount", line_amount()).drop("unit_price")
         return interleave(
-            orders=orders.select("order_id", "user_id", F.col("status").alias("order_status"), order_date),
-            lines=items.withColumn("line_amount", line_amount()).drop("unit_price"),
+            orders=dated.selectExpr("order_id", "user_id", "status AS order_status", "order_date"),
+            lines=priced.where(F.col("order_id").isNotNull()),
         )
 
     def apply(self, batch: Batch) -> None:
-        """Apply a batch. The waiting lines change last, so a replay starts from the same ones."""
+        """Match new lines with all orders so far, and waiting lines with the new orders.
+
+        The waiting lines change last, so a replayed batch starts from the same ones.
+        """
         if not batch.is_new_to(self.waiting):
             return
+        orders, lines = batch.part("orders"), batch.part("lines")
         if batch.is_new_to(self.orders):
-            self.orders.append(batch.part("orders"), batch.tags)
-        lines = _with_stored(batch.part("lines"), self.waiting)
-        orders = _in_id_span(self.orders.read(), lines).withColumn("found", F.lit(True))
-        joined = lookup(lines, orders, "order_id", "left", spread_by="order_item_id")
-        joined = materialize(joined.select(*lines.columns, *orders.columns[1:]))
+            self.orders.append(orders, batch.tags)
+        waiting = _stored_like(lines, self.waiting)
+        meetings = [(lines, _in_id_span(self.orders.read(), lines)), (waiting, orders)]
+        matched = stack(lookup(*sides, "order_id", spread_by="order_item_id") for sides in meetings)
+        matched = materialize(matched.select(*lines.columns, *orders.drop("order_id").columns))
         if batch.is_new_to(self.matched):
-            self.matched.append(joined.where("found").drop("found"), batch.tags)
-        self.waiting.replace(joined.where("found IS NULL").select(*lines.columns), batch.tags)
+            self.matched.append(matched, batch.tags)
+        unmatched = stack([lines, waiting]).join(matched, "order_item_id", "left_anti")
+        self.waiting.replace(unmatched, batch.tags)
 
 
 def start_order_lines(
@@ -65,7 +71,7 @@ class UnshippedOrders:
 
     An order waits until a dispatch between its creation and its deadline is seen, and is an alert
     while it waits past the deadline. So a dispatch that is reported late withdraws its alert.
-    ``clock`` is the wall-clock time to judge by; without it each batch uses the present.
+    ``clock`` fixes the wall-clock time; without it each batch uses the present.
     """
 
     def __init__(self, lake: Lake, clock: datetime | None = None, hours: int = 72):
@@ -77,7 +83,7 @@ class UnshippedOrders:
 
     def feed(self, orders: DataFrame, shipments: DataFrame) -> DataFrame:
         """Both streams as one, with only the rows and columns that the job needs."""
-        watched = orders.where(F.col("status").isin(*WATCHED_STATUSES) & F.col("created_at").isNotNull())
+        watched = orders.where(F.col("status").isin(*WATCHED_STATUSES)).dropna(subset="created_at")
         deadline = plus_hours("created_at", self.hours).alias("deadline")
         return interleave(
             orders=watched.select("order_id", "user_id", "created_at", deadline),
@@ -85,19 +91,22 @@ class UnshippedOrders:
         )
 
     def apply(self, batch: Batch) -> None:
-        """Apply a batch; a replay redoes only the commits that are missing."""
+        """Check new orders against all dispatches so far, and waiting ones against the new."""
+        orders, dispatches = batch.part("orders"), batch.part("dispatches")
         if batch.is_new_to(self.dispatches):
-            self.dispatches.append(batch.part("dispatches"), batch.tags)
+            self.dispatches.append(dispatches, batch.tags)
         if batch.is_new_to(self.waiting):
-            orders = _with_stored(batch.part("orders"), self.waiting)
-            dispatches = _in_id_span(self.dispatches.read(), orders)
+            waiting = _stored_like(orders, self.waiting)
+            history = _in_id_span(self.dispatches.read(), orders)
+            meetings = [(history, orders), (dispatches, waiting)]
             on_time = (
-                lookup(dispatches, orders, "order_id", spread_by="shipment_id")
+                stack(lookup(*sides, "order_id", spread_by="shipment_id") for sides in meetings)
                 .where("shipped_at BETWEEN created_at AND deadline")
                 .select("order_id")
                 .distinct()
             )
-            self.waiting.replace(orders.join(on_time, "order_id", "left_anti"), batch.tags)
+            uncleared = stack([orders, waiting]).join(on_time, "order_id", "left_anti")
+            self.waiting.replace(uncleared, batch.tags)
         now = F.localtimestamp() if self.clock is None else moment(self.clock)
         self.alerts.replace(self.waiting.read().where(F.col("deadline") < now))
 
@@ -114,8 +123,9 @@ def start_unshipped_orders(
     return start_batches(job.feed(orders, shipments), lake, "unshipped_orders", job.apply, every)
 
 
-def _with_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
-    return rows.unionByName(table.read()) if table.exists() else rows
+def _stored_like(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """The table's rows; before its first write, none in the shape of ``rows``."""
+    return table.read() if table.exists() else rows.where(F.lit(False))
 
 
 def _in_id_span(history: DataFrame, wanted: DataFrame) -> DataFrame:

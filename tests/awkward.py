@@ -39,7 +39,17 @@ PLACES = (
 CODES = ("AA", "AA", "BB", "CC", "DD", "aa", "ZZ", "")
 ORDER_STATUSES = ("delivered",) * 7 + ("Delivered", "delivered ", "pending", "paid", "shipped", "")
 AMOUNTS = ("0", "0.01", "-5.25", "10", "10", "10", "19.99", "100.50", "99999.99")
-ADDRESSES = ("1 Elm St", " 1 ELM ST ", "1 Elm St\t", "", " ", 'a,"b"\\\r\nc', "\\N", "Улица É", "улица é")
+ADDRESSES = (
+    "1 Elm St",
+    " 1 ELM ST ",
+    "1 Elm St\t",
+    "",
+    " ",
+    'a,"b"\\\r\nc',
+    "\\N",
+    "Улица É",
+    "улица é",
+)
 
 
 def awkward_tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
@@ -56,8 +66,9 @@ def awkward_tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
         return keys[0] if rng.random() < 1 / 3 else pick(*keys, *[-999] * (len(keys) // 15 + 1))
 
     def time():
-        start = pick(*MOMENTS)
-        return start and datetime.fromisoformat(start) + timedelta(seconds=rng.choice(OFFSET_SECONDS))
+        if start := pick(*MOMENTS):
+            return datetime.fromisoformat(start) + timedelta(seconds=rng.choice(OFFSET_SECONDS))
+        return None
 
     def place(lat: str = "lat", lon: str = "lon") -> dict:
         return {name: pick(value) for name, value in zip((lat, lon), rng.choice(PLACES))}
@@ -168,7 +179,9 @@ def awkward_tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
     listed += [("DD", None), (None, "Nowhere")]
     return {
         "countries": [{"iso_code": code, "name": name, **place()} for code, name in listed],
-        "cities": table(cities, lambda: {"name": pick("É", "O'Hare"), "country_iso": pick(*CODES), **place()}),
+        "cities": table(
+            cities, lambda: {"name": pick("É", "O'Hare"), "country_iso": pick(*CODES), **place()}
+        ),
         "users": table(users, user),
         "products": table(products, product),
         "orders": table(orders, order),

@@ -36,7 +36,9 @@ def test_only_months_that_orders_leave_or_enter_are_rewritten(spark, exports, la
 
     changes = [change(1, 2, user_id=1, created_at="2025-03-09"), change(2, 4, user_id=99)]
     for _ in range(2):
-        rows = mart_orders_incremental(spark, exports(**tables, order_changes=changes), lake.location)
+        rows = mart_orders_incremental(
+            spark, exports(**tables, order_changes=changes), lake.location
+        )
         assert sorted_rows(rows.select("order_id", "order_date")) == [
             (1, date(2025, 1, 5)),
             (2, date(2025, 3, 9)),

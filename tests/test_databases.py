@@ -42,7 +42,9 @@ def test_an_extract_equals_its_source(spark, awkward, database, lake, connection
     orders = ParquetExports(spark, awkward).read(ORDERS)
     create_table(database, "sales", ORDERS.columns)
     orders.write.jdbc(database.url, "sales", "append")
-    assert_same_rows(extract_table(spark, database.url, "sales", lake.location, connections), orders)
+    assert_same_rows(
+        extract_table(spark, database.url, "sales", lake.location, connections), orders
+    )
 
 
 def test_connections_share_unevenly_spread_ids(database):

@@ -61,9 +61,9 @@ def test_rfm_scores(spark, folder):
 def test_order_value_quantiles(spark, folder):
     groups = defaultdict(list)
     for order in read_export(folder, "orders"):
-        if order["status"] == "delivered" and None not in (order["total_amount"], order["created_at"]):
-            month = order["created_at"].date().replace(day=1)
-            groups[order["country_iso"], month].append(float(order["total_amount"]))
+        amount, time = order["total_amount"], order["created_at"]
+        if order["status"] == "delivered" and None not in (amount, time):
+            groups[order["country_iso"], time.date().replace(day=1)].append(float(amount))
     found = sorted_rows(approx_order_value_quantiles(spark, folder))
     assert {row[:2]: row[2] for row in found} == {key: len(own) for key, own in groups.items()}
     for country, month, n, *estimates in found:
@@ -103,7 +103,9 @@ def test_best_sellers(spark, folder):
 @pytest.mark.parametrize("direction", [1, -1], ids=["sellers first", "sellers last"])
 def test_best_sellers_among_more_products_than_counters(spark, exports, direction):
     products = [key for key in range(1, 300) for _ in range(key)] + list(range(1000, 106_150))
-    assert_best_sellers(spark, exports(order_items=[{"product_id": p} for p in products[::direction]]))
+    assert_best_sellers(
+        spark, exports(order_items=[{"product_id": p} for p in products[::direction]])
+    )
 
 
 def test_control_groups_are_a_fair_tenth(spark, folder):
@@ -117,11 +119,14 @@ def test_control_groups_are_a_fair_tenth(spark, folder):
         size = sum(drawn for *_, drawn in by_id)
         assert size == math.ceil(len(by_id) / 10)
         for members in (by_id, sorted(by_id)) if len(by_id) >= 1000 else ():
-            assert 0.3 * size <= sum(drawn for *_, drawn in members[: len(members) // 2]) <= 0.7 * size
+            first_half = members[: len(members) // 2]
+            assert 0.3 * size <= sum(drawn for *_, drawn in first_half) <= 0.7 * size
 
 
 def test_the_seed_and_not_the_row_order_decides_the_draw(spark, awkward, exports):
-    backwards = exports(**{table: read_export(awkward, table)[::-1] for table in ("orders", "users")})
+    backwards = exports(
+        **{table: read_export(awkward, table)[::-1] for table in ("orders", "users")}
+    )
     drawn = sorted_rows(segment_control_sample(spark, awkward, seed=5))
     assert sorted_rows(segment_control_sample(spark, backwards, seed=5)) == drawn
     assert sorted_rows(segment_control_sample(spark, awkward, seed=6)) != drawn

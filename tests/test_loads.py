@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.checks import ValidationError
 from martwright.plain_sql import plain_sql
+from martwright.plans.loads.checksums import verify_load
 from martwright.plans.loads.dumps import ingest_dump
 from martwright.plans.loads.full_refresh import full_refresh
 from martwright.plans.loads.snapshots import load_shop, load_wms
@@ -54,6 +55,19 @@ def test_one_error_names_every_mismatched_table(spark, exports, lake):
     ]
 
 
+def test_checksums_find_what_counts_cannot(spark, exports, lake):
+    orders = [{"id": 1, "status": "paid", "user_id": 5}, {"id": 2, "status": "shipped"}]
+    for load in load_shop, load_wms:
+        load(spark, exports(orders=orders), lake.location)
+    assert verify_load(spark, exports(orders=orders[::-1]), lake.location).count() == 92
+
+    altered = [orders[0] | {"status": "shipped"}, orders[1] | {"status": "paid", "address": ""}]
+    with pytest.raises(ValidationError) as failure:
+        verify_load(spark, exports(orders=altered), lake.location)
+    named = [line.split(":")[0].strip() for line in str(failure.value).splitlines()[1:]]
+    assert named == ["shop_orders.address", "shop_orders.status"]
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "shop_orders.parquet"))
     with pytest.raises(AnalysisException, match="user_id"):

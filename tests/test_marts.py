@@ -59,7 +59,9 @@ def example(tmp_path_factory):
     ]
     units = [(1, 1), (1, 2), (2, 1), (3, 1), (4, 3), (5, 1), (6, 2), (7, 1), (8, 1)]
     lines = [{"order_id": key, "product_id": 1, "quantity": quantity} for key, quantity in units]
-    return write_exports(tmp_path_factory.mktemp("example"), **shop(orders) | {"order_items": lines})
+    return write_exports(
+        tmp_path_factory.mktemp("example"), **shop(orders) | {"order_items": lines}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -137,7 +139,9 @@ def test_every_score_triple_has_a_segment(spark):
     ("orders", "codes"),
     [
         pytest.param([order(1, 10)], ["1 511"], id="a single customer"),
-        pytest.param([order(1, 10), order(2, None)], ["1 511", "2 515"], id="null spend is highest"),
+        pytest.param(
+            [order(1, 10), order(2, None)], ["1 511", "2 515"], id="null spend is highest"
+        ),
         pytest.param([order(1, 10), order(2, 10, at=None)], ["1 511", "2 111"], id="undated"),
         pytest.param([order(1, 10), order(99, 5), order(None, 20)], ["1 513"], id="unknown users"),
     ],

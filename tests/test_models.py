@@ -26,8 +26,9 @@ from martwright.models.customer_value import (
 )
 from martwright.models.forecast import weekly_demand_forecast
 from martwright.models.linear import LinearModel
-from martwright.models.parcels import return_risk_model, transit_time_model
 from martwright.models.recommendations import product_recommendations
+from martwright.models.returns import return_risk_model
+from martwright.models.transit import transit_time_model
 from martwright.plain_sql import expand, plain_sql
 from martwright.sources.tables import Tables
 from tests.support import SPECS, assert_same_rows, read_export, records, run_sql, sorted_rows
@@ -93,20 +94,25 @@ def test_rows_are_exact_and_predictions_in_range(spark, any_exports, lake, model
 def test_the_future_does_not_leak(spark, samples, exports, model, table, time, cutoff, outcomes):
     source = str(samples / "sf0.01")
     tables = {name: read_export(source, name) for name in SPECS}
-    known = [row for row in tables[table] if row[time] and row[time] < datetime.fromisoformat(cutoff)]
+    known = [
+        row for row in tables[table] if row[time] and row[time] < datetime.fromisoformat(cutoff)
+    ]
     if table == "shipments":
         later = [row for row in tables[table] if row[time] and str(row[time]) >= cutoff]
         timed = [row for row in later if row["shipped_at"] and row["shipped_at"] <= row[time]]
         known += [row | {time: row[time] + timedelta(9), "status": "lost"} for row in timed]
     other_future = exports(**tables | {table: known})
-    assert_same_rows(model(spark, other_future).drop(*outcomes), model(spark, source).drop(*outcomes))
+    assert_same_rows(
+        model(spark, other_future).drop(*outcomes), model(spark, source).drop(*outcomes)
+    )
 
 
 def test_repurchase_accuracy_and_stored_model(spark, sample, lake):
     result = repurchase_model(spark, sample, lake.location)
     rows = result.toArrow().to_pandas()
     area = area_under_roc(rows.repurchased, rows.probability)
-    assert area >= 0.8 and rows.probability.mean() == pytest.approx(rows.repurchased.mean(), abs=0.03)
+    assert area >= 0.8
+    assert rows.probability.mean() == pytest.approx(rows.repurchased.mean(), abs=0.03)
     assert reported(lake, "repurchase")["area_under_roc"] == pytest.approx(area, abs=1e-3)
 
     stored = LinearModel.load(lake.table("model.repurchase")).predict().alias("probability")
@@ -119,7 +125,8 @@ def test_customer_value_accuracy(spark, sample, lake):
     correlation = rows.predicted_spend.rank().corr(rows.actual_spend.rank())
     assert correlation >= 0.48
     assert rows.predicted_spend.sum() == pytest.approx(rows.actual_spend.sum(), rel=0.15)
-    assert reported(lake, "customer_value")["rank_correlation"] == pytest.approx(correlation, abs=1e-3)
+    report = reported(lake, "customer_value")
+    assert report["rank_correlation"] == pytest.approx(correlation, abs=1e-3)
 
 
 def test_transit_time_accuracy(spark, sample, lake):
@@ -137,12 +144,17 @@ def test_return_risk_accuracy(spark, sample, lake):
 
 def test_the_forecast_beats_the_recent_mean(spark, sample, lake):
     rows = weekly_demand_forecast(spark, sample, lake.location).toArrow().to_pandas()
-    recent = """SELECT id AS product_id, category, CAST(ifnull(sum(quantity), 0) / 8 AS DOUBLE) AS mean
-                FROM shop_products LEFT JOIN ({{delivered_lines}}) ON product_id = id AND quantity > 0
-                    AND ordered_at >= '2025-09-15' AND ordered_at < '2025-11-10' GROUP BY ALL"""
+    recent = """
+        SELECT id AS product_id, category, CAST(ifnull(sum(quantity), 0) / 8 AS DOUBLE) AS mean
+        FROM shop_products
+        LEFT JOIN ({{delivered_lines}}) ON product_id = id AND quantity > 0
+            AND ordered_at >= '2025-09-15' AND ordered_at < '2025-11-10'
+        GROUP BY ALL"""
     rows = rows.merge(run_sql(sample, expand(recent)).to_pandas())
     sums = rows.groupby(["week_start", "category"], dropna=False).sum()
-    error, baseline = ((sums[c] - sums.actual_units).abs().sum() for c in ("forecast_units", "mean"))
+    error, baseline = (
+        (sums[c] - sums.actual_units).abs().sum() for c in ("forecast_units", "mean")
+    )
     assert error <= 0.6 * baseline
     expected = {"absolute_error": error, "error_of_recent_mean": baseline}
     assert reported(lake, "demand_forecast") == pytest.approx(expected)
@@ -151,7 +163,9 @@ def test_the_forecast_beats_the_recent_mean(spark, sample, lake):
 def test_recommendations_beat_the_most_popular_products(spark, sample, lake):
     earlier, later, buyers = purchases(sample)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    plain = {u: [p for p in popular[: len(own) + 10] if p not in own][:10] for u, own in earlier.items()}
+    plain = {
+        u: [p for p in popular[: len(own) + 10] if p not in own][:10] for u, own in earlier.items()
+    }
     picks = sorted_rows(product_recommendations(spark, sample, lake.location))
     hits = sum(product in later[user] for user, _, product in picks)
     assert hits >= 1.3 * sum(len(later[user] & set(own)) for user, own in plain.items())
@@ -160,10 +174,13 @@ def test_recommendations_beat_the_most_popular_products(spark, sample, lake):
 
 def test_recommendations_equal_scoring_every_product(spark, any_exports, lake):
     earlier, _, buyers = purchases(any_exports)
-    shelf = {product["id"]: product["subcategory"] for product in read_export(any_exports, "products")}
+    shelf = {
+        product["id"]: product["subcategory"] for product in read_export(any_exports, "products")
+    }
     shelf_buyers = Counter(shelf[product] for product in buyers.elements())
     picks = defaultdict(list)
-    for user, slot, product in sorted_rows(product_recommendations(spark, any_exports, lake.location)):
+    result = product_recommendations(spark, any_exports, lake.location)
+    for user, slot, product in sorted_rows(result):
         picks[user].append(product)
         assert slot == len(set(picks[user]))
 
@@ -197,7 +214,7 @@ def test_category_accuracy_and_stored_model(spark, sample, lake):
     result = product_category_model(spark, sample, lake.location)
     rows = result.toArrow().to_pandas().dropna(subset="known_category")
     accuracy = (rows.known_category == rows.predicted_category).mean()
-    assert accuracy >= 0.92 and reported(lake, "product_category")["accuracy"] == accuracy
+    assert accuracy >= 0.95 and reported(lake, "product_category")["accuracy"] == accuracy
 
     products = Tables(spark, sample).products.select("product_id", product_words())
     again = predict_categories(load_category_model(lake), products).drop("words")
@@ -220,7 +237,8 @@ def test_predicted_categories_are_training_categories(spark, any_exports, lake):
 @pytest.mark.parametrize(("created_at", "predicted"), [("2020-01-01", "hats"), (None, None)])
 def test_categories_from_one_example_or_none(spark, exports, lake, created_at, predicted):
     source = exports(products=[{}, {"category": "Hats", "created_at": created_at}])
-    assert sorted_rows(product_category_model(spark, source, lake.location))[0] == (1, None, predicted)
+    result = product_category_model(spark, source, lake.location)
+    assert sorted_rows(result)[0] == (1, None, predicted)
 
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, exports):
@@ -228,7 +246,11 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, exports):
 
     def place(user, units=2, **unusual):
         time = datetime(2025, 1, 1) + timedelta(hours=7 * len(orders))
-        usual = {"total_amount": 10 * user + rng.randint(1, 5), "order_lat": user, "order_lon": user}
+        usual = {
+            "total_amount": 10 * user + rng.randint(1, 5),
+            "order_lat": user,
+            "order_lon": user,
+        }
         orders.append({"user_id": user, "created_at": time, **usual, **unusual})
         lines.append({"order_id": len(orders), "quantity": units})
         return len(orders)
@@ -247,6 +269,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, exports):
 
 
 def test_every_order_has_a_finite_anomaly_score(spark, any_exports):
-    scores = sorted_rows(order_anomaly_scores(spark, any_exports).select("order_id", "anomaly_score"))
+    scores = sorted_rows(
+        order_anomaly_scores(spark, any_exports).select("order_id", "anomaly_score")
+    )
     assert [key for key, _ in scores] == sorted(o["id"] for o in read_export(any_exports, "orders"))
     assert all(0 <= score < math.inf for _, score in scores)

@@ -83,7 +83,9 @@ def test_order_statistics_are_exact(skewed):
     groups = defaultdict(list)
     for key, value in sorted_rows(rows.select("key", "value")):
         groups[key].append(value)
-    expected = [(key, *(v[-(-p * len(v) // 100) - 1] for p in percents)) for key, v in groups.items()]
+    expected = [
+        (key, *(v[-(-p * len(v) // 100) - 1] for p in percents)) for key, v in groups.items()
+    ]
     positions = {f"p{percent}": position_at(percent, 100) for percent in percents}
     assert sorted_rows(order_statistics(rows, ["key"], "value", positions)) == expected
 
@@ -174,7 +176,9 @@ class TestDistances:
     def test_sites_within_range(self, places, frames, km):
         points, sites = places
         found = distances.within_range(*frames, km, spread_by=["id"]).select("id", "site_id")
-        near = [(p[0], s[0]) for p in points for s in sites if great_circle_km(*p[1:3], *s[1:]) <= km]
+        near = [
+            (p[0], s[0]) for p in points for s in sites if great_circle_km(*p[1:3], *s[1:]) <= km
+        ]
         assert sorted_rows(found) == near
 
     def test_haversine_survives_antipodes_and_keeps_nulls(self, frames):

@@ -148,7 +148,9 @@ def test_median_points_of_difficult_shapes(spark, exports):
 def assert_near_cheapest_assignment(spark, folder):
     points = {order["id"]: order["at"] for order in brute_force.demand(folder)}
     units = {row["id"]: row["capacity_units"] or 0 for row in read_export(folder, "warehouses")}
-    sites = {s: place for s, place in brute_force.sites(folder, "warehouses").items() if units[s] > 0}
+    sites = {
+        s: place for s, place in brute_force.sites(folder, "warehouses").items() if units[s] > 0
+    }
     rows = sorted_rows(capacity.capacity_assignment(spark, folder))
     assert [row[0] for row in rows] == (sorted(points) if sites else [])
     if not rows:
@@ -224,11 +226,15 @@ def test_regions(spark, any_exports):
 def test_identity_clusters(spark, any_exports, no_broadcast):
     users = {user["id"]: user["email"] for user in read_export(any_exports, "users")}
     claims = [(user, email, "email") for user, email in users.items()]
-    claims += [(o["user_id"], o["address"], o["city_id"]) for o in read_export(any_exports, "orders")]
+    claims += [
+        (o["user_id"], o["address"], o["city_id"]) for o in read_export(any_exports, "orders")
+    ]
     first_holders, edges = {}, []
     for user, text, scope in claims:
         if user in users and scope is not None and (text := (text or "").strip(" ").lower()):
             edges.append((user, first_holders.setdefault((text, scope), user)))
     clusters = brute_force.groups(users, edges)
-    expected = sorted((user, min(cluster), len(cluster)) for cluster in clusters for user in cluster)
+    expected = sorted(
+        (user, min(cluster), len(cluster)) for cluster in clusters for user in cluster
+    )
     assert sorted_rows(customer_identity_clusters(spark, any_exports)) == expected

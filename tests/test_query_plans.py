@@ -56,4 +56,6 @@ def test_large_dimensions_are_salted_and_not_broadcast(tables, plan_of, no_broad
 
 
 def test_top_products_are_cut_before_the_shuffle(spark, tables, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(top_products_by_country(spark, tables.source)))
+    assert re.search(
+        r"row_number\(\), 10, Partial", plan_of(top_products_by_country(spark, tables.source))
+    )

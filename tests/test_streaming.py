@@ -28,13 +28,23 @@ from tests.support import (
 DELIVERIES = 3
 # Each stream's feeds, the statement of its result, and how to read that result.
 STREAMS = {
-    "change_ingest": (["order_changes"], "change_log", lambda lake, _: lake.read("raw.order_changes")),
+    "change_ingest": (
+        ["order_changes"],
+        "change_log",
+        lambda lake,
+        _: lake.read("raw.order_changes"),
+    ),
     "orders_upsert": (
         ["order_changes"],
         "orders_incremental_merge",
         lambda lake, _: OrdersReplica(lake).live(),
     ),
-    "city_demand": (["order_changes"], "city_demand", lambda lake, _: lake.read("mart.city_demand")),
+    "city_demand": (
+        ["order_changes"],
+        "city_demand",
+        lambda lake,
+        _: lake.read("mart.city_demand"),
+    ),
     "orders_mart": (["orders"], "mart_orders", lambda lake, _: lake.read("mart.orders_live")),
     "hourly_sales": (
         ["orders"],
@@ -64,7 +74,10 @@ def stream_settings(spark, monkeypatch):
     monkeypatch.setattr(upsert, "BATCHES_PER_FOLD", 2)
     at_new_year = partial(start_unshipped_orders, clock=datetime(2026, 1, 1))
     monkeypatch.setattr(landing, "start_unshipped_orders", at_new_year)
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "2"}
+    settings = {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "2",
+    }
     with session_settings(spark, settings):
         yield
 
@@ -75,7 +88,9 @@ def deliver(folder, source, tables, number):
         random.Random(table).shuffle(rows)
         feed = folder / SPECS[table].name
         feed.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(SPECS[table], rows[number::DELIVERIES]), feed / f"{number}.parquet")
+        pq.write_table(
+            arrow_table(SPECS[table], rows[number::DELIVERIES]), feed / f"{number}.parquet"
+        )
 
 
 def run_crashing_after_each_commit(run) -> int:
