@@ -26,7 +26,7 @@ def sum_or_zero(value: ColumnOrName) -> Column:
 
 def money_total(amount: ColumnOrName) -> Column:
     """The exact sum of a group's amounts, 0 without values."""
-    return sum_or_zero(amount).cast(TOTAL)
+    return from_cents(sum_or_zero(to_cents(amount)))
 
 
 def to_cents(amount: ColumnOrName) -> Column:
@@ -44,8 +44,7 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(column(part).cast("double"), column(whole).cast("double"))
 
 
-def checked_amount(value: Column, what: str) -> Column:
-    """Narrow a sum to an amount, failing on overflow whether or not ANSI mode is on."""
-    narrowed = value.try_cast(AMOUNT)
+def checked_amount(cents: Column, what: str) -> Column:
+    """A sum of cents as an amount, failing on overflow whether or not ANSI mode is on."""
     overflow = F.raise_error(F.lit(f"{what} overflows {AMOUNT}"))
-    return F.when(value.isNotNull() & narrowed.isNull(), overflow).otherwise(narrowed)
+    return F.when(F.abs(cents) >= 10**14, overflow).otherwise(from_cents(cents).cast(AMOUNT))

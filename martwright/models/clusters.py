@@ -32,8 +32,9 @@ def customer_clusters(
     scaling = customers.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     point = [(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, scaling)]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    k_means = KMeans(k=groups, seed=seed, maxIter=30, tol=0.005, predictionCol="cluster_label")
-    model = k_means.fit(points)
+    # The default solver fails when there are fewer distinct points than groups.
+    k_means = KMeans(k=groups, seed=seed, maxIter=30, tol=0.005, solver="row")
+    model = k_means.setPredictionCol("cluster_label").fit(points)
 
     centres = [
         (label, measure, float(value), *scale)

@@ -94,6 +94,6 @@ def with_summary(
     return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames with the same columns."""
-    return reduce(lambda above, below: above.unionByName(below), frames)
+def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of several frames. With ``fill_missing``, columns that a frame lacks are null."""
+    return reduce(lambda above, below: above.unionByName(below, fill_missing), frames)

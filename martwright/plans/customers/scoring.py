@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import checked_amount
+from martwright.functions.money import checked_amount, to_cents
 from martwright.functions.segments import SCORES
 from martwright.functions.times import month_of
 from martwright.operators.joins import with_summary
@@ -41,23 +41,27 @@ def rfm_monthly_history(
 
     The orders are read once. Every month is scored on its own, from running totals.
     """
-    tables = Tables(spark, source)
-    totals = materialize(_month_end_totals(tables.orders))
-    scored = known_customers(score_customers(totals, ["month"]), tables)
+    totals = materialize(_month_end_totals(Tables(spark, source)))
+    scored = score_customers(totals, ["month"]).where("is_known")
     history = scored.select("month", "user_id", *MEASURES, "rfm_code", "segment")
     table = Lake(spark, target).table("history.rfm_customers", partition_by="month")
     return table.replace(history.hint("rebalance", "month"))
 
 
-def _month_end_totals(orders: DataFrame) -> DataFrame:
-    """Each customer's totals so far, in every month with orders from the customer's first on."""
-    dated = orders.where("created_at IS NOT NULL").withColumn("month", month_of("created_at"))
+def _month_end_totals(tables: Tables) -> DataFrame:
+    """Each customer's totals so far, in every month with orders from the customer's first on.
+
+    Known users are marked ``is_known`` here, before their rows are multiplied by the months.
+    """
+    dated = tables.orders.where(F.col("created_at").isNotNull())
+    dated = dated.withColumn("month", month_of("created_at"))
     monthly = materialize(customer_totals(dated, ["month"]))
+    users = tables.users.selectExpr("user_id", "true AS is_known")
     so_far = Window.partitionBy("user_id").orderBy("month")
-    running = monthly.withColumns(
+    running = monthly.join(users, "user_id", "left").withColumns(
         {
             "frequency": F.sum("frequency").over(so_far).cast("int"),
-            "monetary": checked_amount(F.sum("monetary").over(so_far), "a customer's spend"),
+            "monetary": checked_amount(F.sum(to_cents("monetary")).over(so_far), "a running spend"),
             "next_month": F.lead("month").over(so_far),
         }
     )
@@ -65,9 +69,8 @@ def _month_end_totals(orders: DataFrame) -> DataFrame:
     until_next = F.filter(
         "months", lambda m: (m >= F.col("month")) & F.coalesce(m < F.col("next_month"), F.lit(True))
     )
-    return with_summary(running, calendar).select(
-        F.explode(until_next).alias("month"), "user_id", "last_order_at", "frequency", "monetary"
-    )
+    filled = with_summary(running, calendar).withColumn("month", F.explode(until_next))
+    return filled.drop("months", "next_month")
 
 
 def approx_cut_points(totals: DataFrame, by: Sequence[str]) -> DataFrame:

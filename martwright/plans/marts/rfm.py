@@ -58,7 +58,7 @@ def customer_totals(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return delivered.groupBy(*by, "user_id").agg(
         F.max("created_at").alias("last_order_at"),
         F.count("*").cast("int").alias("frequency"),
-        checked_amount(F.sum("total_amount"), "a customer's spend").alias("monetary"),
+        checked_amount(F.sum(to_cents("total_amount")), "a customer's spend").alias("monetary"),
     )
 
 

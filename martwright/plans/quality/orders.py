@@ -12,6 +12,8 @@ from martwright.plans.sites.places import city_sites, order_points
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
+ALIKE = ("user_id", "total_amount", "address")
+
 
 def double_submitted_orders(
     spark: SparkSession, source: Location, within_seconds: int = 120
@@ -25,31 +27,25 @@ def double_submitted_orders(
     reduced to one row before runs are chained, and a flood of copies is never sorted in one task.
     """
     gap = within_seconds * SECOND
-    alike = ["user_id", "total_amount", "address"]
-    orders = (
-        Tables(spark, source)
-        .orders.dropna(subset=["user_id", "total_amount", "created_at"])
-        .withColumn("address", F.coalesce(folded("address"), F.lit("")))
-        .select("order_id", *alike, epoch_micros("created_at").alias("at"))
-        .withColumn("slot", F.col("at") - F.pmod("at", F.lit(gap)))
-    )
-    slots = orders.groupBy(*alike, "slot").agg(
+    suspects = materialize(_with_a_twin(Tables(spark, source).orders))
+    orders = suspects.withColumn("slot", F.col("at") - F.pmod("at", F.lit(gap)))
+    slots = orders.groupBy(*ALIKE, "slot").agg(
         F.count("*").alias("orders"),
         F.min(F.struct("at", "order_id")).alias("earliest"),
         F.max("at").alias("latest_at"),
     )
 
-    in_time = Window.partitionBy(*alike).orderBy("slot")
+    in_time = Window.partitionBy(*ALIKE).orderBy("slot")
     continues = F.col("earliest.at") - F.lag("latest_at").over(in_time) <= gap
     run_start = F.when(F.col("continues"), None).otherwise(F.col("earliest"))
     repeats = (
         slots.withColumn("continues", continues)
         .withColumn("first", F.last(run_start, ignorenulls=True).over(in_time))
         .where(F.col("continues") | (F.col("orders") > 1))
-        .select(*alike, "slot", "first")
+        .select(*ALIKE, "slot", "first")
     )
     return (
-        lookup(orders, materialize(repeats), [*alike, "slot"], spread_by="order_id")
+        lookup(orders, materialize(repeats), [*ALIKE, "slot"], spread_by="order_id")
         .where(F.col("order_id") != F.col("first.order_id"))
         .select(
             "order_id",
@@ -61,6 +57,21 @@ def double_submitted_orders(
     )
 
 
+def _with_a_twin(orders: DataFrame) -> DataFrame:
+    """The few orders that may be like another one, found without shuffling any address.
+
+    They are told by a hash, so a collision lets an extra order through but never loses one.
+    """
+    comparable = (
+        orders.dropna(subset=["user_id", "total_amount", "created_at"])
+        .withColumn("address", F.coalesce(folded("address"), F.lit("")))
+        .select("order_id", *ALIKE, epoch_micros("created_at").alias("at"))
+        .withColumn("likeness", F.xxhash64(*ALIKE))
+    )
+    shared = comparable.groupBy("likeness").count().where(F.col("count") > 1).drop("count")
+    return lookup(comparable, materialize(shared), "likeness", spread_by="order_id")
+
+
 def order_city_backfill(spark: SparkSession, source: Location, max_km: float = 100.0) -> DataFrame:
     """Give located orders without a known city the nearest one, if it is within ``max_km``."""
     tables = Tables(spark, source)

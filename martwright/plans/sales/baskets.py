@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import ratio
+from martwright.operators.distinct import count_distinct_ids
 from martwright.operators.itemsets import frequent_itemsets
 from martwright.operators.joins import lookup
 from martwright.plans.sales.lines import delivered_lines
@@ -49,4 +50,4 @@ def _baskets(tables: Tables) -> tuple[DataFrame, int]:
     """The contents of all non-empty baskets, and their number."""
     lines = delivered_lines(tables).where(F.col("product_id").isNotNull())
     contents = materialize(lines.selectExpr("order_id AS basket", "product_id AS item").distinct())
-    return contents, contents.select("basket").distinct().count()
+    return contents, count_distinct_ids(contents, [], "basket", "baskets").first().baskets

@@ -16,10 +16,11 @@ from martwright.functions.money import (
 )
 from martwright.functions.text import folded
 from martwright.functions.times import month_of
-from martwright.operators.joins import with_summary
+from martwright.operators.distinct import count_distinct_ids
+from martwright.operators.joins import stack, with_summary
 from martwright.operators.ordered import running_sums, slice_by_range
 from martwright.plans.sales.lines import delivered_lines
-from martwright.sources.scratch import small_frame
+from martwright.sources.scratch import materialize, small_frame
 from martwright.sources.tables import Location, Tables
 
 HIERARCHY = ("category", "subcategory", "brand")
@@ -34,35 +35,39 @@ def sales_rollup(spark: SparkSession, source: Location) -> DataFrame:
     """Delivered sales by category, subcategory and brand, with subtotals and a grand total.
 
     ``depth`` says how many of the three a row is grouped by. Distinct orders and customers are
-    exact: rows are reduced per order, then per customer, and what remains at each step is counted.
+    exact, and as they do not add up across groups they are counted at every depth.
     """
-    lines = delivered_lines(Tables(spark, source), ["user_id"], HIERARCHY)
-    levels = [["order_id", "user_id", *HIERARCHY[:depth]] for depth in range(len(HIERARCHY) + 1)]
-    depth = (len(HIERARCHY) - sum(F.grouping(name) for name in HIERARCHY)).cast("int")
-    per_order = lines.groupingSets(levels, *levels[-1]).agg(
-        depth.alias("depth"),
+    lines = materialize(
+        delivered_lines(Tables(spark, source), ["user_id"], HIERARCHY).select(
+            *HIERARCHY, "order_id", "user_id", "quantity", line_amount().alias("amount")
+        )
+    )
+    sums = lines.groupBy(*HIERARCHY).agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
-        F.sum(to_cents(line_amount())).alias("cents"),
+        money_total("amount").alias("revenue"),
     )
-    sums = [F.sum(name).alias(name) for name in ("line_count", "units", "cents")]
-    per_customer = per_order.groupBy("depth", *HIERARCHY, "user_id").agg(
-        F.count("*").alias("orders"), *sums
-    )
-    grand_total = small_frame(spark, [(0,)], "depth int")
+    group, counts = ["depth", *HIERARCHY], ("line_count", "orders", "customers", "units")
+    parts = [
+        small_frame(spark, [(0,)], "depth int"),
+        _at_every_depth(sums),
+        count_distinct_ids(_at_every_depth(lines), group, "order_id", "orders"),
+        count_distinct_ids(_at_every_depth(lines), group, "user_id", "customers"),
+    ]
     return (
-        per_customer.unionByName(grand_total, allowMissingColumns=True)
-        .groupBy("depth", *HIERARCHY)
-        .agg(
-            sum_or_zero("line_count").alias("line_count"),
-            sum_or_zero("orders").alias("orders"),
-            F.count("user_id").alias("customers"),
-            sum_or_zero("units").alias("units"),
-            from_cents(sum_or_zero("cents")).alias("revenue"),
-        )
+        stack(parts, fill_missing=True)
+        .groupBy(*group)
+        .agg(*[sum_or_zero(n).alias(n) for n in counts], money_total("revenue").alias("revenue"))
     )
 
 
+def _at_every_depth(rows: DataFrame) -> DataFrame:
+    """A copy of each row for each ``depth``, with null in the levels that it is not grouped by."""
+    levels = {name: F.when(F.col("depth") > n, F.col(name)) for n, name in enumerate(HIERARCHY)}
+    depths = F.lit(list(range(len(HIERARCHY) + 1)))
+    return rows.withColumn("depth", F.explode(depths)).withColumns(levels)
+
+
 def top_products_by_country(spark: SparkSession, source: Location, top: int = 10) -> DataFrame:
     """The best-selling products of each country and month, by delivered revenue.
 

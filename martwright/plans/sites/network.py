@@ -1,8 +1,9 @@
 """How far orders are from the open warehouses, and what new or moved ones would save."""
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.geo import (
@@ -14,10 +15,10 @@ from martwright.functions.geo import (
     unit_vector,
     valid_point,
 )
-from martwright.functions.money import from_cents, money_total, sum_or_zero
-from martwright.kernels.distances import network_costs, network_gains
+from martwright.functions.money import from_cents, money_total, or_zero, sum_or_zero
+from martwright.kernels.distances import TIE_KM, network_costs, network_gains
 from martwright.operators.distances import against_sites, with_nearest_site
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, stack
 from martwright.plans.sites.places import city_sites, demand_spots, open_warehouses, order_points
 from martwright.sources.scratch import materialize, small_frame
 from martwright.sources.tables import Location, Tables
@@ -86,7 +87,8 @@ def new_site_saving(spark: SparkSession, source: Location) -> DataFrame:
 def greedy_site_selection(spark: SparkSession, source: Location, picks: int = 5) -> DataFrame:
     """Add cities to the network one at a time, each cutting total delivery distance the most.
 
-    Every pick is one pass over the distinct demand points, and brings back a single row.
+    All demand is measured against all cities once. After that, a pick corrects the cities' costs
+    from just the points that it has taken over, and brings back a single row.
     """
     tables = Tables(spark, source)
     cities = city_sites(tables).select("site_id", "lat", "lon")
@@ -94,27 +96,44 @@ def greedy_site_selection(spark: SparkSession, source: Location, picks: int = 5)
     served = materialize(with_nearest_site(spots, open_warehouses(tables)).drop("site_id"))
     (orders,) = served.agg(F.sum("weight")).first()
 
-    chosen = []
-    for pick in range(1, picks + 1):
-        best = (
-            against_sites(served, cities, network_costs, "site_id bigint, total_km double")
-            .groupBy("site_id")
-            .agg(F.sum("total_km").alias("total_km"))
-            .withColumn("lowest", F.min("total_km").over(Window.partitionBy()))
-            .where(F.col("total_km") <= F.col("lowest") * (1 + COST_TOLERANCE))
-            .join(cities, "site_id")
-            .orderBy("site_id")
-            .first()
-        )
-        if best is None:
+    chosen, total_km = [], math.inf
+    costs = _with_added_costs(cities.withColumn("total_km", F.lit(0.0)), served)
+    while orders and (best := _cheapest(costs, noise_km=orders * TIE_KM)):
+        total_km = min(total_km, max(best.total_km, 0.0))
+        chosen.append((len(chosen) + 1, best.site_id, total_km, total_km / orders))
+        if len(chosen) >= picks:
             break
-        chosen.append((pick, best.site_id, best.total_km, best.total_km / orders))
-        cities = cities.where(F.col("site_id") != best.site_id)
-        to_new_site = haversine_km(F.lit(best.lat), F.lit(best.lon), "lat", "lon")
-        served = served.withColumn("distance_km", F.least("distance_km", to_new_site))
+        served, corrections = _opened(served, best)
+        costs = _with_added_costs(costs.where(F.col("site_id") != best.site_id), corrections)
     return small_frame(spark, chosen, "pick int, city_id bigint, total_km double, mean_km double")
 
 
+def _opened(served: DataFrame, site: Row) -> tuple[DataFrame, DataFrame]:
+    """The demand once ``site`` is open, and its difference from before as signed weights."""
+    to_site = haversine_km(F.lit(site.lat), F.lit(site.lon), "lat", "lon")
+    distances = {"before_km": F.col("distance_km"), "distance_km": F.least("distance_km", to_site)}
+    after = materialize(served.withColumns(distances))
+    won = after.where("distance_km IS DISTINCT FROM before_km")
+    undone = won.withColumns({"weight": -F.col("weight"), "distance_km": F.col("before_km")})
+    return after, stack([won, undone])
+
+
+def _with_added_costs(costs: DataFrame, points: DataFrame) -> DataFrame:
+    """Add to each city's ``total_km`` what the points would travel with a site there."""
+    sites = costs.drop("total_km")
+    partial_costs = against_sites(points, sites, network_costs, "site_id bigint, total_km double")
+    added = partial_costs.groupBy("site_id").agg(F.sum("total_km").alias("added_km"))
+    total_km = (F.col("total_km") + or_zero("added_km")).alias("total_km")
+    return materialize(costs.join(added, "site_id", "left").select(*sites.columns, total_km))
+
+
+def _cheapest(costs: DataFrame, noise_km: float) -> Row | None:
+    """The city with the lowest id among those that tie for the lowest cost."""
+    lowest = costs.agg(F.min("total_km")).scalar()
+    margin = F.greatest(lowest * COST_TOLERANCE, F.lit(noise_km))
+    return costs.where(F.col("total_km") <= lowest + margin).orderBy("site_id").first()
+
+
 def warehouse_relocation(spark: SparkSession, source: Location, moves: int = 10) -> DataFrame:
     """Where the open warehouses drift if each keeps moving to the centre of the demand it serves.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.joins import stack
 from martwright.operators.upsert import KeyedTable
 from martwright.sources.lake import Lake, StoredTable
 from martwright.sources.schemas import TableSpec
@@ -23,10 +24,7 @@ def read_feed(
 def interleave(**feeds: DataFrame) -> DataFrame:
     """Several streams as one, so that a batch sees them all. Each is a struct under its name."""
     packed = [feed.select(F.struct("*").alias(name)) for name, feed in feeds.items()]
-    combined, *others = packed
-    for other in others:
-        combined = combined.unionByName(other, allowMissingColumns=True)
-    return combined
+    return stack(packed, fill_missing=True)
 
 
 @dataclass(frozen=True)

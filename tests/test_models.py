@@ -210,6 +210,15 @@ def test_clusters_are_tight_and_follow_from_the_stored_model(spark, samples, lak
     assert list(nearest) == list(rows.cluster_label)
 
 
+@pytest.mark.parametrize("amounts", [[5], [5, 5, 5], [5, 5, 900]])
+def test_fewer_distinct_customers_than_clusters(spark, exports, lake, amounts):
+    bought = {"status": "delivered", "created_at": "2025-01-01"}
+    orders = [bought | {"user_id": user, "total_amount": a} for user, a in enumerate(amounts, 1)]
+    result = customer_clusters(spark, exports(orders=orders, users=[{}] * 3), lake.location)
+    labels = dict(set(sorted_rows(result.select("cluster_label", "monetary"))))
+    assert sorted(labels.values()) == sorted(set(amounts))
+
+
 def test_category_accuracy_and_stored_model(spark, sample, lake):
     result = product_category_model(spark, sample, lake.location)
     rows = result.toArrow().to_pandas().dropna(subset="known_category")

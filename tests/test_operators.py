@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.geo import haversine_km
 from martwright.operators import distances
 from martwright.operators.components import connected_components
+from martwright.operators.distinct import count_distinct_ids
 from martwright.operators.itemsets import frequent_itemsets
 from martwright.operators.joins import fits_broadcast, lookup
 from martwright.operators.ordered import (
@@ -78,6 +79,12 @@ def test_sliced_windows_equal_plain_windows(skewed, by):
     )
 
 
+def test_distinct_ids_equal_the_built_in(skewed):
+    rows = skewed.withColumn("value", F.expr("if(id % 7 = 0, xxhash64(value), value)"))
+    expected = rows.groupBy("key").agg(F.count_distinct("value").alias("ids"))
+    assert_same_rows(count_distinct_ids(rows, ["key"], "value", "ids"), expected)
+
+
 def test_order_statistics_are_exact(skewed):
     rows, percents = skewed.where("value IS NOT NULL"), (1, 37, 50, 100)
     groups = defaultdict(list)
