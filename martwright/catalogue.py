@@ -40,6 +40,7 @@ JOBS = (
     candidates.mart_warehouse_candidates,
     candidates.mart_country_candidates,
     replica.orders_incremental_merge,
+    replica.current_orders,
     stock.load_stock,
     snapshot_diff.diff_orders,
     status_history.orders_status_history,

@@ -20,18 +20,20 @@ from martwright.session import build_session
 from martwright.sources.database import Database
 from martwright.sources.lake import Lake
 
+# A failed check of the data has its own exit status, as running the job again will not help.
+CHECKS_FAILED = 3
 _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job named on the command line. The status is 1 if a check of the data failed."""
+    """Run the job named on the command line, and return the exit status."""
     arguments = build_parser().parse_args(argv)
     spark = build_session()
     try:
         result = _run(spark, arguments)
     except ValidationError as error:
         print(error, file=sys.stderr)
-        return 1
+        return CHECKS_FAILED
     if result is not None:
         if arguments.save_to:
             report = Lake(spark, arguments.save_to).table(f"report.{arguments.job.__name__}")

@@ -66,15 +66,15 @@ def _merged(
 class KeyedTable:
     """A table of the newest row per key, for batches too frequent to rewrite files each time.
 
-    A batch is appended to ``<name>_recent``, at the cost of its own size, and readers lay those
-    rows over ``<name>``. Now and then they are folded in. The ``version`` columns decide
+    A batch is appended to ``<name>_recent``, at the cost of its own size, and ``read`` lays those
+    rows over ``<name>_folded``. Now and then they are folded in. The ``version`` columns decide
     throughout, so repeating any step is harmless.
     """
 
     def __init__(
         self, lake: Lake, name: str, keys: Sequence[str], version: Sequence[str], partition_by: str
     ):
-        self.main = lake.table(name, partition_by)
+        self.main = lake.table(f"{name}_folded", partition_by)
         self.recent = lake.table(f"{name}_recent")
         self.keys = keys
         self.version = version

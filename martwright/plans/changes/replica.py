@@ -89,7 +89,7 @@ def _in_ranges(rows: DataFrame, bounds: list[float]) -> DataFrame:
 def orders_incremental_merge(
     spark: SparkSession, source: Location, target: str | None = None
 ) -> DataFrame:
-    """Merge the change feed into ``replica.orders`` and return the orders that remain.
+    """Merge the change feed into the orders replica and return the orders that remain.
 
     The first run starts the replica from the snapshot. Running again alters nothing.
     """
@@ -99,3 +99,8 @@ def orders_incremental_merge(
     replica.merge(tables.order_changes)
     replica.table.fold()
     return replica.live()
+
+
+def current_orders(spark: SparkSession, target: str) -> DataFrame:
+    """The orders that a lake's replica holds now, in the columns of the snapshot."""
+    return OrdersReplica(Lake(spark, target)).live().drop("last_change_id")

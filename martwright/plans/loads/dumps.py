@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.checks import check_counts, require_passed
 from martwright.plans.loads.snapshots import store_snapshot
-from martwright.sources.dumps import ORIGINAL_TEXT, read_dump
+from martwright.sources.dumps import ORIGINAL_TEXT, count_records, read_dump
 from martwright.sources.lake import Lake
 from martwright.sources.schemas import ORDERS, TableSpec
 from martwright.sources.scratch import materialize
@@ -33,6 +33,6 @@ def ingest_dump(
 
     def reconcile(accepted: DataFrame) -> None:
         stored = count_rows(with_rejected(accepted))
-        require_passed(check_counts(spec.raw_name, count_rows(records), stored))
+        require_passed(check_counts(spec.raw_name, count_records(spark, source), stored))
 
     return with_rejected(store_snapshot(records.where(fits), spec, lake, verify=reconcile))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from martwright.sources.schemas import TableSpec, conform
 
+STAGING_ATTEMPTS = 3
+
 
 class Transaction:
     """Statements that run inside the database and move no rows through Spark."""
@@ -30,8 +32,10 @@ class Transaction:
 
     def stored_name(self, name: str) -> str:
         """An unquoted name as the database's catalogue spells it."""
-        folds_up = self._connection.getMetaData().storesUpperCaseIdentifiers()
-        return name.upper() if folds_up else name
+        catalogue = self._connection.getMetaData()
+        if catalogue.storesUpperCaseIdentifiers():
+            return name.upper()
+        return name.lower() if catalogue.storesLowerCaseIdentifiers() else name
 
     def quoted(self, name: str) -> str:
         quote = self._connection.getMetaData().getIdentifierQuoteString()
@@ -158,16 +162,15 @@ class Database:
         """Replace all rows of an existing table, keeping its definition, grants and indexes.
 
         Executors commit their parts separately, so they fill a staging table made for this call.
-        One transaction then swaps the rows in, and is rolled back if ``verify`` raises. ``verify``
-        should count the rows, as a task that is lost just after its commit writes its part twice.
+        One transaction then swaps the rows in, and is rolled back if ``verify`` raises.
+        ``rows`` is read more than once, so it should be stored.
         """
         staging = f"{table}_{uuid4().hex[:12]}"
         with self.transaction() as transaction:
             staged = rows.toDF(*map(transaction.stored_name, rows.columns))
             columns = ", ".join(map(transaction.quoted, staged.columns))
         try:
-            options = {**self.options, "numPartitions": str(self.connections)}
-            staged.write.jdbc(self.url, staging, properties=options)
+            self._stage(staged, staging)
             with self.transaction() as transaction:
                 transaction.execute(f"DELETE FROM {table}")
                 transaction.execute(
@@ -179,6 +182,16 @@ class Database:
                 if transaction.has_table(staging):
                     transaction.execute(f"DROP TABLE {staging}")
 
+    def _stage(self, rows: DataFrame, staging: str) -> None:
+        """Fill a staging table; again if a task that was lost after its commit wrote twice."""
+        options, expected = {**self.options, "numPartitions": str(self.connections)}, rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            rows.write.jdbc(self.url, staging, "overwrite", options)
+            with self.transaction() as transaction:
+                if transaction.numbers(f"SELECT COUNT(*) FROM {staging}") == [expected]:
+                    return
+        raise ConnectionError(f"could not write exactly {expected} rows to {staging}")
+
     def _table(self, spec: TableSpec) -> str:
         return self.tables.get(spec.table, spec.table)
 

@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.schemas import TableSpec
+from martwright.sources.tables import count_rows
 
 ORIGINAL_TEXT = "original_text"
 
@@ -31,3 +32,9 @@ def read_dump(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
         .option("nullValue", uuid4().hex)
         .csv(location)
     )
+
+
+def count_records(spark: SparkSession, location: str) -> DataFrame:
+    """One row with the ``row_count`` of a dump, whatever its records hold."""
+    reader = spark.read.schema("first_field string").options(**DUMP_FORMAT, multiLine=True)
+    return count_rows(reader.csv(location))

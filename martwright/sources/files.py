@@ -44,9 +44,15 @@ class SharedPath:
         if final.exists() or not self._files.rename(draft._path, final._path):
             raise FileExistsError(f"{final.location} was written by another job")
 
-    def temporary_folder(self, label: str) -> str:
-        """Create a uniquely named folder in here, which goes away when the application ends."""
-        folder = self / f"{label}-{uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder.location
+
+class TemporaryFolder(SharedPath):
+    """A new folder in ``parent``, which goes when it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/work-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martwright.sources.files import SharedPath
+from martwright.sources.files import TemporaryFolder
+
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,14 +37,31 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard, when the block ends, what was materialized in it.
+
+    Outside such a block intermediate results last as long as the application, which is too long
+    for a stream. Results must be stored or collected before the block ends.
+    """
+    folder = TemporaryFolder(spark, shared_root(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.discard()
+
+
 @cache
-def _work_folder(spark: SparkSession, root: str) -> str:
-    return SharedPath(spark, root).temporary_folder("work")
+def _application_folder(spark: SparkSession, root: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, root)
 
 
 def work_location(spark: SparkSession) -> str:
-    """An unused path in the shared folder that lasts only as long as the application."""
-    return f"{_work_folder(spark, shared_root(spark))}/{uuid4().hex}"
+    """An unused path in the shared folder, for an intermediate result."""
+    folder = _scoped_folder.get() or _application_folder(spark, shared_root(spark))
+    return f"{folder.location}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def start_change_ingest(changes: DataFrame, lake: Lake, every: str | None = None
 def start_orders_upsert(
     snapshot: DataFrame, changes: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``replica.orders`` current, starting from ``snapshot`` the first time."""
+    """Keep the replica behind ``current_orders`` up to date, starting from ``snapshot``."""
     replica = OrdersReplica(lake)
     replica.seed(snapshot)
     return start_batches(changes, lake, "orders_upsert", lambda b: replica.merge(b.rows), every)

@@ -11,6 +11,7 @@ from martwright.operators.joins import stack
 from martwright.operators.upsert import KeyedTable
 from martwright.sources.lake import Lake, StoredTable
 from martwright.sources.schemas import TableSpec
+from martwright.sources.scratch import scratch_scope
 
 
 def read_feed(
@@ -66,7 +67,8 @@ def start_batches(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(Batch(rows, stream_id, number))
+        with scratch_scope(lake.spark):
+            apply(Batch(rows, stream_id, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

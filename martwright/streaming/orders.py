@@ -61,7 +61,7 @@ def rfm_measures(lake: Lake) -> KeyedTable:
 
 
 def start_rfm_measures(orders: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep each user's last order, frequency and spend in ``state.rfm_measures``."""
+    """Keep each user's last order, frequency and spend, for ``current_segments`` to score."""
     measures = rfm_measures(lake)
     totals = customer_totals(orders).withColumn("bucket", hash_bucket(["user_id"]))
 

@@ -31,7 +31,7 @@ def test_a_job_that_stores_tables_needs_a_target(capsys):
 
 def test_load_then_build_then_report(spark, awkward, lake, capsys):
     assert main(["load_shop", "--source", awkward, "--target", lake.location]) == 0
-    assert main(["build_marts", "--source", lake.location, "--target", lake.location]) == 1
+    assert main(["build_marts", "--source", lake.location, "--target", lake.location]) == 3
     assert "orders count: expected=1500.00" in capsys.readouterr().err
     assert main(["cohort_retention", "--source", lake.location, "--save-to", lake.location]) == 0
     assert not lake.read("report.cohort_retention").isEmpty()

@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martwright.operators.checks import ValidationError
@@ -74,6 +75,21 @@ def test_publishing_replaces_earlier_rows(spark, awkward, database):
     assert published.select("_refreshed_at").dropna().distinct().count() == 1
 
 
+def test_rows_that_a_lost_task_wrote_twice_are_published_once(spark, database, monkeypatch):
+    write, writes = DataFrameWriter.jdbc, []
+
+    def write_twice_at_first(writer, url, table, mode, options):
+        write(writer, url, table, mode, options)
+        if not writes:
+            write(writer, url, table, "append", options)
+        writes.append(table)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    create_table(database, "numbers", {"id": "bigint"})
+    database.replace_rows("numbers", spark.range(5), verify=lambda transaction: None)
+    assert numbers(database, "SELECT COUNT(*) FROM numbers") == [5]
+
+
 @pytest.mark.parametrize(
     ("flaw", "error"),
     [({"segment": "VARCHAR(7)"}, Exception), ({"monetary": "DECIMAL(14,0)"}, ValidationError)],

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from martwright.plain_sql import expand, plain_sql
+from martwright.plain_sql import plain_sql
 from martwright.plans.customers.activity import approx_customer_counts
 from martwright.plans.customers.scoring import approx_rfm_scores
 from martwright.plans.customers.segments import segment_control_sample
@@ -21,18 +21,13 @@ def folder(request, samples, awkward, exports):
     return folders.get(request.param) or exports()
 
 
-def exact(folder, statement):
-    return sorted_rows(run_sql(folder, expand(statement)))
+def exact(folder, statement, *columns):
+    table = run_sql(folder, plain_sql(statement))
+    return sorted_rows(table.select(columns or table.column_names))
 
 
 def test_customer_counts(spark, folder, lake):
-    truth = exact(
-        folder,
-        """SELECT country_iso, CAST(date_trunc('month', created_at) AS DATE) AS month,
-                  count(*) AS orders, count(DISTINCT user_id) AS customers
-           FROM ({{purchases}}) WHERE country_iso IS NOT NULL
-           GROUP BY CUBE (1, 2) HAVING orders > 0""",
-    )
+    truth = exact(folder, "exact_customer_counts")
     found = sorted_rows(approx_customer_counts(spark, folder, lake.location))
     assert [row[:3] for row in found] == [row[:3] for row in truth]
     errors = [(abs(got[3] - wanted[3]), wanted[3]) for got, wanted in zip(found, truth)]
@@ -44,9 +39,8 @@ def test_rfm_scores(spark, folder):
     ranked = run_sql(folder, plain_sql("rfm_percent_ranks")).to_pylist()
     ranks = {row["user_id"]: row for row in ranked}
     found = approx_rfm_scores(spark, folder)
-    measures = "user_id, recency_days, frequency, monetary"
-    truth = exact(folder, f"SELECT {measures} FROM ({{{{mart_rfm_customers}}}})")
-    assert sorted_rows(found.select(*measures.split(", "))) == truth
+    measures = ("user_id", "recency_days", "frequency", "monetary")
+    assert sorted_rows(found.select(*measures)) == exact(folder, "mart_rfm_customers", *measures)
 
     def score(rank):
         return 1 + sum(rank >= boundary for boundary in (0.2, 0.4, 0.6, 0.8))
@@ -75,13 +69,7 @@ def test_order_value_quantiles(spark, folder):
 
 
 def test_site_distances(spark, folder):
-    truth = exact(
-        folder,
-        """WITH point AS (SELECT lat, lon, count(*) AS n FROM ({{demand_lines}})
-                          WHERE abs(lat) <= 90 AND abs(lon) <= 180 GROUP BY ALL)
-           SELECT id, CAST(sum(n) AS BIGINT) AS lines, sum(n * {{great_circle_km}}) / lines AS km
-           FROM ({{located_cities}}) AS site, point GROUP BY id""",
-    )
+    truth = exact(folder, "exact_site_distance")
     expected = [(city, lines, pytest.approx(km, abs=2)) for city, lines, km in truth]
     assert sorted_rows(approx_site_distance(spark, folder)) == expected
 
@@ -110,7 +98,7 @@ def test_best_sellers_among_more_products_than_counters(spark, exports, directio
 
 def test_control_groups_are_a_fair_tenth(spark, folder):
     found = sorted_rows(segment_control_sample(spark, folder))
-    truth = exact(folder, "SELECT user_id, segment, monetary FROM ({{mart_rfm_customers}})")
+    truth = exact(folder, "mart_rfm_customers", "user_id", "segment", "monetary")
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     segments = defaultdict(list)
     for (user, segment, drawn), (*_, spend) in zip(found, truth):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators import upsert as upserts
 from martwright.operators.upsert import KeyedTable, upsert
-from martwright.sources.scratch import materialize, shared_root, small_frame
+from martwright.sources.files import SharedPath
+from martwright.sources.scratch import materialize, scratch_scope, shared_root, small_frame
 from tests.support import sorted_rows
 
 JAN, FEB = date(2025, 1, 1), date(2025, 2, 1)
@@ -121,6 +122,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_root(spark) in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_only_its_own_intermediate_results(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(outside).inputFiles()
+    assert not any(SharedPath(spark, name).exists() for name in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -29,7 +29,7 @@ from martwright.models.linear import LinearModel
 from martwright.models.recommendations import product_recommendations
 from martwright.models.returns import return_risk_model
 from martwright.models.transit import transit_time_model
-from martwright.plain_sql import expand, plain_sql
+from martwright.plain_sql import plain_sql
 from martwright.sources.tables import Tables
 from tests.support import SPECS, assert_same_rows, read_export, records, run_sql, sorted_rows
 
@@ -42,11 +42,6 @@ MODELS = {
     weekly_demand_forecast: ("weekly_units", "forecast_units", 1e12),
     customer_clusters: ("clustered_customers", "cluster_label", 7),
 }
-BOUGHT = """
-SELECT DISTINCT user_id, product_id, ordered_at < '2025-10-01' AS earlier
-FROM ({{delivered_lines}}) JOIN shop_products ON product_id = id
-WHERE user_id IS NOT NULL AND ordered_at IS NOT NULL
-"""
 
 
 @pytest.fixture
@@ -66,7 +61,7 @@ def area_under_roc(outcome: pd.Series, probability: pd.Series) -> float:
 def purchases(folder):
     """Each user's products before the cutoff and from it on, and each product's earlier buyers."""
     earlier, later = defaultdict(set), defaultdict(set)
-    for user, product, is_earlier in sorted_rows(run_sql(folder, expand(BOUGHT))):
+    for user, product, is_earlier in sorted_rows(run_sql(folder, plain_sql("bought_products"))):
         (earlier if is_earlier else later)[user].add(product)
     return earlier, later, Counter(product for own in earlier.values() for product in own)
 
@@ -144,13 +139,7 @@ def test_return_risk_accuracy(spark, sample, lake):
 
 def test_the_forecast_beats_the_recent_mean(spark, sample, lake):
     rows = weekly_demand_forecast(spark, sample, lake.location).toArrow().to_pandas()
-    recent = """
-        SELECT id AS product_id, category, CAST(ifnull(sum(quantity), 0) / 8 AS DOUBLE) AS mean
-        FROM shop_products
-        LEFT JOIN ({{delivered_lines}}) ON product_id = id AND quantity > 0
-            AND ordered_at >= '2025-09-15' AND ordered_at < '2025-11-10'
-        GROUP BY ALL"""
-    rows = rows.merge(run_sql(sample, expand(recent)).to_pandas())
+    rows = rows.merge(run_sql(sample, plain_sql("recent_mean_units")).to_pandas())
     sums = rows.groupby(["week_start", "category"], dropna=False).sum()
     error, baseline = (
         (sums[c] - sums.actual_units).abs().sum() for c in ("forecast_units", "mean")
