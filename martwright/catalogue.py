@@ -29,8 +29,10 @@ JOBS = (
     checksums.snapshot_checksums,
     checksums.verify_load,
     refresh.build_marts,
+    refresh.check_marts,
     full_refresh.full_refresh,
     databases.extract_table,
+    databases.publish_table,
     databases.publish_rfm_mart,
     dumps.ingest_dump,
     facts.mart_orders,

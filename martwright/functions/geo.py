@@ -29,7 +29,7 @@ def haversine_km(
     north = F.sin(F.radians(column(lat2) - column(lat1)) / 2)
     east = F.sin(F.radians(column(lon2) - column(lon1)) / 2)
     parallels = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
-    return chord_to_km(2 * F.sqrt(F.abs(north * north + parallels * east * east)))
+    return chord_to_km(2 * F.sqrt(F.abs(north**2 + parallels * east**2)))
 
 
 def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> dict[str, Column]:
@@ -46,7 +46,7 @@ def direction(x: ColumnOrName, y: ColumnOrName, z: ColumnOrName) -> dict[str, Co
 def chord(first: Sequence[ColumnOrName], second: Sequence[ColumnOrName]) -> Column:
     """The straight line between two vectors. It orders pairs as distance does, but is cheaper."""
     dx, dy, dz = (column(a) - column(b) for a, b in zip(first, second, strict=True))
-    return F.sqrt(dx * dx + dy * dy + dz * dz)
+    return F.sqrt(dx**2 + dy**2 + dz**2)
 
 
 def chord_to_km(length: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, column
+from martwright.functions.arithmetic import sum_or_zero
 
 AMOUNT = "decimal(14,2)"
 TOTAL = "decimal(18,2)"
@@ -14,21 +15,6 @@ def line_amount() -> Column:
     return (F.col("quantity") * F.col("unit_price")).cast(TOTAL)
 
 
-def or_zero(value: ColumnOrName) -> Column:
-    """The value, with 0 in place of null."""
-    return F.coalesce(value, F.lit(0))
-
-
-def sum_or_zero(value: ColumnOrName) -> Column:
-    """The sum of a group, and 0 rather than null without values."""
-    return or_zero(F.sum(value))
-
-
-def money_total(amount: ColumnOrName) -> Column:
-    """The exact sum of a group's amounts, 0 without values."""
-    return from_cents(sum_or_zero(to_cents(amount)))
-
-
 def to_cents(amount: ColumnOrName) -> Column:
     """An amount as an integer, which is as exact as a decimal and cheaper to sum and sort."""
     return (column(amount) * 100).cast("bigint")
@@ -39,9 +25,9 @@ def from_cents(cents: ColumnOrName) -> Column:
     return (column(cents).cast("decimal(20,0)") * F.expr("0.01")).cast(TOTAL)
 
 
-def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """``part / whole`` as a double; null if ``whole`` is 0."""
-    return F.try_divide(column(part).cast("double"), column(whole).cast("double"))
+def money_total(amount: ColumnOrName) -> Column:
+    """The exact sum of a group's amounts, 0 without values."""
+    return from_cents(sum_or_zero(to_cents(amount)))
 
 
 def checked_amount(cents: Column, what: str) -> Column:

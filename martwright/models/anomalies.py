@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import or_zero, ratio
 from martwright.functions.geo import AXES, chord, chord_to_km, on_globe, unit_vector, valid_point
-from martwright.functions.money import or_zero, ratio
 from martwright.functions.times import day_of, hour_of
 from martwright.operators.joins import lookup, with_summary
 from martwright.plans.sites.places import order_points
@@ -111,14 +111,14 @@ def _deviation(size: str) -> Column:
         return (or_zero(others) + PRIOR_ORDERS * F.col(shop)) / weight
 
     mean = blended(F.col(f"{size}_sum") - own, f"{size}_shop_mean")
-    square = blended(F.col(f"{size}_squares") - own * own, f"{size}_shop_square")
-    return F.abs(own - mean) / F.sqrt(F.greatest(square - mean * mean, F.lit(MIN_SPREAD**2)))
+    square = blended(F.col(f"{size}_squares") - own**2, f"{size}_shop_square")
+    return F.abs(own - mean) / F.sqrt(F.greatest(square - mean**2, F.lit(MIN_SPREAD**2)))
 
 
 def _remoteness() -> Column:
     """How far an order is from the customer's other places, relative to their own spread."""
     centre = [ratio(F.col(f"{axis}_sum") - F.col(axis), F.col("places") - 1) for axis in AXES]
-    spread = F.sqrt(F.abs(1 - sum(part * part for part in centre)))
+    spread = F.sqrt(F.abs(1 - sum(part**2 for part in centre)))
     return F.log1p(chord_to_km(chord(AXES, centre)) / (NEARBY_KM + chord_to_km(spread)))
 
 

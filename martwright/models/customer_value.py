@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import from_cents, or_zero, ratio, sum_or_zero, to_cents
+from martwright.functions.arithmetic import or_zero, ratio, sum_or_zero
+from martwright.functions.money import from_cents, to_cents
 from martwright.functions.times import DAY, micros_between, moment
 from martwright.models.linear import LinearModel
 from martwright.models.quality import classifier_quality, report_quality

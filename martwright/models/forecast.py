@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import or_zero, ratio, sum_or_zero
+from martwright.functions.arithmetic import or_zero, ratio, sum_or_zero
 from martwright.functions.statuses import is_delivered
 from martwright.functions.times import day_of
 from martwright.models.quality import report_quality

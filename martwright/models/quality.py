@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import ratio
+from martwright.functions.arithmetic import ratio
 from martwright.sources.lake import Lake
 
 # Probabilities are compared in this many steps, which bounds the rows that are sorted.

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import or_zero, ratio
+from martwright.functions.arithmetic import or_zero, ratio
 from martwright.functions.text import folded
 from martwright.functions.times import moment
 from martwright.models.quality import report_quality

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import or_zero, ratio, sum_or_zero
+from martwright.functions.arithmetic import or_zero, ratio, sum_or_zero
 from martwright.functions.text import folded
 from martwright.functions.times import HOUR, micros_between, moment
 from martwright.models.linear import LinearModel

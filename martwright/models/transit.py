@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import or_zero
 from martwright.functions.geo import haversine_km, on_globe, valid_point
-from martwright.functions.money import or_zero
 from martwright.functions.text import folded
 from martwright.functions.times import HOUR, moment
 from martwright.models.linear import LinearModel

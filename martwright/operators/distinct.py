@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.money import sum_or_zero
+from martwright.functions.arithmetic import sum_or_zero
 
 
 def count_distinct_ids(rows: DataFrame, by: Sequence[str], id_column: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ Pairing is quadratic in a basket's size, and two measures keep large baskets fro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.money import or_zero
+from martwright.functions.arithmetic import or_zero
 from martwright.operators.joins import lookup
 from martwright.session import shuffle_width
 from martwright.sources.scratch import materialize

@@ -65,8 +65,10 @@ def lookup(
     if not hot:
         return facts.join(dimension, keys, how)
 
+    # Both sides must agree on which keys are hot, and a hash depends on the type.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
     salts = SALTS_PER_TASK * shuffle_width(facts.sparkSession)
-    width = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    width = F.when(key_hash.isin(hot), salts).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*_names(spread_by)), width))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

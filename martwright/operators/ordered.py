@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, column
-from martwright.functions.money import or_zero
+from martwright.functions.arithmetic import or_zero
 from martwright.operators.joins import join_groups, lookup, with_summary
 from martwright.sources.scratch import materialize
 

@@ -43,9 +43,7 @@ class OrdersReplica:
         """Start from a snapshot, unless the replica exists. The id ranges are fixed here."""
         if self.table.main.exists():
             return
-        ranges = min(max(math.ceil(orders.count() / ORDERS_PER_RANGE), MIN_RANGES), MAX_RANGES)
-        shares = [step / ranges for step in range(1, ranges + 1)]
-        bounds = sorted(set(orders.approxQuantile("order_id", shares, 0.1 / ranges))) or [0.0]
+        bounds = _range_bounds(orders)
         rows = orders.select("order_id", *self.columns).withColumns(
             {"last_change_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
         )
@@ -80,6 +78,16 @@ class OrdersReplica:
         return _in_ranges(rows, self.table.main.tags()["bounds"])
 
 
+def _range_bounds(orders: DataFrame) -> list[float]:
+    """Ids that cut a snapshot into ranges of similar size, and as many again for future orders."""
+    ranges = min(max(math.ceil(orders.count() / ORDERS_PER_RANGE), MIN_RANGES), MAX_RANGES)
+    shares = [step / ranges for step in range(1, ranges + 1)]
+    present = orders.approxQuantile("order_id", shares, 0.1 / ranges) or [0.0]
+    width = max((present[-1] - present[0]) / (ranges - 1), ORDERS_PER_RANGE)
+    future = [present[-1] + width * step for step in range(1, ranges)]
+    return sorted({*present, *future})
+
+
 def _in_ranges(rows: DataFrame, bounds: list[float]) -> DataFrame:
     splits = [-math.inf, *bounds, math.inf]
     ranged = Bucketizer(splits=splits, inputCol="order_id", outputCol="id_range").transform(rows)

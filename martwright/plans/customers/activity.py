@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import TOTAL, money_total, ratio
+from martwright.functions.arithmetic import ratio
+from martwright.functions.money import TOTAL, money_total
 from martwright.functions.statuses import is_delivered
 from martwright.functions.times import day_of, month_of, months_apart, plus_hours
 from martwright.operators.joins import lookup, with_summary

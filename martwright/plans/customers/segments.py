@@ -5,14 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import (
-    line_amount,
-    money_total,
-    or_zero,
-    ratio,
-    sum_or_zero,
-    to_cents,
-)
+from martwright.functions.arithmetic import or_zero, ratio, sum_or_zero
+from martwright.functions.money import line_amount, money_total, to_cents
 from martwright.functions.times import moment
 from martwright.operators.joins import with_summary
 from martwright.operators.ordered import (

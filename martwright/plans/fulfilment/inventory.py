@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import money_total, or_zero, ratio
+from martwright.functions.arithmetic import or_zero, ratio
+from martwright.functions.money import money_total
 from martwright.functions.times import day_of, moment
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import running_sums, slice_by_range

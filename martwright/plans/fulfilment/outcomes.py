@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import TOTAL, line_amount, money_total, or_zero, ratio, sum_or_zero
+from martwright.functions.arithmetic import or_zero, ratio, sum_or_zero
+from martwright.functions.money import TOTAL, line_amount, money_total
 from martwright.functions.statuses import paid_refund
 from martwright.operators.checks import check_counts, require_passed
 from martwright.operators.joins import lookup

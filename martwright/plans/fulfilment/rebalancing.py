@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import or_zero
+from martwright.functions.arithmetic import or_zero
 from martwright.kernels.transport import plan_transfers
 from martwright.operators.joins import lookup
 from martwright.plans.changes.stock import current_stock

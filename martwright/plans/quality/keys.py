@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import line_amount, sum_or_zero
+from martwright.functions.arithmetic import sum_or_zero
+from martwright.functions.money import line_amount
 from martwright.operators.joins import lookup, stack
 from martwright.sources import schemas
 from martwright.sources.lake import Lake

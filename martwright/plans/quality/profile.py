@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import sum_or_zero
+from martwright.functions.arithmetic import sum_or_zero
 from martwright.operators.joins import stack
 from martwright.sources.schemas import ORDER_ITEMS, ORDERS, SHIPMENTS
 from martwright.sources.scratch import small_frame

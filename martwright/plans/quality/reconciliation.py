@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import TOTAL, line_amount, money_total, or_zero, sum_or_zero
+from martwright.functions.arithmetic import or_zero, sum_or_zero
+from martwright.functions.money import TOTAL, line_amount, money_total
 from martwright.functions.statuses import is_delivered
 from martwright.functions.times import day_of
 from martwright.operators.joins import lookup

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import ratio
+from martwright.functions.arithmetic import ratio
 from martwright.operators.distinct import count_distinct_ids
 from martwright.operators.itemsets import frequent_itemsets
 from martwright.operators.joins import lookup

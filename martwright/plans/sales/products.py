@@ -5,15 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import (
-    from_cents,
-    line_amount,
-    money_total,
-    or_zero,
-    ratio,
-    sum_or_zero,
-    to_cents,
-)
+from martwright.functions.arithmetic import or_zero, ratio, sum_or_zero
+from martwright.functions.money import from_cents, line_amount, money_total, to_cents
 from martwright.functions.text import folded
 from martwright.functions.times import month_of
 from martwright.operators.distinct import count_distinct_ids

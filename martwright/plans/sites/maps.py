@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import or_zero, sum_or_zero
 from martwright.functions.geo import km_to_chord
-from martwright.functions.money import from_cents, money_total, or_zero, sum_or_zero, to_cents
+from martwright.functions.money import from_cents, money_total, to_cents
 from martwright.operators.components import connected_components
 from martwright.operators.distances import within_range
 from martwright.operators.joins import lookup

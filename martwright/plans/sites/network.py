@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import or_zero, sum_or_zero
 from martwright.functions.geo import (
     AXES,
     chord,
@@ -15,7 +16,7 @@ from martwright.functions.geo import (
     unit_vector,
     valid_point,
 )
-from martwright.functions.money import from_cents, money_total, or_zero, sum_or_zero
+from martwright.functions.money import from_cents, money_total
 from martwright.kernels.distances import TIE_KM, network_costs, network_gains
 from martwright.operators.distances import against_sites, with_nearest_site
 from martwright.operators.joins import lookup, stack

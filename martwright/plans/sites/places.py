@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import sum_or_zero
 from martwright.functions.geo import on_globe
-from martwright.functions.money import sum_or_zero, to_cents
+from martwright.functions.money import to_cents
 from martwright.functions.statuses import is_delivered
 from martwright.sources.tables import Tables
 

@@ -63,8 +63,8 @@ class Database:
     """A database at a JDBC address; its connector must be on Spark's class path.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. At most
-    ``connections`` tasks talk to the database at a time, per table. ``tables`` maps a source
-    table, such as ``orders``, to its name in this database where the two differ.
+    ``connections`` tasks per table, or the option ``numPartitions``, talk to the database at a
+    time. ``tables`` maps a source table, such as ``orders``, to its name here if the two differ.
     """
 
     def __init__(
@@ -77,7 +77,7 @@ class Database:
     ):
         self.spark = spark
         self.url = url
-        self.connections = connections
+        self.connections = int((options or {}).get("numPartitions", connections))
         self.tables = dict(tables or {})
         self.options = {
             "fetchsize": "10000",

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.money import money_total, or_zero, sum_or_zero
+from martwright.functions.arithmetic import or_zero, sum_or_zero
+from martwright.functions.money import money_total
 from martwright.functions.statuses import is_delivered
 from martwright.functions.times import day_of
 from martwright.operators.joins import join_groups

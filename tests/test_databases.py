@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from martwright.operators.checks import ValidationError
 from martwright.plain_sql import plain_sql
-from martwright.plans.loads.databases import extract_table, publish_rfm_mart
-from martwright.plans.loads.snapshots import source_table_audit
+from martwright.plans.loads.databases import extract_table, publish_rfm_mart, publish_table
+from martwright.plans.loads.snapshots import load_wms, source_table_audit
 from martwright.plans.marts.rfm import RFM_COLUMNS
 from martwright.sources.database import Database
-from martwright.sources.schemas import ORDER_ITEMS, ORDERS
+from martwright.sources.schemas import ORDER_ITEMS, ORDERS, WMS_TABLES
 from martwright.sources.tables import ParquetExports
 from tests.support import assert_same_rows, run_sql, session_settings, sorted_rows
 
@@ -48,6 +48,23 @@ def test_an_extract_equals_its_source(spark, awkward, database, lake, connection
     )
 
 
+def test_a_whole_system_loads_from_its_database(spark, awkward, database, lake):
+    exports = ParquetExports(spark, awkward)
+    for spec in WMS_TABLES:
+        create_table(database, spec.table, spec.columns)
+        exports.read(spec).write.jdbc(database.url, spec.table, "append")
+    load_wms(spark, database.url, lake.location)
+    for spec in WMS_TABLES:
+        assert_same_rows(lake.read(spec.raw_name), exports.read(spec))
+
+
+def test_a_stored_table_can_be_published_into_a_schema(spark, awkward, database, lake):
+    orders = lake.table("raw.orders").replace(ParquetExports(spark, awkward).read(ORDERS))
+    create_table(database, "raw.orders", ORDERS.columns, "INSERT INTO raw.orders (id) VALUES (0)")
+    publish_table(spark, lake.location, "raw.orders", database.url, "raw.orders")
+    assert_same_rows(database.read_table("raw.orders", "id", ORDERS.columns), orders)
+
+
 def test_connections_share_unevenly_spread_ids(database):
     ids = [-(2**63), *range(800), 2**40, 2**63 - 1]
     values = ", ".join(f"({key})" for key in ids)

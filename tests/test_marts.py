@@ -9,12 +9,17 @@ import pytest
 
 from martwright.functions.segments import segment
 from martwright.operators.checks import ValidationError
-from martwright.plans.marts.candidates import mart_warehouse_candidates
-from martwright.plans.marts.refresh import build_marts
+from martwright.plans.marts.candidates import (
+    Scoring,
+    mart_warehouse_candidates,
+    warehouse_candidates,
+)
+from martwright.plans.marts.refresh import build_marts, check_marts
 from martwright.plans.marts.rfm import mart_rfm_customers
 from martwright.plans.sites.ranking import warehouse_candidates_corrected
 from martwright.sources.lake import Lake
 from martwright.sources.scratch import small_frame
+from martwright.sources.tables import Tables
 from tests.support import session_settings, sorted_rows, write_exports
 
 # Everything lies on the equator, where a degree is 111.194927 km.
@@ -120,6 +125,18 @@ def test_corrected_candidates_count_an_order_once_and_keep_fractions(spark, exam
     assert scores == (Decimal("0.5643"), Decimal("1.0000"), Decimal("0.6143"))
 
 
+def test_the_weights_can_be_changed(spark, example):
+    by_revenue = Scoring(final_weights={"revenue": "1"})
+    ranked = warehouse_candidates(Tables(spark, example), by_revenue)
+    assert as_text(ranked, "city_id", "final_score") == ["1 1.0000", "2 0.4167", "3 0.0000"]
+
+
+def test_stored_marts_fail_their_checks_once_the_source_moves_on(spark, example, marts, exports):
+    with pytest.raises(ValidationError, match="orders count: expected=0.00, actual=9.00"):
+        check_marts(spark, exports(), marts.location)
+    assert check_marts(spark, example, marts.location).count() == 6
+
+
 def test_every_score_triple_has_a_segment(spark):
     triples = product(range(1, 6), repeat=3)
     scores = small_frame(spark, triples, "r_score int, f_score int, m_score int")

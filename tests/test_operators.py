@@ -48,7 +48,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join(spark, skewed, no_broadcast, how):
-    dimension = spark.range(900).selectExpr("id % 800 AS key", "id AS detail")
+    dimension = spark.range(900).selectExpr("int(id % 800) AS key", "id AS detail")
     salted = lookup(skewed, dimension, "key", how, spread_by="id")
     assert_same_rows(salted, skewed.join(dimension, "key", how))
 
