@@ -91,11 +91,22 @@ def network_gains(points: pa.Table, sites: pa.Table, margin_km: float) -> pa.Tab
 def nearest_sites(points: pa.Table, sites: pa.Table) -> pa.Table:
     """The points with the ``site_id`` and ``distance_km`` of the nearest site, lowest id first."""
     sites = sites.sort_by("site_id")
-    choice, distance = np.empty(len(points), np.int64), np.empty(len(points))
+    choice = np.empty(len(points), np.int64)
     for rows, km in _steps(points, sites):
-        distance[rows] = km.min(axis=1)
-        choice[rows] = (km <= distance[rows, None] + TIE_KM).argmax(axis=1)
+        choice[rows] = (km <= km.min(axis=1, keepdims=True) + TIE_KM).argmax(axis=1)
+    nearest = sites.take(choice)
+    distance = _haversine_km(points, nearest)
     unlocated = np.isnan(distance)
-    site_ids = pa.array(sites["site_id"].to_numpy()[choice], mask=unlocated)
+    site_ids = pa.array(nearest["site_id"].to_numpy(), mask=unlocated)
     points = points.append_column("site_id", site_ids)
     return points.append_column("distance_km", pa.array(distance, mask=unlocated))
+
+
+def _haversine_km(starts: pa.Table, ends: pa.Table) -> np.ndarray:
+    """Row by row. It is slower than ``km_between`` but good to the last digits, for reporting."""
+    north, east = (
+        np.sin(np.radians(ends[axis].to_numpy() - starts[axis].to_numpy()) / 2)
+        for axis in ("lat", "lon")
+    )
+    parallels = np.cos(np.radians([starts["lat"].to_numpy(), ends["lat"].to_numpy()])).prod(axis=0)
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(north**2 + parallels * east**2, 0, 1)))

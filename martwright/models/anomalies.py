@@ -29,7 +29,7 @@ IMPOSSIBLE = 6.0
 def order_anomaly_scores(spark: SparkSession, source: Location) -> DataFrame:
     """Score every order's amount, basket, place and timing against its customer's other orders.
 
-    Each aspect's score is 0 if ordinary or unknown, and suspicious from about 3. ``anomaly_score``
+    Each aspect's score is 0 if ordinary or unknown, and 6 if it is impossible. ``anomaly_score``
     is their root sum of squares and ``main_reason`` the highest. Habits are sums per customer from
     which the order itself is taken out, so no customer's orders are gathered in one task.
     """

@@ -1,22 +1,22 @@
-"""Exact frequent item sets, found one size at a time (Zaki, "Scalable algorithms for association
-mining", 2000).
+"""Exact frequent item sets, found one size at a time (Zaki, IEEE TKDE 2000).
 
 An occurrence says that a basket holds a frequent set. Two occurrences in one basket that differ
 only in their last item make a candidate one item larger, so nothing is ever built on a rare set.
 
-Pairing is quadratic in a basket's size, and two measures keep large baskets from dominating:
+Pairing is quadratic in a basket's size, and three measures keep it in bounds:
 
+* Baskets with the same frequent items are paired once, with their number as a weight.
 * The largest baskets, the giants, are not counted by pairing. Every set carries one bit for each
   giant that holds it. A set that occurs in giants only must be in ``min_baskets`` of them, so it
   is enough for a giant to pair the items that are also in ``min_baskets - 1`` larger ones.
-* Any basket over ``TILE`` items is paired in tiles, which run as separate tasks.
+* Any basket over ``TILE`` items is hashed into tiles of about that size, which meet in many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import or_zero
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, stack
 from martwright.session import shuffle_width
 from martwright.sources.scratch import materialize
 
@@ -40,17 +40,18 @@ def frequent_itemsets(
     )
     levels = [materialize(singles.where(F.col("baskets") >= min_baskets))]
 
+    is_ordinary = F.col("giant").isNull()
     larger_giants = F.bit_count(F.col("giants").bitwiseAND(giant_bit - 1))
     occurrences = (
         lookup(marked, levels[0].drop("baskets"), "item_1", spread_by="basket")
-        .where(F.col("giant").isNull() | (larger_giants >= min_baskets - 1))
-        .select("basket", "tiles", F.col("giant").isNull().alias("counted"), "item_1", "giants")
+        .where(is_ordinary | (larger_giants >= min_baskets - 1))
+        .withColumn("weight", is_ordinary.cast("bigint"))
     )
     for size in range(2, max_size + 1):
         items = [f"item_{position}" for position in range(1, size + 1)]
-        candidates = _pair_up(materialize(occurrences), items)
+        candidates = _pair_up(materialize(_tiles(occurrences, items[:-1])), items)
         counts = candidates.groupBy(*items).agg(
-            (F.count_if("counted") + F.bit_count(F.max("giants"))).alias("baskets")
+            (F.sum("weight") + F.bit_count(F.max("giants"))).alias("baskets")
         )
         levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
         if size < max_size:
@@ -72,26 +73,36 @@ def _with_basket_sizes(contents: DataFrame, tile: int) -> DataFrame:
     return marked.fillna({"tiles": 1}).withColumnRenamed("item", "item_1")
 
 
-def _pair_up(occurrences: DataFrame, items: list[str]) -> DataFrame:
-    """Combine a basket's occurrences that share all but their last item into sets of ``items``."""
-    *shared, last, added = items
+def _tiles(occurrences: DataFrame, items: list[str]) -> DataFrame:
+    """Gather, per tile, the ``endings`` of a basket's occurrences that share their other items."""
+    *shared, last = items
+    endings = F.collect_list(F.struct(F.col(last).alias("item"), "giants"))
+    split_basket = F.when(F.col("tiles") > 1, F.col("basket")).alias("split_basket")
+    return (
+        occurrences.withColumn("tile", F.pmod(F.hash(last), F.col("tiles")))
+        .groupBy("basket", *shared, "tile", "tiles", "weight")
+        .agg(F.sort_array(endings).alias("endings"))
+        .where("tiles > 1 OR size(endings) > 1")
+        .groupBy(split_basket, *shared, "tile", "tiles", "endings")
+        .agg(F.min("basket").alias("basket"), F.sum("weight").alias("weight"))
+        .drop("split_basket")
+    )
 
-    def tiled(tile: Column, *columns: Column | str) -> DataFrame:
-        return occurrences.select("basket", *shared, tile.alias("tile"), *columns)
 
-    lower = tiled(F.pmod(F.hash(last), F.col("tiles")), last, "tiles", "counted", "giants")
-    upper = tiled(
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
-        F.col(last).alias(added),
-        F.col("giants").alias("other_giants"),
-    )
+def _pair_up(tiles: DataFrame, items: list[str]) -> DataFrame:
+    """Occurrences of candidate sets of ``items``, from every two endings in a basket."""
+    *shared, last, added = items
+    keys, width = ["basket", *shared, "tile"], shuffle_width(tiles.sparkSession)
+    split = tiles.where(F.col("tiles") > 1)
+    hosts = split.select(*keys, F.col("endings").alias("others"))
+    guests = split.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     # Pairing multiplies the rows, so it is spread by work rather than by the size of its input.
-    keys = ["basket", *shared, "tile"]
-    width = shuffle_width(occurrences.sparkSession)
+    met = guests.repartition(width, *keys).join(hosts.repartition(width, *keys).hint("merge"), keys)
+    whole = tiles.where(F.col("tiles") == 1).withColumn("others", F.col("endings"))
     return (
-        lower.repartition(width, *keys)
-        .join(upper.repartition(width, *keys).hint("merge"), keys)
+        stack([whole, met])
+        .select("*", F.inline("endings").alias(last, "giants"))
+        .select("*", F.inline("others").alias(added, "other_giants"))
         .where(F.col(last) < F.col(added))
-        .withColumn("giants", F.col("giants").bitwiseAND(F.col("other_giants")))
-        .drop("tile", "other_giants")
+        .selectExpr("basket", "tiles", "weight", *items, "giants & other_giants AS giants")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.arithmetic import or_zero, ratio, sum_or_zero
 from martwright.functions.money import line_amount, money_total, to_cents
 from martwright.functions.times import moment
-from martwright.operators.joins import with_summary
+from martwright.operators.joins import lookup, with_summary
 from martwright.operators.ordered import (
     GROUP_SIZE,
     SLICE,
@@ -84,7 +84,7 @@ def segment_category_mix(spark: SparkSession, source: Location) -> DataFrame:
         .groupBy("user_id", "category")
         .agg(F.sum("quantity").alias("units"), money_total(line_amount()).alias("revenue"))
     )
-    mix = (
+    mix = materialize(
         purchases.join(segmented_customers(tables).select("user_id", "segment"), "user_id")
         .groupBy("segment", "category")
         .agg(
@@ -93,11 +93,15 @@ def segment_category_mix(spark: SparkSession, source: Location) -> DataFrame:
             money_total("revenue").alias("revenue"),
         )
     )
-    of_segment, of_category, of_all = (
-        F.sum("revenue").over(Window.partitionBy(*keys)) for keys in (["segment"], ["category"], [])
+    of_segment = mix.groupBy("segment").agg(F.sum("revenue").alias("of_segment"))
+    totals = of_segment.withColumn("of_all", mix.agg(F.sum("revenue")).scalar())
+    of_category = F.sum("revenue").over(Window.partitionBy("category"))
+    return (
+        lookup(mix, totals, "segment", spread_by="category")
+        .withColumn("revenue_share", ratio("revenue", "of_segment"))
+        .withColumn("lift", ratio("revenue_share", ratio(of_category, "of_all")))
+        .drop("of_segment", "of_all")
     )
-    shares = mix.withColumn("revenue_share", ratio("revenue", of_segment))
-    return shares.withColumn("lift", ratio("revenue_share", ratio(of_category, of_all)))
 
 
 def segment_control_sample(

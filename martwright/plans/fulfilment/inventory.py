@@ -92,7 +92,8 @@ def open_order_allocation(spark: SparkSession, source: Location) -> DataFrame:
     """Share each product's free stock among the open order lines, oldest order first."""
     tables = Tables(spark, source)
     is_open = F.col("status").isin(*OPEN_STATUSES)
-    orders = tables.orders.where(is_open).select("order_id", "created_at")
+    # Open orders are few. Once stored their size is known, and the lines may need no shuffle.
+    orders = materialize(tables.orders.where(is_open).select("order_id", "created_at"))
     lines = tables.order_items.where("product_id IS NOT NULL AND quantity > 0").drop("unit_price")
     lines = lookup(lines, orders, "order_id", spread_by="order_item_id")
     supply = (

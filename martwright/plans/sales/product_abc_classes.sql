@@ -10,7 +10,8 @@ WITH sales AS (
     FROM sales
     WINDOW best_first AS (ORDER BY revenue DESC, id)
 )
-SELECT id AS product_id, revenue, sales_rank, so_far / nullif(total, 0) AS cumulative_share,
+SELECT id AS product_id, revenue, sales_rank,
+       100 * so_far / nullif(100 * total, 0) AS cumulative_share,
        CASE WHEN gain > 0 AND so_far - gain < 0.80 * total THEN 'A'
             WHEN gain > 0 AND so_far - gain < 0.95 * total THEN 'B'
             ELSE 'C' END AS abc_class

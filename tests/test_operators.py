@@ -125,6 +125,7 @@ def test_item_sets_equal_brute_force(spark, tile):
     rng = random.Random(tile)
     baskets = [rng.sample(range(12), rng.randint(1, 7)) for _ in range(150)]
     baskets += [rng.sample(range(30), rng.randint(13, 25)) for _ in range(6)]
+    baskets += rng.choices(baskets, k=30) + [baskets[-1]]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     contents = materialize(small_frame(spark, rows, "basket bigint, item bigint"))
     for size, found in enumerate(frequent_itemsets(contents, 3, 4, tile), 1):
@@ -139,6 +140,12 @@ def test_huge_baskets_are_counted_without_pairing_their_items(spark):
     assert sorted_rows(pairs) == [(item, item + 1, 3) for item in range(0, 100_000, 2)]
 
 
+def test_copies_of_a_basket_are_paired_once(spark):
+    contents = materialize(spark.range(20 * 50_000).selectExpr("id div 20 basket", "id % 20 item"))
+    fours = frequent_itemsets(contents, min_baskets=5, max_size=4)[-1]
+    assert sorted_rows(fours) == [(*items, 50_000) for items in combinations(range(20), 4)]
+
+
 class TestDistances:
     EDGES = [(90.0, 0.0), (-90.0, 5.0), (0.0, 180.0), (0.1, -179.9), (0.0, 0.0), (89.0, 120.0)]
 
