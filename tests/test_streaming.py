@@ -14,8 +14,9 @@ from martwright.plain_sql import plain_sql
 from martwright.plans.changes.replica import OrdersReplica
 from martwright.sources.lake import StoredTable
 from martwright.streaming import landing
+from martwright.streaming.feeds import read_feed
 from martwright.streaming.matching import start_unshipped_orders
-from martwright.streaming.orders import current_segments
+from martwright.streaming.orders import current_segments, start_orders_mart
 from tests.support import (
     SPECS,
     arrow_table,
@@ -88,9 +89,9 @@ def deliver(folder, source, tables, number):
         random.Random(table).shuffle(rows)
         feed = folder / SPECS[table].name
         feed.mkdir(parents=True, exist_ok=True)
-        pq.write_table(
-            arrow_table(SPECS[table], rows[number::DELIVERIES]), feed / f"{number}.parquet"
-        )
+        # Spark skips hidden files, so a running stream never sees one half written.
+        pq.write_table(arrow_table(SPECS[table], rows[number::DELIVERIES]), feed / ".arriving")
+        (feed / ".arriving").rename(feed / f"{number}.parquet")
 
 
 def run_crashing_after_each_commit(run) -> int:
@@ -132,3 +133,18 @@ def test_empty_feeds_give_empty_tables(spark, exports, lake, tmp_path, stream):
     deliver(tmp_path / "landing", source, tables, 0)
     landing.follow(spark, stream, str(tmp_path / "landing"), lake.location, source)
     assert_same_rows(result(lake, source), run_sql(source, plain_sql(statement)))
+
+
+def test_a_running_stream_picks_up_new_files(spark, awkward, lake, tmp_path):
+    deliver(tmp_path, awkward, ["orders"], 0)
+    orders = read_feed(spark, str(tmp_path / "shop_orders"), SPECS["orders"])
+    query = start_orders_mart(orders, awkward, lake, every="1 second")
+    try:
+        for number in range(1, DELIVERIES):
+            deliver(tmp_path, awkward, ["orders"], number)
+            query.processAllAvailable()
+        # A trigger that began just before the last file landed can end the wait above.
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(lake.read("mart.orders_live"), run_sql(awkward, plain_sql("mart_orders")))
