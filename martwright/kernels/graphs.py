@@ -1,21 +1,36 @@
-"""Components of a graph that is small enough for one task."""
+"""Components of the few edges that a task holds at one time."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
+BATCHES_AT_ONCE = 32
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn edges (``a``, ``b``) into each ``node`` with the lowest node of its ``component``."""
-    edges = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not edges:
-        return
-    nodes, ends = np.unique(np.hstack(edges), return_inverse=True)
+
+def lowest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ends of the edges, and for each the lowest end that it is linked with."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = ends.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each ``node`` the ``leader`` with the lowest ``draw`` that the edges at hand lead to.
+
+    Edges are ``a`` and ``b`` with their draws ``draw_a`` and ``draw_b``, which no two nodes share.
+    """
+    for held in batched(batches, BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(held)
+        a, b, draw_a, draw_b = (edges[name].to_numpy() for name in ("a", "b", "draw_a", "draw_b"))
+        draws, lowest = lowest_linked(draw_a, draw_b)
+        _, first = np.unique(np.concatenate([draw_a, draw_b]), return_index=True)
+        nodes = np.concatenate([a, b])[first]
+        leaders = nodes[np.searchsorted(draws, lowest)]
+        yield pa.record_batch({"node": nodes, "leader": leaders, "draw": lowest})

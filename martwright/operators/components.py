@@ -1,40 +1,39 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Each node merges into the neighbour, or itself, with the smallest hash. Whatever the graph looks
-like, that removes a constant share of the nodes on average, so even a long chain takes only a
-logarithmic number of passes, each over a smaller graph than the last.
+Each node merges into the node with the smallest hash that some task sees it linked with, which is
+at least as good as its best neighbour. Whatever the graph looks like, that removes a constant share
+of the nodes on average, so even a long chain takes only a logarithmic number of passes, each over
+a smaller graph than the last.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.kernels.graphs import label_components
+from martwright.kernels.graphs import offer_leaders
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize
 
-# A graph with this few edges, 4 MB, is finished in one task instead of in further passes.
-SMALL_GRAPH_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Label the undirected graph given by the integer columns ``a`` and ``b``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the undirected graph given by the ``bigint`` columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, which is one of the component's nodes. Nodes that are linked
     only to themselves are left out.
     """
     graph = _simplified(edges)
     merges = []
-    while graph.count() > small_graph:
+    while not graph.isEmpty():
         merges.append(materialize(_leaders(graph, seed=len(merges))))
         graph = _simplified(_contracted(graph, merges[-1]))
 
-    labels = graph.coalesce(1).mapInArrow(label_components, "node bigint, component bigint")
+    labels = (merges.pop() if merges else graph).toDF("node", "component")
     for leaders in reversed(merges):
-        known = materialize(labels).withColumnRenamed("node", "leader")
-        labels = lookup(leaders, known, "leader", "left", spread_by="node").select(
-            "node", F.coalesce("component", "leader").alias("component")
+        known = labels.withColumnRenamed("node", "leader")
+        followed = lookup(leaders, known, "leader", "left", spread_by="node")
+        labels = materialize(
+            followed.select("node", F.coalesce("component", "leader").alias("component"))
         )
-    return materialize(labels)
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -46,12 +45,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``leader`` that it merges into."""
-    draw_a, draw_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = graph.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(draw_a < draw_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
-        F.least(draw_a, draw_b).alias("draw"),
-    )
+    # The hash of a single 64-bit value is one-to-one, so no two nodes draw the same.
+    drawn = graph.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = drawn.mapInArrow(offer_leaders, "node bigint, leader bigint, draw bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
 
 

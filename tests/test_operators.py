@@ -106,14 +106,15 @@ def test_percent_ranks_equal_the_built_in(skewed, no_broadcast):
     assert_same_rows(ranked, skewed.withColumns(plain))
 
 
-@pytest.mark.parametrize("small_graph", [0, 100, 10**6])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, small_graph):
+@pytest.mark.parametrize("batch_rows", ["1", "5", "10000"])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, batch_rows):
     nodes = random.Random(0).sample(range(-(2**61), 2**61), 1000)
     chain, star, rest = nodes[:600], nodes[600:980], nodes[980:]
     pairs = list(zip(rest[::2], rest[1::2]))
     edges = [*zip(chain, chain[1:]), *[(leaf, star[0]) for leaf in star], *pairs, *pairs, (5, 5)]
     found = defaultdict(set)
-    labels = connected_components(small_frame(spark, edges, "a bigint, b bigint"), small_graph)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        labels = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
     for node, component in sorted_rows(labels):
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *pairs]))
