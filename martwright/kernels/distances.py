@@ -35,7 +35,8 @@ def km_between(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
     return np.multiply(angle, EARTH_RADIUS_KM, out=angle)
 
 
-def _steps(points: pa.Table, sites: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+def distance_steps(points: pa.Table, sites: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """The distances to all sites, for a few rows of points at a time."""
     origins, targets = unit_vectors(points), unit_vectors(sites)
     step = max(PAIRS_PER_STEP // len(targets), 1)
     for start in range(0, len(origins), step):
@@ -46,7 +47,7 @@ def _steps(points: pa.Table, sites: pa.Table) -> Iterator[tuple[slice, np.ndarra
 def distance_totals(points: pa.Table, sites: pa.Table) -> pa.Table:
     """Per site, the ``weight`` of the points and the weighted sum of its distances to them."""
     weight = points["weight"].to_numpy()
-    total_km = sum(weight[rows].astype(float) @ km for rows, km in _steps(points, sites))
+    total_km = sum(weight[rows].astype(float) @ km for rows, km in distance_steps(points, sites))
     weights = np.full(len(sites), weight.sum())
     return pa.table({"site_id": sites["site_id"], "weight": weights, "total_km": total_km})
 
@@ -66,7 +67,7 @@ def network_costs(points: pa.Table, sites: pa.Table) -> pa.Table:
     weight = points["weight"].to_numpy().astype(float)
     current = points["distance_km"].to_numpy()[:, None]
     cost = np.zeros(len(sites))
-    for rows, km in _steps(points, sites):
+    for rows, km in distance_steps(points, sites):
         cost += weight[rows] @ np.fmin(km, current[rows], out=km)
     return pa.table({"site_id": sites["site_id"], "total_km": cost})
 
@@ -76,7 +77,7 @@ def network_gains(points: pa.Table, sites: pa.Table, margin_km: float) -> pa.Tab
     amounts = np.column_stack([points["weight"].to_numpy(), points["cents"].to_numpy()])
     current = points["distance_km"].to_numpy()[:, None]
     won, km_saved = np.zeros((2, len(sites)), np.int64), np.zeros(len(sites))
-    for rows, km in _steps(points, sites):
+    for rows, km in distance_steps(points, sites):
         saved = np.subtract(current[rows], km, out=km)
         point, site = np.divmod(np.flatnonzero(saved > margin_km), len(sites))
         weight, cents = amounts[rows][point].T
@@ -92,7 +93,7 @@ def nearest_sites(points: pa.Table, sites: pa.Table) -> pa.Table:
     """The points with the ``site_id`` and ``distance_km`` of the nearest site, lowest id first."""
     sites = sites.sort_by("site_id")
     choice = np.empty(len(points), np.int64)
-    for rows, km in _steps(points, sites):
+    for rows, km in distance_steps(points, sites):
         choice[rows] = (km <= km.min(axis=1, keepdims=True) + TIE_KM).argmax(axis=1)
     nearest = sites.take(choice)
     distance = _haversine_km(points, nearest)

@@ -1,114 +1,135 @@
-"""Sharing demand among the warehouses in proportion to their capacity."""
+"""Sharing demand among the warehouses in proportion to their capacity.
 
-from collections import Counter
+Each warehouse has a price in km, and an order goes where distance plus price is least. A pass over
+the demand brings back three sums per warehouse, from which the prices of full warehouses are raised
+and those of the others lowered (Sinkhorn's iteration). Choices are blurred, less and less as the
+prices settle. Any prices give a lower bound on the least possible distance, so the job knows when
+an assignment is good enough.
+"""
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import sum_or_zero
 from martwright.functions.geo import haversine_km
-from martwright.kernels.distances import km_between, unit_vectors
-from martwright.kernels.transport import cheapest_placement
+from martwright.kernels.distances import TIE_KM
+from martwright.kernels.prices import choose_sites, expected_loads
 from martwright.operators.joins import lookup
-from martwright.operators.ordered import SLICE, running_sums
-from martwright.plans.sites.places import demand_orders, open_warehouses
-from martwright.session import shuffle_width
-from martwright.sources.scratch import materialize, small_frame
+from martwright.operators.ordered import GROUP_SIZE, order_statistics
+from martwright.plans.sites.places import demand_orders, demand_spots, open_warehouses
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
 OVERLOAD_PERCENT = 5
-# The plan is made on at most this many map cells and warehouses, whatever the number of orders.
-MAX_CELLS = 4096
-MAX_WAREHOUSES = 500
-# The finest cells are about 7 m wide. Each further zoom level doubles that, up to 8 degrees, of
-# which the globe has about a thousand.
-FINEST_CELLS_PER_DEGREE = 2**14
-ZOOM_LEVELS = 18
-CELL = ["cell_row", "cell_col"]
-SHARE_SCHEMA = (
-    "cell_row bigint, cell_col bigint, is_shared boolean, first bigint, last bigint,"
-    " warehouse_id bigint, site_lat double, site_lon double"
-)
+DETOUR_SHARE = 0.05
+FIRST_BLUR_KM = 4096.0
+# Prices have settled when they use up no more than this part of either allowance.
+SETTLED = 0.8
 
 
 def capacity_assignment(spark: SparkSession, source: Location) -> DataFrame:
     """Assign each demand order to a warehouse, at nearly the least total distance.
 
-    A warehouse's quota is its share of all capacity, and it takes at most 5% more. Demand is
-    summed into the finest map cells that stay within a fixed number, and shared out exactly among
-    the warehouses. Orders follow their cell; those of a shared cell are numbered and dealt out.
+    A warehouse's quota is its share of all capacity, and it takes at most 5% more, both rounded up.
+    The total distance is at most 5% above the least that keeps the quotas. Both are checked.
     """
     tables = Tables(spark, source)
     usable = open_warehouses(tables).where(F.col("capacity_units") > 0)
-    warehouses = usable.select("site_id", "lat", "lon", "capacity_units").orderBy("site_id")
-    warehouses = warehouses.limit(MAX_WAREHOUSES + 1).toArrow()
-    if len(warehouses) > MAX_WAREHOUSES:
-        raise ValueError(f"capacity can be planned for at most {MAX_WAREHOUSES} warehouses")
-
-    finest = [F.floor(F.col(axis) * FINEST_CELLS_PER_DEGREE) for axis in ("lat", "lon")]
+    warehouses = usable.select("site_id", "lat", "lon", "capacity_units").toArrow()
     orders = demand_orders(tables).select("order_id", "lat", "lon")
-    orders = orders.withColumns(dict(zip(CELL, finest)))
-    zoom, cells = _summarise(orders)
-    shares = small_frame(spark, _share_out(cells, warehouses), SHARE_SCHEMA)
-
-    orders = orders.withColumns(_zoomed_out(F.lit(zoom)))
-    whole = lookup(orders, shares.where(~F.col("is_shared")), CELL, spread_by="order_id")
-    assigned = whole.unionByName(_dealt_out(orders, shares.where("is_shared")))
-    distance = haversine_km("site_lat", "site_lon", "lat", "lon")
-    return assigned.select("order_id", "warehouse_id", distance.alias("distance_km"))
-
-
-def _zoomed_out(zoom: Column) -> dict[str, Column]:
-    return {name: F.call_function("shiftright", F.col(name), zoom) for name in CELL}
-
-
-def _summarise(orders: DataFrame) -> tuple[int, pa.Table]:
-    """The finest zoom level with at most ``MAX_CELLS`` cells, and its cells' centres of mass."""
-    sums = [F.sum(name).alias(name) for name in ("orders", "lat", "lon")]
-    finest = materialize(orders.withColumn("orders", F.lit(1)).groupBy(*CELL).agg(*sums))
-    cell_id = F.xxhash64(*_zoomed_out(F.col("zoom")).values())
-    estimates = (
-        finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(ZOOM_LEVELS - 1))))
-        .groupBy("zoom")
-        .agg(F.approx_count_distinct(cell_id).alias("cells"))
-    )
-    # The estimates skip the levels that are plainly too fine; the exact count has the last word.
-    zoom = estimates.where(F.col("cells") > MAX_CELLS).count()
+    spots = materialize(demand_spots(tables).drop("cents"))
+    (demand,) = spots.agg(sum_or_zero("weight")).first()
+    if not demand or not len(warehouses):
+        return orders.selectExpr("order_id", "0L AS warehouse_id", "0D AS distance_km").limit(0)
+
+    sites = _with_quotas(warehouses.sort_by("site_id"), demand)
+    for market in _settled_markets(spots, sites):
+        assigned = _assign(orders, sites, market)
+        (total_km,) = assigned.agg(F.sum("distance_km")).first()
+        if total_km <= market.allowed_km:
+            return assigned
+    raise ArithmeticError("no prices were found that prove an assignment short enough")
+
+
+@dataclass(frozen=True)
+class _Market:
+    """Prices, the blur that they settled at, and a total distance proved to be short enough."""
+
+    prices: np.ndarray
+    blur_km: float
+    allowed_km: float
+
+
+def _with_quotas(warehouses: pa.Table, demand: int) -> pa.Table:
+    """Number the warehouses as ``site``, and add each one's ``quota`` and ``most`` orders."""
+    capacities = warehouses["capacity_units"].to_pylist()
+    total = sum(capacities)
+    quotas = [-(-demand * capacity // total) for capacity in capacities]
+    limits = [-(-quota * (100 + OVERLOAD_PERCENT) // 100) for quota in quotas]
+    added = {"site": np.arange(len(quotas)), "quota": quotas, "most": limits}
+    return pa.table(warehouses.to_pydict() | added)
+
+
+def _settled_markets(spots: DataFrame, sites: pa.Table) -> Iterator[_Market]:
+    """Ever sharper markets whose expected loads and distance are within the allowances."""
+    quotas = sites["quota"].to_numpy()
+    prices, drift, streak = np.zeros(len(quotas)), np.zeros(len(quotas)), 0
+    blur_km, least_km = FIRST_BLUR_KM, 0.0
+    while blur_km > TIE_KM / 100:
+        loads, km, floor_km = _measure(spots, sites.append_column("price", [prices]), blur_km)
+        least_km = max(least_km, floor_km - prices @ quotas)
+        allowed_km = (1 + DETOUR_SHARE) * least_km + TIE_KM * quotas.sum()
+        # Quota that is left unused at a price is distance that the lower bound cannot account for.
+        fits = (loads <= quotas * (1 + SETTLED * OVERLOAD_PERCENT / 100)).all()
+        settled = fits and prices @ (quotas - loads) <= SETTLED * DETOUR_SHARE * max(km, allowed_km)
+        if fits and km <= allowed_km:
+            yield _Market(prices, blur_km, allowed_km)
+            settled = True
+
+        # Neighbours that are all full must rise together, which momentum makes quick.
+        step = blur_km * np.log(loads / quotas).clip(-4, 4)
+        streak = streak + 1 if (loads - quotas) @ drift > 0 else 0
+        moved = np.maximum(prices + step + drift * streak / (streak + 1), 0)
+        prices, drift = moved - moved.min(), moved - prices
+        if settled:
+            blur_km, drift = blur_km / 2, drift / 2
+
+
+def _measure(spots: DataFrame, sites: pa.Table, blur_km: float) -> tuple[np.ndarray, float, float]:
+    """The expected load of each site, the expected distance, and the least distance plus price."""
+    measure = partial(expected_loads, sites=sites, blur_km=blur_km)
+    partial_sums = spots.mapInArrow(measure, "site bigint, load double, km double, floor_km double")
+    sums = partial_sums.groupBy("site").sum("load", "km", "floor_km").toArrow().sort_by("site")
+    _, loads, km, floor_km = (column.to_numpy() for column in sums.columns)
+    return loads, math.fsum(km), math.fsum(floor_km)
+
+
+def _assign(orders: DataFrame, sites: pa.Table, market: _Market) -> DataFrame:
+    """Let every order choose. A site that chance overfills raises its price until enough leave."""
+    known, prices = orders.sparkSession.createDataFrame(sites), market.prices.copy()
+    known = known.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
+    schema = f"{orders.schema.toDDL()}, site bigint, margin_km double"
     while True:
-        cells = finest.withColumns(_zoomed_out(F.lit(zoom))).groupBy(*CELL).agg(*sums)
-        cells = cells.withColumns({axis: F.col(axis) / F.col("orders") for axis in ("lat", "lon")})
-        cells = cells.orderBy(*CELL).limit(MAX_CELLS + 1).toArrow()
-        if len(cells) <= MAX_CELLS:
-            return zoom, cells
-        zoom += 1
-
-
-def _share_out(cells: pa.Table, warehouses: pa.Table) -> list[tuple]:
-    """For each cell and warehouse, the ``first`` to ``last`` of the cell's orders that it takes."""
-    if not len(cells) or not len(warehouses):
-        return []
-    places, sites = cells.to_pylist(), warehouses.to_pylist()
-    demand = [place["orders"] for place in places]
-    capacities = [site["capacity_units"] for site in sites]
-    quotas = [-(-sum(demand) * capacity // sum(capacities)) for capacity in capacities]
-    limits = [quota * (100 + OVERLOAD_PERCENT) // 100 for quota in quotas]
-    km = km_between(unit_vectors(cells), unit_vectors(warehouses)).tolist()
-
-    shares, dealt = [], Counter()
-    for (cell, warehouse), orders in sorted(cheapest_placement(demand, limits, km).items()):
-        place, site = places[cell], sites[warehouse]
-        span = (orders < demand[cell], dealt[cell] + 1, dealt[cell] + orders)
-        destination = site["site_id"], site["lat"], site["lon"]
-        shares.append((place["cell_row"], place["cell_col"], *span, *destination))
-        dealt[cell] += orders
-    return shares
-
-
-def _dealt_out(orders: DataFrame, shares: DataFrame) -> DataFrame:
-    """The orders of shared cells, numbered in slices so that a crowded cell is spread out."""
-    shared = lookup(orders, shares.select(*CELL), CELL, "left_semi", spread_by="order_id")
-    slices = F.lit(shuffle_width(orders.sparkSession))
-    sliced = shared.withColumn(SLICE, F.pmod(F.xxhash64("order_id"), slices))
-    numbered = running_sums(sliced, CELL, ["order_id"], number=F.lit(1))
-    dealt = lookup(numbered, shares, CELL, spread_by="order_id", probe=orders)
-    return dealt.where(F.col("number").between(F.col("first"), F.col("last"))).drop(SLICE, "number")
+        priced = sites.append_column("price", [prices])
+        choose = partial(choose_sites, sites=priced, blur_km=market.blur_km)
+        choices = materialize(orders.mapInArrow(choose, schema))
+        chosen = lookup(choices, known, "site", spread_by="order_id")
+        loads = chosen.groupBy("site", "most").count()
+        overfull = [row.site for row in loads.where(F.col("count") > F.col("most")).collect()]
+        if not overfull:
+            distance = haversine_km("site_lat", "site_lon", "lat", "lon").alias("distance_km")
+            return chosen.select("order_id", F.col("site_id").alias("warehouse_id"), distance)
+
+        tick_km = market.blur_km / 64
+        ticks = F.floor(F.col("margin_km") / tick_km) + 1
+        excess = {"ticks": F.col(GROUP_SIZE) - F.col("most")}
+        crowded = chosen.where(F.col("site").isin(overfull))
+        for site, _, rise in order_statistics(crowded, ["site", "most"], ticks, excess).collect():
+            prices[site] += rise * tick_km
