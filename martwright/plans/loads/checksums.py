@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import sum_or_zero
 from martwright.operators.checks import require_passed
 from martwright.operators.joins import stack
 from martwright.sources.lake import Lake
@@ -19,15 +20,20 @@ def snapshot_checksums(
 ) -> DataFrame:
     """A checksum for each column of each table, which does not depend on row order or format.
 
-    Values are hashed together with their row's id, so values that swap rows change it too. Each
-    table is read once, and only the checksums are shuffled.
+    Values are hashed together with their row's id and the hashes are summed, so values that swap
+    rows and rows that are repeated change it too. Each table is read once, and only the checksums
+    and its ``row_count`` are shuffled.
     """
     opened = open_source(spark, source)
 
     def checksums(spec: TableSpec) -> DataFrame:
-        folded = [F.bit_xor(F.xxhash64("id", name)).alias(name) for name in spec.columns]
-        row = opened.read(spec).agg(F.lit(spec.name).alias("table_name"), *folded).fillna(0)
-        return row.unpivot("table_name", list(spec.columns), "column_name", "checksum")
+        hashes = {name: F.xxhash64("id", name).cast("decimal(38,0)") for name in spec.columns}
+        row = opened.read(spec).agg(
+            F.lit(spec.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            *(sum_or_zero(hashed).alias(name) for name, hashed in hashes.items()),
+        )
+        return row.unpivot(["table_name", "row_count"], list(hashes), "column_name", "checksum")
 
     return stack(checksums(spec) for spec in specs)
 
@@ -44,9 +50,10 @@ def verify_load(spark: SparkSession, source: Location, target: str) -> DataFrame
 
     def checksums(location: Location, name: str) -> DataFrame:
         rows = snapshot_checksums(spark, location, specs=specs)
-        return rows.selectExpr("table_name || '.' || column_name AS column", f"checksum AS {name}")
+        figures = f"checksum AS {name}", f"row_count AS {name}_rows"
+        return rows.selectExpr("table_name || '.' || column_name AS column", *figures)
 
     stored = checksums(RawLayer(Lake(spark, target)), "actual")
     report = checksums(opened, "expected").join(stored, "column")
-    report = report.withColumn("passed", F.col("expected") == F.col("actual"))
+    report = report.withColumn("passed", F.expr("expected = actual AND expected_rows = actual_rows"))
     return require_passed(Lake(spark, target).table("audit.checksum_checks").replace(report))

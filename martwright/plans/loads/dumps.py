@@ -21,7 +21,7 @@ def ingest_dump(
     ``quarantine.<table>``, with their original text and file. The raw table changes only if the
     two add up to the dump.
     """
-    lake = Lake(spark, target)
+    lake, dumped = Lake(spark, target), count_records(spark, source, spec)
     fits = F.col(ORIGINAL_TEXT).isNull()
     dump_file = F.when(~fits, F.col("_metadata.file_name"))
     records = materialize(read_dump(spark, source, spec).withColumn("dump_file", dump_file))
@@ -33,6 +33,6 @@ def ingest_dump(
 
     def reconcile(accepted: DataFrame) -> None:
         stored = count_rows(with_rejected(accepted))
-        require_passed(check_counts(spec.raw_name, count_records(spark, source), stored))
+        require_passed(check_counts(spec.raw_name, dumped, stored))
 
     return with_rejected(store_snapshot(records.where(fits), spec, lake, verify=reconcile))

@@ -2,10 +2,12 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from martwright.sources.schemas import TableSpec
-from martwright.sources.tables import count_rows
+from martwright.sources.scratch import small_frame
 
 ORIGINAL_TEXT = "original_text"
 
@@ -17,24 +19,68 @@ DUMP_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# How values are spelled. Spark's own parsers would read "1,50" as 150, and round 1.005.
+SPELLINGS = {
+    "bigint": r"[+-]?\d+",
+    "int": r"[+-]?\d+",
+    "double": r"[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Inf(inity)?",
+    "boolean": r"(?i)true|false|t|f|1|0",
+    "timestamp_ntz": r"[+-]?\d{4,}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?)?",
+}
+
 
 def read_dump(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    """Read every record by the declared types; a header that names other columns is an error.
+    """Read every record by the declared types, without altering any value.
 
-    A value that does not fit its type is null, and its record has its text in ``ORIGINAL_TEXT``.
-    Records may span lines, so a file is read by one task: large dumps should come in many files.
+    A value that does not fit its type exactly is null. Its record, like one with too few or too
+    many fields, has its text in ``ORIGINAL_TEXT``. Records may span lines, so a file is read by one
+    task: large dumps should come in many files.
     """
-    return (
-        spark.read.schema(f"{spec.ddl}, {ORIGINAL_TEXT} string")
-        .options(**DUMP_FORMAT, multiLine=True, enforceSchema=False)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=ORIGINAL_TEXT)
+    fields = StructType.fromDDL(spec.ddl)
+    # The reader keeps only the text of malformed records, and a spare column makes all of them so.
+    columns = [*spec.columns, "spare", ORIGINAL_TEXT]
+    records = (
+        spark.read.schema(", ".join(f"{name} string" for name in columns))
+        # Left to detect the line ending, the reader would rewrite it inside quotes as well.
+        .options(**DUMP_FORMAT, multiLine=True, lineSep="\n")
+        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=ORIGINAL_TEXT, columnPruning=False)
         # Spark's default marker for null is empty text, which would turn "" into null too.
         .option("nullValue", uuid4().hex)
         .csv(location)
     )
+    text, last = F.col(ORIGINAL_TEXT), F.col(fields[-1].name)
+    # In a file with CRLF endings, a last field without quotes is left with the CR.
+    trimmed = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    records = records.withColumn(fields[-1].name, F.when(text.endswith('"'), last).otherwise(trimmed))
+
+    values = {field.name: _typed(field) for field in fields}
+    commas = F.regexp_count(F.regexp_replace(text, '(?:^|(?<=[,"]))"[^"]*"', ""), F.lit(","))
+    fits = commas.eqNullSafe(len(fields) - 1)
+    for name, value in values.items():
+        fits &= F.col(name).isNull() | value.isNotNull()
+    text = F.coalesce(text, F.to_csv(F.struct(*spec.columns, "spare"), DUMP_FORMAT))
+    return records.withColumns({**values, ORIGINAL_TEXT: F.when(~fits, text)}).drop("spare")
+
 
+def _typed(field: StructField) -> Column:
+    text, kind = F.col(field.name), field.dataType
+    if kind.simpleString() == "string":
+        return text
+    if isinstance(kind, DecimalType):
+        spelling = rf"[+-]?\d*+(\.\d{{0,{kind.scale}}}0*)?"
+    else:
+        spelling = SPELLINGS[kind.simpleString()]
+    return F.when(text.rlike(rf"\A(?:{spelling})\z"), text.try_cast(kind))
 
-def count_records(spark: SparkSession, location: str) -> DataFrame:
-    """One row with the ``row_count`` of a dump, whatever its records hold."""
-    reader = spark.read.schema("first_field string").options(**DUMP_FORMAT, multiLine=True)
-    return count_rows(reader.csv(location))
+
+def count_records(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
+    """One row with the ``row_count`` of a dump, whatever its records hold.
+
+    A file whose header names other columns is an error.
+    """
+    reader = spark.read.schema(", ".join(f"{name} string" for name in spec.columns))
+    records = reader.options(**DUMP_FORMAT, multiLine=True, enforceSchema=False).csv(location)
+    # A plain count would read no column, and so check no header.
+    counted = Observation()
+    records.observe(counted, F.count("*").alias("rows")).write.save(format="noop", mode="append")
+    return small_frame(spark, [(counted.get["rows"],)], "row_count bigint")

@@ -11,6 +11,7 @@ time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from martwright.sources.files import SharedPath
 from martwright.sources.scratch import fresh_location, small_frame
+from martwright.sources.views import define_view, view_follows
 
 type PartitionValue = int | date | None
 
@@ -48,8 +50,11 @@ class StoredTable:
     or the refresh run that wrote them. They are what makes retries safe.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, partition_by: str | None = None, name: str = ""
+    ):
         self.spark = spark
+        self.name = name
         self.location = location
         self.partition_by = partition_by
         self._versions = SharedPath(spark, f"{location}/_versions")
@@ -116,6 +121,17 @@ class StoredTable:
         clustering = [self.partition_by] if self.partition_by else []
         self.replace(self.read().hint("rebalance", *clustering), version.tags)
 
+    def folder_counts(self) -> Counter[str]:
+        """How many folders each partition has gathered, by its value as text."""
+        folders = self._version(self._latest_number()).folders
+        return Counter(folder.rpartition("=")[2] for folder in folders)
+
+    def register(self) -> None:
+        """Make the table readable in SQL by its name, which then follows every commit."""
+        version = self._version(self._latest_number())
+        fields = [f for f in StructType.fromJson(version.schema) if f.name != version.partition_by]
+        define_view(self.spark, self.name, self.location, version.folders, fields)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or still running writes, which hold no current row."""
         number = self._latest_number()
@@ -141,6 +157,8 @@ class StoredTable:
     def _commit(self, number: int, schema: StructType, folders: list[str], tags: dict) -> None:
         version = _Version(schema.jsonValue(), self.partition_by, folders, tags)
         self._versions.publish(_file_name(number), json.dumps(asdict(version)))
+        if view_follows(self.spark, self.name, self.location):
+            self.register()
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid4().hex}"
@@ -172,7 +190,7 @@ class Lake:
         return f"{self.location}/{name.replace('.', '/')}"
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), partition_by)
+        return StoredTable(self.spark, self.path(name), partition_by, name)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

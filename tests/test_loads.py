@@ -11,7 +11,8 @@ from martwright.plain_sql import plain_sql
 from martwright.plans.loads.checksums import verify_load
 from martwright.plans.loads.dumps import ingest_dump
 from martwright.plans.loads.full_refresh import full_refresh
-from martwright.plans.loads.snapshots import load_shop, load_wms
+from martwright.plans.loads.snapshots import load_shop, load_wms, store_snapshot
+from martwright.plans.loads.sql_names import register_tables, sql_table_catalog
 from martwright.sources.dumps import DUMP_FORMAT
 from martwright.sources.schemas import ORDERS, SHOP_TABLES, USERS, WMS_TABLES
 from martwright.sources.tables import ParquetExports
@@ -133,3 +134,55 @@ def test_a_dump_of_other_columns_is_refused(spark, lake, tmp_path):
     with pytest.raises(Exception, match="orders.csv"):
         ingest_dump(spark, str(tmp_path / "orders.csv"), lake.location)
     assert not lake.table("raw.orders").exists()
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_dump_never_changes_a_value(spark, lake, tmp_path, ending):
+    # Corrupted on purpose for this test: a decimal comma, a third decimal and a field too many.
+    bad = ['4,,,"1,50",,,,,,', "5,,,1.005,,,,,,", "6,,,,,,,,,,,"]
+    good = ['1,,,1.500,"a\r\nb",,,,,', '2,,,,"c\n"",\r",,,,,"2025-01-02"', "3,,,,,,,,,2025-01-02"]
+    dump = tmp_path / "orders.csv"
+    dump.write_bytes(ending.join([",".join(ORDERS.columns), *bad, *good]).encode())
+
+    ingest_dump(spark, str(dump), lake.location)
+
+    assert sorted_rows(lake.read("raw.orders")["id", "total_amount", "address", "created_at"]) == [
+        (1, Decimal("1.50"), "a\r\nb", None),
+        (2, None, 'c\n",\r', datetime(2025, 1, 2)),
+        (3, None, None, datetime(2025, 1, 2)),
+    ]
+    assert sorted_rows(lake.read("quarantine.orders").select("original_text")) == list(zip(bad))
+
+
+def test_a_table_that_was_loaded_three_times_fails_verification(spark, awkward, lake, tmp_path):
+    orders = ParquetExports(spark, awkward).read(ORDERS)
+    orders.write.parquet(str(tmp_path / "exports" / "shop_orders.parquet"))
+    lake.table("raw.orders").replace(orders.union(orders).union(orders))
+    with pytest.raises(ValidationError, match="shop_orders.address"):
+        verify_load(spark, tmp_path / "exports", lake.location)
+
+
+def test_a_name_in_sql_gives_the_last_successful_load(spark, awkward, lake):
+    def refuse(_):
+        raise ValidationError
+
+    orders = ParquetExports(spark, awkward).read(ORDERS)
+    store_snapshot(orders.limit(3), ORDERS, lake)
+    for _ in range(2):
+        assert sorted_rows(register_tables(spark, lake.location)) == [("raw.orders",)]
+    with pytest.raises(ValidationError):
+        store_snapshot(orders, ORDERS, lake, verify=refuse)
+    assert spark.table("raw.orders").count() == 3
+    for rows in orders, orders.limit(0):
+        store_snapshot(rows, ORDERS, lake)
+        assert_same_rows(spark.sql("SELECT * FROM raw.orders"), rows)
+
+
+def test_all_sixteen_tables_can_be_read_by_name(spark, awkward, lake):
+    columns = sorted_rows(sql_table_catalog(spark, awkward, lake.location))
+    assert len({row[0] for row in columns}) == 16
+    mart = run_sql(awkward, plain_sql("mart_orders"))
+    for position, name in enumerate(mart.column_names, 1):
+        assert ("mart.orders", name, position, len(mart), len(mart[name].drop_null())) in columns
+    joined = spark.sql("SELECT id FROM mart.orders JOIN raw.orders ON order_id = id")
+    assert joined.count() == len(mart)
