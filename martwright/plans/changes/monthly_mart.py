@@ -1,47 +1,118 @@
-"""The orders mart stored by month, and refreshed from order changes."""
+"""The orders and sales items marts stored by month, and refreshed from the change feeds.
+
+Replicas remember which changes a mart has seen, so each refresh needs only the new part of a feed,
+in any order. The mart is committed before them: a refresh that fails is made good by running it
+again, and one that brings no news rewrites nothing.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.functions.statuses import is_delete
 from martwright.functions.times import month_of
+from martwright.operators.joins import lookup
 from martwright.operators.upsert import partitions_in
-from martwright.plans.changes.replica import latest_changes
-from martwright.plans.marts.facts import enrich_orders
+from martwright.plans.changes.replica import OrdersReplica, Replica
+from martwright.plans.marts.facts import enrich_order_items, enrich_orders
 from martwright.sources.lake import Lake, StoredTable
+from martwright.sources.schemas import ORDER_ITEM_VALUES, ORDER_VALUES
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
-
-def apply_order_changes(mart: StoredTable, changes: DataFrame, tables: Tables) -> None:
-    """Rewrite, in one commit, the months that changed orders leave or enter.
-
-    ``changes`` holds, for each order that it names, that order's latest change so far. Finding
-    the months to rewrite reads only the mart's order ids.
-    """
-    latest = materialize(latest_changes(changes))
-    changed = latest.select("order_id")
-    entering = materialize(_by_month(latest.where(~is_delete()), tables))
-    leaving = mart.read().join(changed, "order_id", "left_semi")
-    months = partitions_in(leaving.unionByName(entering), "order_month")
-    kept = mart.read(months).join(changed, "order_id", "left_anti")
-    mart.replace_partitions(kept.unionByName(entering), months)
+MONTH = "order_month"
 
 
 def mart_orders_incremental(
     spark: SparkSession, source: Location, target: str | None = None
 ) -> DataFrame:
-    """Bring ``mart.orders_by_month`` up to date with the change log, and return all of it.
+    """Apply a source's order changes to ``mart.orders_by_month``, and return all of that mart.
 
-    The first run builds the mart from the snapshot. Applying the same changes again is harmless.
+    The first run builds it from the snapshot. A late change neither overwrites nor revives an order.
     """
-    tables = Tables(spark, source)
-    mart = Lake(spark, target).table("mart.orders_by_month", partition_by="order_month")
+    tables, lake = Tables(spark, source), Lake(spark, target)
+    mart = lake.table("mart.orders_by_month", MONTH)
+    seen = OrdersReplica(lake, "state.orders_by_month", columns=())
+    seen.seed(tables.orders)
     if not mart.exists():
-        mart.replace(_by_month(tables.orders, tables))
-    apply_order_changes(mart, tables.order_changes, tables)
-    return mart.read().drop("order_month")
+        mart.replace(_by_month(enrich_orders(tables.orders, tables), "order_id"))
+
+    news = seen.news(tables.order_changes)
+    if not news.isEmpty():
+        entering = _by_month(enrich_orders(news.where(~is_delete()), tables), "order_id")
+        _rewrite_months(mart, entering, _marker("order_id", order_id=news))
+        seen.merge(news)
+    return mart.read().drop(MONTH)
+
+
+class SalesItemsByMonth:
+    """``mart.sales_items_by_month``, which is built from the snapshots if it does not exist.
+
+    Its replicas also hold the lines that are not in the mart, so these appear when they qualify.
+    """
+
+    def __init__(self, tables: Tables, lake: Lake):
+        self.tables = tables
+        self.mart = lake.table("mart.sales_items_by_month", MONTH)
+        order_values = [name for name in ORDER_VALUES if name != "address"]
+        self.orders = OrdersReplica(lake, "state.sales_orders", order_values)
+        self.lines = Replica(lake, "state.sales_lines", "order_item_id", tuple(ORDER_ITEM_VALUES))
+        self.orders.seed(tables.orders)
+        self.lines.seed(tables.order_items)
+        if not self.mart.exists():
+            self.mart.replace(_by_month(enrich_order_items(tables), "order_item_id"))
+
+    def refresh(self, order_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
+        """Rewrite the months that the changes touch, and return the whole mart."""
+        order_news, line_news = self.orders.news(order_changes), self.lines.news(line_changes)
+        if not (order_news.isEmpty() and line_news.isEmpty()):
+            marked = _marker("order_item_id", order_id=order_news, order_item_id=line_news)
+            lines = marked(self.lines.live_after(line_news))
+            lines = materialize(lines.where("touched").drop("touched"))
+            wanted = lines.select("order_id").distinct()
+            orders = self.orders.live_after(order_news).join(wanted, "order_id", "left_semi")
+            entering = enrich_order_items(self.tables, lines, materialize(orders))
+            _rewrite_months(self.mart, _by_month(entering, "order_item_id"), marked)
+            self.orders.merge(order_news)
+            self.lines.merge(line_news)
+        return self.mart.read().drop(MONTH)
+
+
+def refresh_sales_items(
+    spark: SparkSession, source: Location, target: str | None = None
+) -> DataFrame:
+    """Apply a source's order and line changes to ``mart.sales_items_by_month``, and return it."""
+    tables = Tables(spark, source)
+    mart = SalesItemsByMonth(tables, Lake(spark, target))
+    return mart.refresh(tables.order_changes, tables.order_item_changes)
+
+
+def _marker(row_id: str, **news: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``touched``: whether any of a row's keys is in the news of that key."""
+
+    def marked(rows: DataFrame) -> DataFrame:
+        result = rows.withColumn("touched", F.lit(False))
+        for key, changes in news.items():
+            changed = changes.select(key, F.lit(True).alias("changed"))
+            result = lookup(result, changed, key, "left", spread_by=row_id, probe=rows)
+            touched = F.coalesce("changed", "touched").alias("touched")
+            result = result.select(*rows.columns, touched)
+        return result
+
+    return marked
+
+
+def _rewrite_months(
+    mart: StoredTable, entering: DataFrame, marked: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Swap the touched rows for the entering ones in one commit. Finding them reads only ids."""
+    entering = materialize(entering)
+    leaving = marked(mart.read()).where("touched").drop("touched")
+    months = partitions_in(leaving.unionByName(entering), MONTH)
+    kept = marked(mart.read(months)).where("NOT touched").drop("touched")
+    mart.replace_partitions(kept.unionByName(entering), months)
 
 
-def _by_month(orders: DataFrame, tables: Tables) -> DataFrame:
-    rows = enrich_orders(orders, tables).withColumn("order_month", month_of("order_date"))
-    return rows.repartitionByRange("order_month", "order_id")
+def _by_month(rows: DataFrame, row_id: str) -> DataFrame:
+    return rows.withColumn(MONTH, month_of("order_date")).repartitionByRange(MONTH, row_id)

@@ -1,97 +1,100 @@
-"""A stored copy of the orders that follows the change feed."""
+"""Stored copies of the orders and their lines that follow the change feeds."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.statuses import is_delete
 from martwright.operators.joins import stack
+from martwright.operators.ranges import ID_RANGE, in_ranges, range_bounds
 from martwright.operators.upsert import KeyedTable, newest
 from martwright.sources.lake import Lake
 from martwright.sources.schemas import ORDER_VALUES
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
-ORDERS_PER_RANGE = 5_000_000
-MIN_RANGES = 8
-MAX_RANGES = 10_000
 
+def latest_changes(changes: DataFrame, key: str = "order_id") -> DataFrame:
+    """The change that counts for each key: the one with the highest ``change_id``."""
+    return newest(changes, [key], ["change_id"])
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The change that counts for each order: the one with the highest ``change_id``."""
-    return newest(changes, ["order_id"], ["change_id"])
 
+class Replica:
+    """The ``columns`` of a table that has a change feed, stored in ranges of its ``key``.
 
-class OrdersReplica:
-    """The orders, or some of their ``columns``, stored in ranges of ids.
-
-    Most changes concern recent orders, so folding them in rewrites few ranges. Each row remembers
-    its ``last_change_id`` and a deleted order stays as a tombstone, so changes may arrive late,
-    twice or in any order.
+    Most changes concern recent rows, so folding them in rewrites few ranges. Each row remembers
+    its ``last_change_id`` and a deleted one stays as a tombstone, so changes may arrive late, twice
+    or in any order.
     """
 
-    def __init__(
-        self, lake: Lake, name: str = "replica.orders", columns: Sequence[str] = tuple(ORDER_VALUES)
-    ):
-        self.table = KeyedTable(lake, name, ["order_id"], ["last_change_id"], "id_range")
+    def __init__(self, lake: Lake, name: str, key: str, columns: Sequence[str]):
+        self.table = KeyedTable(lake, name, [key], ["last_change_id"], ID_RANGE)
+        self.key = key
         self.columns = columns
 
-    def seed(self, orders: DataFrame) -> None:
+    def seed(self, snapshot: DataFrame) -> None:
         """Start from a snapshot, unless the replica exists. The id ranges are fixed here."""
         if self.table.main.exists():
             return
-        bounds = _range_bounds(orders)
-        rows = orders.select("order_id", *self.columns).withColumns(
+        bounds = range_bounds(snapshot, self.key)
+        rows = snapshot.select(self.key, *self.columns).withColumns(
             {"last_change_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
         )
-        ranged = _in_ranges(rows, bounds).repartitionById(len(bounds) + 1, "id_range")
+        ranged = in_ranges(rows, self.key, bounds).repartitionById(len(bounds) + 1, ID_RANGE)
         self.table.main.replace(ranged, {"bounds": bounds})
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes, all of them or none."""
         self.table.upsert(self._incoming(changes))
 
+    def news(self, changes: DataFrame) -> DataFrame:
+        """The latest change of each key, unless the replica has seen it or a later one."""
+        latest = materialize(latest_changes(changes, self.key))
+        seen = self.table.read_keys(self._ranged(latest)).select(self.key, "last_change_id")
+        later = "last_change_id IS NULL OR change_id > last_change_id"
+        return materialize(latest.join(seen, self.key, "left").where(later).select(latest.columns))
+
     def preview(self, changes: DataFrame) -> DataFrame:
-        """The live rows of the changed orders before a merge (``sign`` -1) and after it (1)."""
+        """The live rows of the changed keys before a merge (``sign`` -1) and after it (1)."""
         incoming = self._incoming(changes)
         before = materialize(self.table.read_keys(incoming))
         after = newest(stack([before, incoming]), self.table.keys, self.table.version)
         signed = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
-        return signed.where(~F.col("is_deleted")).select("order_id", *self.columns, "sign")
+        return signed.where(~F.col("is_deleted")).select(self.key, *self.columns, "sign")
 
     def live(self) -> DataFrame:
-        """The orders that exist now, with the ``last_change_id`` of those that were changed."""
+        """The rows that exist now, with the ``last_change_id`` of those that were changed."""
         rows = self.table.read().where(~F.col("is_deleted"))
-        return rows.select(F.col("order_id").alias("id"), *self.columns, "last_change_id")
+        return rows.select(F.col(self.key).alias("id"), *self.columns, "last_change_id")
+
+    def live_after(self, news: DataFrame) -> DataFrame:
+        """The rows that will exist once the ``news`` are merged."""
+        kept = self.live().withColumnRenamed("id", self.key).join(news, self.key, "left_anti")
+        changed = news.where(~is_delete())
+        return stack(rows.select(self.key, *self.columns) for rows in (kept, changed))
 
     def _incoming(self, changes: DataFrame) -> DataFrame:
-        latest = latest_changes(changes.select("order_id", "change_id", "op", *self.columns))
-        rows = latest.select(
-            "order_id",
+        changes = changes.select(self.key, "change_id", "op", *self.columns)
+        rows = latest_changes(changes, self.key).select(
+            self.key,
             *self.columns,
             F.col("change_id").alias("last_change_id"),
             is_delete().alias("is_deleted"),
         )
-        return _in_ranges(rows, self.table.main.tags()["bounds"])
+        return self._ranged(rows)
 
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        return in_ranges(rows, self.key, self.table.main.tags()["bounds"])
 
-def _range_bounds(orders: DataFrame) -> list[float]:
-    """Ids that cut a snapshot into ranges of similar size, and as many again for future orders."""
-    ranges = min(max(math.ceil(orders.count() / ORDERS_PER_RANGE), MIN_RANGES), MAX_RANGES)
-    shares = [step / ranges for step in range(1, ranges + 1)]
-    present = orders.approxQuantile("order_id", shares, 0.1 / ranges) or [0.0]
-    width = max((present[-1] - present[0]) / (ranges - 1), ORDERS_PER_RANGE)
-    future = [present[-1] + width * step for step in range(1, ranges)]
-    return sorted({*present, *future})
 
+class OrdersReplica(Replica):
+    """A replica of the orders, or of some of their ``columns``."""
 
-def _in_ranges(rows: DataFrame, bounds: list[float]) -> DataFrame:
-    splits = [-math.inf, *bounds, math.inf]
-    ranged = Bucketizer(splits=splits, inputCol="order_id", outputCol="id_range").transform(rows)
-    return ranged.withColumn("id_range", F.col("id_range").cast("int"))
+    def __init__(
+        self, lake: Lake, name: str = "replica.orders", columns: Sequence[str] = tuple(ORDER_VALUES)
+    ):
+        super().__init__(lake, name, "order_id", columns)
 
 
 def orders_incremental_merge(

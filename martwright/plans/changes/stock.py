@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.upsert import hash_bucket, newest, upsert
+from martwright.operators.ranges import ID_RANGE, in_ranges, range_bounds
+from martwright.operators.upsert import KeyedTable, newest
 from martwright.sources.lake import Lake
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
 POSITION = ["warehouse_id", "product_id"]
@@ -29,7 +31,8 @@ def upsert_stock(records: DataFrame, lake: Lake) -> DataFrame:
     """Upsert a batch of stock records into ``replica.stock``, and return that table.
 
     An older record never overwrites a newer one, so batches may come in any order or twice.
-    Records without a full key are added, once, to ``quarantine.stock``.
+    Records without a full key are added, once, to ``quarantine.stock``. The first batch fixes the
+    ranges of products that the table is stored in; later ones are appended, and folded in together.
     """
     quarantine = lake.table("quarantine.stock")
     rejected = records.where(~_has_position())
@@ -37,10 +40,19 @@ def upsert_stock(records: DataFrame, lake: Lake) -> DataFrame:
         rejected = rejected.subtract(quarantine.read())
     quarantine.append(rejected)
 
-    stock = lake.table("replica.stock", partition_by="bucket")
-    batch = current_stock(records).withColumn("bucket", hash_bucket(["warehouse_id"]))
-    upsert(stock, batch, POSITION, RECORD_AGE)
-    return stock.read().drop("bucket")
+    stock, batch = _stock_table(lake), materialize(current_stock(records))
+    if stock.main.exists():
+        stock.upsert(in_ranges(batch, "product_id", stock.main.tags()["bounds"]))
+    else:
+        bounds = range_bounds(batch, "product_id")
+        ranged = in_ranges(batch, "product_id", bounds).hint("rebalance", ID_RANGE)
+        stock.main.replace(ranged, {"bounds": bounds})
+    return stock.read().drop(ID_RANGE)
+
+
+def stored_stock(spark: SparkSession, target: str) -> DataFrame:
+    """The stock records that a lake's replica holds now."""
+    return _stock_table(Lake(spark, target)).read().drop(ID_RANGE)
 
 
 def load_stock(spark: SparkSession, source: Location, target: str) -> DataFrame:
@@ -48,5 +60,9 @@ def load_stock(spark: SparkSession, source: Location, target: str) -> DataFrame:
     return upsert_stock(Tables(spark, source).inventory, Lake(spark, target))
 
 
+def _stock_table(lake: Lake) -> KeyedTable:
+    return KeyedTable(lake, "replica.stock", POSITION, RECORD_AGE, ID_RANGE)
+
+
 def _has_position() -> Column:
     return F.col("warehouse_id").isNotNull() & F.col("product_id").isNotNull()

@@ -116,16 +116,25 @@ ORDER_CHANGES = TableSpec(
         **ORDER_VALUES,
     },
 )
+ORDER_ITEM_VALUES = {
+    "order_id": "bigint",
+    "product_id": "bigint",
+    "quantity": "int",
+    "unit_price": "decimal(14,2)",
+}
 ORDER_ITEMS = TableSpec(
+    "shop", "order_items", "order_item_id", {"id": "bigint", **ORDER_ITEM_VALUES}
+)
+ORDER_ITEM_CHANGES = TableSpec(
     "shop",
-    "order_items",
-    "order_item_id",
+    "order_item_changes",
+    "change_id",
     {
-        "id": "bigint",
-        "order_id": "bigint",
-        "product_id": "bigint",
-        "quantity": "int",
-        "unit_price": "decimal(14,2)",
+        "change_id": "bigint",
+        "op": "string",
+        "changed_at": "timestamp_ntz",
+        "order_item_id": "bigint",
+        **ORDER_ITEM_VALUES,
     },
 )
 CARRIERS = TableSpec(

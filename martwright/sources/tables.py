@@ -104,6 +104,7 @@ class Tables:
     orders = _table(schemas.ORDERS)
     order_items = _table(schemas.ORDER_ITEMS)
     order_changes = _table(schemas.ORDER_CHANGES)
+    order_item_changes = _table(schemas.ORDER_ITEM_CHANGES)
     carriers = _table(schemas.CARRIERS)
     warehouses = _table(schemas.WAREHOUSES)
     shipments = _table(schemas.SHIPMENTS)

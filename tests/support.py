@@ -12,9 +12,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from martwright.sources.schemas import ORDER_CHANGES, SHOP_TABLES, WMS_TABLES, TableSpec
-
-SPECS = {spec.table: spec for spec in (*SHOP_TABLES, ORDER_CHANGES, *WMS_TABLES)}
+from martwright.sources.schemas import (
+    ORDER_CHANGES,
+    ORDER_ITEM_CHANGES,
+    SHOP_TABLES,
+    WMS_TABLES,
+    TableSpec,
+)
+
+FEEDS = (ORDER_CHANGES, ORDER_ITEM_CHANGES)
+SPECS = {spec.table: spec for spec in (*SHOP_TABLES, *FEEDS, *WMS_TABLES)}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

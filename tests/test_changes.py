@@ -2,8 +2,9 @@ from datetime import date
 
 import pytest
 
+from martwright.operators import ranges
 from martwright.plain_sql import plain_sql
-from martwright.plans.changes.monthly_mart import mart_orders_incremental
+from martwright.plans.changes.monthly_mart import mart_orders_incremental, refresh_sales_items
 from martwright.plans.changes.replica import orders_incremental_merge
 from martwright.plans.changes.snapshot_diff import diff_orders
 from martwright.plans.changes.stock import load_stock
@@ -65,3 +66,52 @@ def test_a_diff_tells_null_from_empty_text(spark, exports):
         (3, "removed", None),
         (4, "added", None),
     ]
+
+
+def test_the_orders_mart_ignores_late_and_repeated_changes(spark, exports, lake):
+    def refresh(*changes):
+        orders = [{"user_id": 1, "status": "paid"}] * 2
+        source = exports(users=[{}], orders=orders, order_changes=list(changes))
+        return mart_orders_incremental(spark, source, lake.location)
+
+    first = [change(5, 1, user_id=1, status="delivered"), change(6, 2, "delete")]
+    files = refresh(*first).inputFiles()
+    mart = refresh(change(1, 1, user_id=1, status="shipped"), change(2, 2, user_id=1), first[0])
+    assert sorted_rows(mart.select("order_id", "status")) == [(1, "delivered")]
+    assert mart.inputFiles() == files
+
+
+def test_sales_items_follow_their_orders_and_leave_other_months_alone(spark, exports, lake):
+    def refresh(**changes):
+        orders = [{"user_id": 1, "created_at": day} for day in ("2025-01-05", "2025-02-05")]
+        lines = [{"order_id": order, "product_id": 1} for order in (1, 2, 3)]
+        source = exports(users=[{}], products=[{}], orders=orders, order_items=lines, **changes)
+        return refresh_sales_items(spark, source, lake.location)
+
+    deleted = {"change_id": 9, "op": "delete", "order_item_id": 2}
+    january = refresh(order_item_changes=[deleted]).inputFiles()
+    late = {"change_id": 3, "op": "update", "order_item_id": 2, "order_id": 1, "product_id": 1}
+    arrived = change(1, 3, "insert", user_id=1)
+    mart = refresh(order_item_changes=[late], order_changes=[arrived])
+    dates = sorted_rows(mart.select("order_item_id", "order_date"))
+    assert dates == [(1, date(2025, 1, 5)), (3, None)]
+    assert set(january) < set(mart.inputFiles())
+    assert set(refresh(order_changes=[arrived]).inputFiles()) == set(mart.inputFiles())
+
+
+def test_a_small_stock_batch_rewrites_no_file(spark, awkward, exports, lake):
+    files = load_stock(spark, awkward, lake.location).inputFiles()
+    batch = exports(inventory=[{"warehouse_id": 1, "product_id": 1}])
+    assert set(files) < set(load_stock(spark, batch, lake.location).inputFiles())
+
+
+def test_a_log_reads_only_touched_ranges_and_keeps_few_folders(spark, lake, monkeypatch):
+    monkeypatch.setattr(ranges, "BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 100)
+    log = ranges.RangedLog(lake, "state.log", "id")
+    for first, end in (0, 0), (0, 10), (10, 800), (800, 802), (802, 804), (804, 806):
+        log.append(spark.range(first, end), {})
+        assert max(log.table.folder_counts().values(), default=0) <= 2
+    assert sorted_rows(log.table.read().select("id")) == [(key,) for key in range(806)]
+    found = sorted_rows(log.around(spark.range(3, 806, 802)))
+    assert {(3,), (805,)} <= set(found) and len(found) < 250
