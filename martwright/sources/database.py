@@ -30,6 +30,11 @@ class Transaction:
         columns = range(1, result.getMetaData().getColumnCount() + 1)
         return [Decimal(result.getString(column) or 0) for column in columns]
 
+    def column_names(self, table: str) -> list[str]:
+        """A table's columns in their order, in lower case."""
+        shape = self._statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+        return [shape.getColumnName(n).lower() for n in range(1, shape.getColumnCount() + 1)]
+
     def stored_name(self, name: str) -> str:
         """An unquoted name as the database's catalogue spells it."""
         catalogue = self._connection.getMetaData()
@@ -79,7 +84,10 @@ class Database:
         self.url = url
         self.connections = int((options or {}).get("numPartitions", connections))
         self.tables = dict(tables or {})
+        self.product = url.split(":")[1]
         self.options = {
+            # Without this MySQL's connector ignores the fetch size and buffers a whole result.
+            **({"useCursorFetch": "true"} if self.product == "mysql" else {}),
             "fetchsize": "10000",
             "batchsize": "10000",
             "preferTimestampNTZ": "true",
@@ -169,14 +177,58 @@ class Database:
         with self.transaction() as transaction:
             staged = rows.toDF(*map(transaction.stored_name, rows.columns))
             columns = ", ".join(map(transaction.quoted, staged.columns))
+            transaction.execute(self._copy_definition(transaction, table, staging, staged))
+        with self._staged(staged, staging) as transaction:
+            transaction.execute(f"DELETE FROM {table}")
+            transaction.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            verify(transaction)
+
+    def recreate(
+        self, table: str, rows: DataFrame, verify: Callable[[Transaction, str], None]
+    ) -> None:
+        """Replace a table, be it missing or of other columns, by one made for ``rows``.
+
+        ``verify`` is given the new table under its staging name, before it takes the old one's.
+        """
+        staging, name = f"{table}_{uuid4().hex[:12]}", table.rpartition(".")[2]
+        with self.transaction() as transaction:
+            staged = rows.toDF(*map(transaction.stored_name, rows.columns))
+        staged.limit(0).write.jdbc(self.url, staging, "error", self.options)
+        with self._staged(staged, staging) as transaction:
+            verify(transaction, staging)
+            if self.product == "mysql":
+                # MySQL commits each change of definition at once, but renames several tables as one.
+                transaction.execute(f"CREATE TABLE IF NOT EXISTS {table} LIKE {staging}")
+                transaction.execute(f"RENAME TABLE {table} TO {staging}_old, {staging} TO {table}")
+                transaction.execute(f"DROP TABLE {staging}_old")
+                return
+            if transaction.has_table(table):
+                transaction.execute(f"DROP TABLE {table}")
+            if self.product == "derby":
+                transaction.execute(f"RENAME TABLE {staging} TO {name}")
+            else:
+                transaction.execute(f"ALTER TABLE {staging} RENAME TO {name}")
+
+    def _copy_definition(
+        self, transaction: Transaction, table: str, staging: str, rows: DataFrame
+    ) -> str:
+        """The statement that makes a staging table with the target's own types."""
+        columns = []
+        for name, kind in rows.dtypes:
+            column = transaction.quoted(name)
+            # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
+            as_clob = self.product == "derby" and kind == "string"
+            columns.append(f"CAST({column} AS CLOB) AS {column}" if as_clob else column)
+        no_rows = "WHERE 1 = 0" if self.product == "mysql" else "WITH NO DATA"
+        return f"CREATE TABLE {staging} AS SELECT {', '.join(columns)} FROM {table} {no_rows}"
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, staging: str) -> Iterator[Transaction]:
+        """Fill a staging table, open a transaction, and drop the table if it is left afterwards."""
         try:
-            self._stage(staged, staging)
+            self._stage(rows, staging)
             with self.transaction() as transaction:
-                transaction.execute(f"DELETE FROM {table}")
-                transaction.execute(
-                    f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
-                )
-                verify(transaction)
+                yield transaction
         finally:
             with self.transaction() as transaction:
                 if transaction.has_table(staging):
@@ -186,10 +238,11 @@ class Database:
         """Fill a staging table; again if a task that was lost after its commit wrote twice."""
         options, expected = {**self.options, "numPartitions": str(self.connections)}, rows.count()
         for _ in range(STAGING_ATTEMPTS):
-            rows.write.jdbc(self.url, staging, "overwrite", options)
+            rows.write.jdbc(self.url, staging, "append", options)
             with self.transaction() as transaction:
                 if transaction.numbers(f"SELECT COUNT(*) FROM {staging}") == [expected]:
                     return
+                transaction.execute(f"DELETE FROM {staging}")
         raise ConnectionError(f"could not write exactly {expected} rows to {staging}")
 
     def _table(self, spec: TableSpec) -> str:

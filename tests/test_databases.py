@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from martwright.operators.checks import ValidationError
 from martwright.plain_sql import plain_sql
-from martwright.plans.loads.databases import extract_table, publish_rfm_mart, publish_table
+from martwright.plans.loads.databases import (
+    extract_table,
+    publish_marts,
+    publish_rfm_mart,
+    publish_table,
+)
 from martwright.plans.loads.snapshots import load_wms, source_table_audit
+from martwright.plans.marts.facts import ORDERS_COLUMNS, SALES_ITEMS_COLUMNS
 from martwright.plans.marts.rfm import RFM_COLUMNS
 from martwright.sources.database import Database
 from martwright.sources.schemas import ORDER_ITEMS, ORDERS, WMS_TABLES
@@ -118,3 +124,22 @@ def test_a_failed_publication_keeps_the_old_rows(spark, awkward, database, flaw,
         publish_rfm_mart(spark, awkward, database.url, "rfm")
     assert numbers(database, "SELECT COUNT(*), MAX(user_id) FROM rfm") == [1, 424242]
     assert numbers(database, "SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == [1]
+
+
+def test_one_error_names_every_mart_that_does_not_reconcile(spark, awkward, database):
+    stamp, whole = {"_refreshed_at": "TIMESTAMP"}, "DECIMAL(18,0)"
+    create_table(database, "mart.orders", ORDERS_COLUMNS | stamp | {"total_amount": whole})
+    create_table(database, "mart.sales_items", SALES_ITEMS_COLUMNS | stamp)
+    create_table(database, "mart.rfm_customers", MART_COLUMNS | {"monetary": whole})
+    create_table(database, "mart.warehouse_candidates", {"outdated": "int"})
+    with pytest.raises(ValidationError, match=r"(?s)2 check.*mart.orders.*mart.rfm_customers"):
+        publish_marts(spark, awkward, database.url)
+    assert numbers(database, "SELECT COUNT(*) FROM mart.orders") == [0]
+    for mart in "sales_items", "warehouse_candidates", "country_candidates":
+        expected = len(run_sql(awkward, plain_sql(f"mart_{mart}")))
+        assert numbers(database, f"SELECT COUNT(*) FROM mart.{mart}") == [expected]
+
+
+def test_mysql_results_are_fetched_by_cursor(spark):
+    assert Database(spark, "jdbc:mysql://shop.example/shop").options["useCursorFetch"] == "true"
+    assert "useCursorFetch" not in Database(spark, "jdbc:postgresql://wms.example/wms").options
