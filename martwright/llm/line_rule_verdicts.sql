@@ -2,10 +2,15 @@ WITH texts AS (
     SELECT row_number() OVER () AS doc, doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), placed AS (
+    SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts
+), spans AS (
+    SELECT doc, start, string_agg(word, ' ') OVER ahead AS window_text
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 8
 ), windows AS (
-    SELECT doc, start, array_to_string(words[start:start + 7], ' ') AS window_text
-    FROM texts, unnest(range(1, len(words) - 6)) AS starts(start)
-    QUALIFY count(*) OVER (PARTITION BY doc, window_text) > 1
+    SELECT doc, start FROM spans QUALIFY count(*) OVER (PARTITION BY doc, window_text) > 1
 ), repeats AS (
     SELECT doc, count(DISTINCT start + step) AS n_repeat_words
     FROM windows, range(8) AS steps(step)
