@@ -34,24 +34,28 @@ def state_maps(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entry states, exit states and tokens, each with a row for each chunk.
 
-    The maps start with the state that the few characters before a chunk suggest, and grow until
-    every exit of a chunk is an entry of the next. In a run such as ``aaaa`` the suggestion is wrong
-    for many chunks in a row, so a missing state is also tried on ever more of those that follow.
+    A map covers two entries: the state that the few characters before the chunk suggest, and the
+    one that the chunk before really leads to. Both are run for all chunks side by side. Only where
+    they still differ after a whole chunk, as in a long run of one letter, is the true state
+    followed on from chunk to chunk, which is linear in the length of that run.
     """
     suggested, _ = _run(machine, np.full(len(chunks) - 1, START), chunks[:-1, -LOOKBACK_CHARS:])
     entering = np.append(first_state, suggested)
-    maps = [np.stack([entering, *_run(machine, entering, chunks)])]
-    numbers = np.arange(len(chunks))
-    while True:
-        arriving = np.append(first_state, maps[-1][1, :-1])
-        missing = np.all([arriving != entries for entries, _, _ in maps], axis=0)
-        if not missing.any():
-            return tuple(np.stack(maps, axis=-1))
-        origin = np.maximum.accumulate(np.where(missing, numbers, 0))
-        tried = np.flatnonzero(missing[origin] & (numbers - origin < 2.0 ** (len(maps) - 1)))
-        entering = arriving[origin[tried]]
-        maps.append(maps[0].copy())
-        maps[-1][:, tried] = entering, *_run(machine, entering, chunks[tried])
+    likely = np.stack([entering, *_run(machine, entering, chunks)])
+
+    misjudged = 1 + np.flatnonzero(likely[1, :-1] != entering[1:])
+    arriving, other = likely[1, misjudged - 1], likely.copy()
+    other[:, misjudged] = arriving, *_run(machine, arriving, chunks[misjudged])
+    reached = 0
+    for first in misjudged.tolist():
+        if first <= reached:
+            continue
+        state, reached = int(other[1, first]), first + 1
+        while reached < len(chunks) and state != entering[reached]:
+            target, tokens = machine.walk(state, chunks[reached].tolist())
+            other[:, reached] = state, target, tokens
+            state, reached = target, reached + 1
+    return tuple(np.stack([likely, other], axis=-1))
 
 
 def prefix_scan(targets: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

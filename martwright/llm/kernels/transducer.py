@@ -75,6 +75,14 @@ class CountingTransducer:
             self._table[slots[missed]] = found[missed]
         return found[:, 1] >> 32, found[:, 1] & 0xFFFFFFFF
 
+    def walk(self, state: int, symbols: list[int]) -> tuple[int, int]:
+        """Read code points one after another; returns the last state and the tokens emitted."""
+        tokens = 0
+        for symbol in symbols:
+            state, emitted = divmod(self._transition(state << SYMBOL_BITS | symbol), 1 << 32)
+            tokens += emitted
+        return state, tokens
+
     def bound_memory(self, state: int) -> int:
         """Start compiling afresh if much has been compiled; returns the number of ``state``."""
         held = self._states[state]
