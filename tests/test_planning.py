@@ -170,9 +170,38 @@ def test_capacity_assignment(spark, any_exports):
     assert_near_cheapest_assignment(spark, any_exports)
 
 
-def test_capacity_assignment_on_coarse_cells(spark, samples, monkeypatch):
-    monkeypatch.setattr(capacity, "MAX_CELLS", 200)
-    assert_near_cheapest_assignment(spark, str(samples / "sf0.01"))
+def equal_warehouses(places):
+    return [{"lat": lat, "lon": lon, "capacity_units": 9, "is_active": True} for lat, lon in places]
+
+
+def test_capacity_assignment_between_close_warehouses(spark, exports):
+    rng, places = random.Random(1), [(10.06, 10.01), (10.06, 10.11)]
+    near = [(rng.gauss(lat, 0.002), rng.gauss(lon, 0.002)) for lat, lon in places * 20_000]
+    grid = [(10.03 + y / 16, 10.03 + x / 16) for y, x in product(range(-35, 35), repeat=2)]
+    source = exports(orders=deliveries(near + grid), warehouses=equal_warehouses(places))
+    rows = sorted_rows(capacity.capacity_assignment(spark, source))
+
+    points = sorted(near + grid, key=lambda point: km(point, places[0]) - km(point, places[1]))
+    quota = len(points) // 2
+    least = sum(km(point, places[rank >= quota]) for rank, point in enumerate(points))
+    assert len(rows) == len(points) and sum(row[2] for row in rows) <= 1.05 * least
+    assert max(Counter(row[1] for row in rows).values()) <= 1.05 * quota
+
+
+def test_capacity_assignment_of_orders_on_one_spot(spark, exports):
+    warehouses = equal_warehouses([(1, 1), (1, 2), (40, 40)])
+    assert_near_cheapest_assignment(
+        spark, exports(orders=deliveries([(1, 1)] * 300), warehouses=warehouses)
+    )
+
+
+def test_capacity_assignment_among_many_warehouses(spark, exports):
+    places = [(number // 25, number % 25) for number in range(501)]
+    points = [(lat + 0.2, lon + 0.1) for lat, lon in places]
+    source = exports(orders=deliveries(points * 20), warehouses=equal_warehouses(places))
+    rows = sorted_rows(capacity.capacity_assignment(spark, source))
+    assert len(rows) == 501 * 20 and max(Counter(row[1] for row in rows).values()) <= 21
+    assert sum(row[2] for row in rows) <= 1.05 * 20 * sum(map(km, points, places))
 
 
 def test_capacity_assignment_without_a_warehouse(spark, exports):
