@@ -78,7 +78,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         captures.select(F.monotonically_increasing_id().alias("capture"), F.struct("*").alias("row"))
     )
     in_force = _as_of(_listed_patterns(numbered, intervals), intervals).where(
-        F.col("at") < _micros("rule.valid_to", FOREVER)
+        F.col("rule").isNotNull() & (F.col("at") < _micros("rule.valid_to", FOREVER))
     )
     deciding = in_force.groupBy("capture").agg(F.max_by("rule", "specificity").alias("rule"))
 
