@@ -62,7 +62,7 @@ def order_anomaly_scores(spark: SparkSession, source: Location) -> DataFrame:
         "user_id",
         *scores,
         F.sqrt(sum(F.pow(name, 2) for name in scores)).alias("anomaly_score"),
-        F.coalesce(*reasons).alias("main_reason"),
+        F.when(F.greatest(*scores) > 0, F.coalesce(*reasons)).alias("main_reason"),
     )
 
 

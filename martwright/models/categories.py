@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +18,26 @@ from martwright.sources.tables import Location, Tables
 
 CUTOFF = date(2023, 6, 1)
 MODEL_TABLE = "model.product_category"
-MAX_WORDS = 50_000
-# A word must be in this share of the training products; rarer ones are mostly model names.
-MIN_WORD_SHARE = 0.001
+# The model has a weight for each category and hash bucket, and every task gets a copy of it.
+MAX_WEIGHTS = 1 << 26
+# The count added to every hash bucket. A whole one would drown the words of a small category.
+SMOOTHING = 0.1
 # Prices become words too, in bands of which this many span a doubling.
 PRICE_BANDS = 2
 
 
 def product_category_model(
-    spark: SparkSession, source: Location, target: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    source: Location,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    hash_buckets: int = 1 << 16,
 ) -> DataFrame:
     """Learn from categorised products created before ``cutoff``, and predict all the others.
 
-    The model is naive Bayes on title, description, sizes and price. ``model.product_category``
-    names the folder of the fitted Spark ML model.
+    The model is naive Bayes on title, description, sizes and price. Every word counts, however
+    rare, in one of ``hash_buckets``. ``model.product_category`` names the folder of the fitted
+    Spark ML model.
     """
     lake = Lake(spark, target)
     known = folded_or_null("category")
@@ -45,7 +51,7 @@ def product_category_model(
     if training.isEmpty():
         predicted = others.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
-        model = _fit_and_store(training, lake)
+        model = _fit_and_store(training, lake, hash_buckets)
         predicted = materialize(predict_categories(model, others).drop("words"))
 
     right = (F.col("known_category") == F.col("predicted_category")).cast("int")
@@ -81,13 +87,14 @@ def load_category_model(lake: Lake) -> PipelineModel:
     return PipelineModel.load(f"{lake.path(MODEL_TABLE)}/{lake.read(MODEL_TABLE).first().folder}")
 
 
-def _fit_and_store(training: DataFrame, lake: Lake) -> PipelineModel:
+def _fit_and_store(training: DataFrame, lake: Lake, hash_buckets: int) -> PipelineModel:
+    categories = training.select("known_category").distinct().count()
+    if categories * hash_buckets > MAX_WEIGHTS:
+        raise ValueError(f"{categories} categories allow {MAX_WEIGHTS // categories} hash buckets")
     stages = [
         StringIndexer(inputCol="known_category", outputCol="label", handleInvalid="keep"),
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=MAX_WORDS, minDF=MIN_WORD_SHARE
-        ),
-        NaiveBayes(),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=hash_buckets),
+        NaiveBayes(smoothing=SMOOTHING),
     ]
     model = Pipeline(stages=stages).fit(training)
     folder = f"fitted-{uuid4().hex}"

@@ -1,7 +1,7 @@
 """Which customers will buy again in the next 90 days, and how much they will spend.
 
-Both models replay the past: they describe customers as they were one and two horizons before the
-cutoff, and learn from what those customers did in the horizon that followed.
+Both models replay the past: they describe customers as they were at the start of each of the last
+``horizons`` periods of 90 days before the cutoff, and learn from what they did in that period.
 """
 
 from datetime import date
@@ -31,7 +31,7 @@ PRIOR_ORDERS = 5
 FEATURES = ("frequency", "recency", "tenure", "lateness", *(f"activity_{d}" for d in FADE_DAYS))
 
 
-def customer_histories(tables: Tables, cutoff: date) -> DataFrame:
+def customer_histories(tables: Tables, cutoff: date, horizons: int = TRAINING_HORIZONS) -> DataFrame:
     """Each customer as of the cutoff (``horizons_back`` 0) and of the horizons before it.
 
     A row has the features of the purchases until then, and the outcome of the following horizon.
@@ -42,7 +42,7 @@ def customer_histories(tables: Tables, cutoff: date) -> DataFrame:
     histories = (
         purchases(tables)
         .select("user_id", days_to_cutoff.alias("age"), to_cents("total_amount").alias("cents"))
-        .withColumn("horizons_back", F.explode(F.lit(list(range(TRAINING_HORIZONS + 1)))))
+        .withColumn("horizons_back", F.explode(F.lit(list(range(horizons + 1)))))
         .withColumn("age", age - F.col("horizons_back") * HORIZON_DAYS)
         .groupBy("user_id", "horizons_back")
         .agg(
@@ -70,11 +70,16 @@ def customer_histories(tables: Tables, cutoff: date) -> DataFrame:
 
 
 def repurchase_model(
-    spark: SparkSession, source: Location, target: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    source: Location,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    horizons: int = TRAINING_HORIZONS,
 ) -> DataFrame:
     """Each customer's probability of buying again within 90 days of ``cutoff``, and the outcome."""
     lake = Lake(spark, target)
-    histories = _with_probability(Tables(spark, source), cutoff, lake, "model.repurchase")
+    histories = customer_histories(Tables(spark, source), cutoff, horizons)
+    histories = _with_probability(histories, lake, "model.repurchase")
     predictions = histories.where(~_is_training()).select(
         "user_id", "past_orders", "repurchased", "probability"
     )
@@ -83,7 +88,11 @@ def repurchase_model(
 
 
 def customer_value_model(
-    spark: SparkSession, source: Location, target: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    source: Location,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    horizons: int = TRAINING_HORIZONS,
 ) -> DataFrame:
     """Each customer's predicted and actual spend in the 90 days from ``cutoff``.
 
@@ -91,8 +100,9 @@ def customer_value_model(
     match the training total. Each is worth the customer's usual order. All of it is proportional
     to the customer's own pace, so a huge account such as the guest checkout distorts no other.
     """
-    tables, lake = Tables(spark, source), Lake(spark, target)
-    histories = _with_probability(tables, cutoff, lake, "model.customer_value_chance")
+    lake = Lake(spark, target)
+    histories = customer_histories(Tables(spark, source), cutoff, horizons)
+    histories = _with_probability(histories, lake, "model.customer_value_chance")
     spent = F.greatest(F.col("past_spend").cast("double"), F.lit(0.0))
     orders = F.col("probability") * _orders_if_any()
     fitted = histories.where(_is_training()).agg(
@@ -114,8 +124,7 @@ def _is_training() -> Column:
     return F.col("horizons_back") > 0
 
 
-def _with_probability(tables: Tables, cutoff: date, lake: Lake, model_name: str) -> DataFrame:
-    histories = customer_histories(tables, cutoff)
+def _with_probability(histories: DataFrame, lake: Lake, model_name: str) -> DataFrame:
     training = histories.where(_is_training())
     model = LinearModel.fit(training, FEATURES, F.col("repurchased"), logistic=True)
     model.store(lake.table(model_name))

@@ -77,16 +77,17 @@ def _shop_forecast(shop: DataFrame, weeks: int) -> DataFrame:
     """One row with the units expected in each coming week, ``per_recent_unit`` sold.
 
     Level and season are measured in orders, and basket size as a median over weeks, so a wholesale
-    order does not pass for a busy week. Without a year of history there is no season.
+    order does not pass for a busy week. Last year's level is that of the weeks on record, and
+    without any there is no season.
     """
     level = _sum_over("orders", -LEVEL_WEEKS, 0) / LEVEL_WEEKS
-    level_last_year = _sum_over("orders", -YEAR_WEEKS - LEVEL_WEEKS, -YEAR_WEEKS) / LEVEL_WEEKS
-    has_last_year = F.min("week") <= -YEAR_WEEKS - LEVEL_WEEKS
+    last_year = _sum_over("orders", -YEAR_WEEKS - LEVEL_WEEKS, -YEAR_WEEKS)
+    level_last_year = ratio(last_year, F.least(-YEAR_WEEKS - F.min("week"), F.lit(LEVEL_WEEKS)))
     basket = F.median(F.when(F.col("week").between(-SHARE_WEEKS, -1), ratio("units", "orders")))
 
     def season(ahead: int) -> Column:
         same_week = _sum_over("orders", ahead - YEAR_WEEKS, min(ahead - YEAR_WEEKS + 1, 0))
-        return F.coalesce(F.when(has_last_year, ratio(same_week, level_last_year)), F.lit(1.0))
+        return F.coalesce(ratio(same_week, level_last_year), F.lit(1.0))
 
     recent_units = _sum_over("units", -SHARE_WEEKS, 0)
     factors = [ratio(level * season(ahead) * basket, recent_units) for ahead in range(weeks)]

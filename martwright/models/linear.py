@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from martwright.sources.lake import StoredTable
 from martwright.sources.scratch import materialize, small_frame
 
-# With fewer rows than this per feature, a model predicts the mean.
-MIN_ROWS_PER_FEATURE = 10
 # Just enough shrinkage to keep constant or collinear features solvable.
 RIDGE = 1e-5
 
@@ -30,18 +28,23 @@ class LinearModel:
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: Column, logistic: bool = False
     ) -> "LinearModel":
-        """Fit to non-null columns by least squares, which takes a few passes and no sampling."""
+        """Fit to non-null columns by least squares, which takes a few passes and no sampling.
+
+        The fewer the rows, the more the weights are shrunk. Only without rows, or with a constant
+        label, does the model predict a constant.
+        """
         examples = materialize(rows.select(*features, label.cast("double").alias("label")))
         labels = examples.agg(F.count("*"), F.sum("label"), F.var_pop("label"))
         count, total, spread = labels.first()
-        if count < MIN_ROWS_PER_FEATURE * len(features) or not spread:
+        if not spread:
             total = total or 0.0
             if logistic:
                 return cls(math.log((total + 0.5) / (count - total + 0.5)), {}, logistic)
             return cls(total / max(count, 1), {}, logistic)
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         family = "binomial" if logistic else "gaussian"
-        regression = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4)
+        shrinkage = RIDGE + 1 / count
+        regression = GeneralizedLinearRegression(family=family, regParam=shrinkage, tol=1e-4)
         fitted = regression.fit(assembler.transform(examples))
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))), logistic)
 

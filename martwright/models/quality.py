@@ -1,24 +1,23 @@
 """Measuring predictions against what happened."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import ratio
+from martwright.operators.ordered import running_sums, slice_by_range
 from martwright.sources.lake import Lake
 
-# Probabilities are compared in this many steps, which bounds the rows that are sorted.
-PROBABILITY_STEPS = 10_000
-
 
 def classifier_quality(predictions: DataFrame, outcome: str) -> DataFrame:
     """One row on how well ``probability`` ranks and sizes a boolean outcome; ties count half."""
-    step = F.floor(F.col("probability") * PROBABILITY_STEPS).alias("step")
-    steps = predictions.groupBy(step).agg(
+    order = ["probability"]
+    steps = predictions.groupBy(*order).agg(
         F.count_if(outcome).alias("positives"),
         F.count_if(~F.col(outcome)).alias("negatives"),
         F.sum("probability").alias("expected"),
     )
-    beaten = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
+    steps = running_sums(slice_by_range(steps, [], order), [], order, reached=F.col("negatives"))
+    beaten = F.col("reached") - F.col("negatives") / 2
     positives, negatives = F.sum("positives").cast("double"), F.sum("negatives")
     return steps.withColumn("wins", beaten * F.col("positives")).agg(
         (positives + negatives).alias("rows"),

@@ -17,8 +17,6 @@ from martwright.sources.tables import Location, Tables
 
 # The record of a customer or a category is blended with this many average parcels.
 PRIOR_PARCELS = 10
-# Nearly all returns come within this many days. Younger parcels would look safer than they are.
-RETURN_WINDOW_DAYS = 30
 
 
 def return_risk_model(
@@ -27,14 +25,16 @@ def return_risk_model(
     target: str | None = None,
     cutoff: date = date(2025, 7, 1),
     until: date = date(2025, 12, 1),
+    return_window_days: int = 30,
 ) -> DataFrame:
     """The probability of a return, and the outcome, of parcels delivered from cutoff to ``until``.
 
     It is a logistic model of how often the parcel's customer and its categories of product have
-    had returns, and of how long the parcel took.
+    had returns, and of how long the parcel took. It learns from the parcels delivered over
+    ``return_window_days`` before the cutoff, as younger ones would look safer than they are.
     """
     tables, lake = Tables(spark, source), Lake(spark, target)
-    parcels = materialize(_delivered_parcels(tables, cutoff, until))
+    parcels = materialize(_delivered_parcels(tables, cutoff, until, return_window_days))
     training = parcels.where(F.col("label").isNotNull())
     (base_rate,) = training.agg((sum_or_zero("label") + 0.5) / (F.count("*") + 1)).first()
     customers = lake.table("model.return_risk_customers").replace(_record_by(training, "user_id"))
@@ -55,14 +55,14 @@ def return_risk_model(
     return predictions
 
 
-def _delivered_parcels(tables: Tables, cutoff: date, until: date) -> DataFrame:
+def _delivered_parcels(tables: Tables, cutoff: date, until: date, window_days: int) -> DataFrame:
     """Parcels and their outcome. Those old enough to learn from have the cutoff's ``label``."""
     returns = tables.returns.groupBy("shipment_id").agg(
         F.count_if(F.col("returned_at") < moment(cutoff)).alias("known_returns")
     )
     delivered = tables.shipments.where(F.col("delivered_at") < moment(until))
     buyers = tables.orders.select("order_id", "user_id")
-    settled = F.col("delivered_at") < moment(cutoff - timedelta(RETURN_WINDOW_DAYS))
+    settled = F.col("delivered_at") < moment(cutoff - timedelta(window_days))
     hours = micros_between("shipped_at", "delivered_at") / HOUR
     return (
         lookup(delivered, buyers, "order_id", "left", spread_by="shipment_id")

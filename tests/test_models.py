@@ -26,6 +26,7 @@ from martwright.models.customer_value import (
 )
 from martwright.models.forecast import weekly_demand_forecast
 from martwright.models.linear import LinearModel
+from martwright.models.quality import classifier_quality
 from martwright.models.recommendations import product_recommendations
 from martwright.models.returns import return_risk_model
 from martwright.models.transit import transit_time_model
@@ -272,3 +273,23 @@ def test_every_order_has_a_finite_anomaly_score(spark, any_exports):
     )
     assert [key for key, _ in scores] == sorted(o["id"] for o in read_export(any_exports, "orders"))
     assert all(0 <= score < math.inf for _, score in scores)
+
+
+def test_a_rare_category_keeps_its_own_words(spark, exports, lake):
+    kinds = [("leather boot", "shoes"), ("wool coat", "coats")] * 15_000
+    kinds += [("silk kimono", "robes")] * 25
+    products = [{"title": t, "category": c, "created_at": "2022-01-01"} for t, c in kinds]
+    source = exports(products=[*products, {"title": "silk kimono"}])
+    assert product_category_model(spark, source, lake.location).first()[2] == "robes"
+
+
+def test_thirty_rows_give_a_fitted_model(spark):
+    rows = spark.range(30).selectExpr("id", "id % 2 AS a", "id % 3 AS b", "id % 5 AS c", "1 AS d")
+    model = LinearModel.fit(rows, rows.columns, rows.id >= 15, logistic=True)
+    chances = [chance for (chance,) in rows.select(model.predict()).collect()]
+    assert max(chances[:10]) < 0.4 and min(chances[20:]) > 0.6
+
+
+def test_the_area_under_roc_tells_close_probabilities_apart(spark):
+    rows = spark.range(100).selectExpr("0.5D + id / 1e12 AS probability", "id >= 50 AS outcome")
+    assert classifier_quality(rows, "outcome").first().area_under_roc == 1
