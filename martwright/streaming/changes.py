@@ -9,7 +9,8 @@ from martwright.functions.money import money_total
 from martwright.functions.statuses import is_delivered
 from martwright.functions.times import day_of
 from martwright.operators.joins import join_groups
-from martwright.operators.upsert import KeyedTable, hash_bucket, partitions_in
+from martwright.operators.ranges import ID_RANGE, in_ranges, range_bounds
+from martwright.operators.upsert import KeyedTable, partitions_in
 from martwright.plans.changes.replica import OrdersReplica
 from martwright.sources.lake import Lake
 from martwright.sources.schemas import ORDER_CHANGES
@@ -58,7 +59,7 @@ class CityDemand:
     def __init__(self, lake: Lake):
         columns = (*self.PAIR, "status", "total_amount")
         self.orders = OrdersReplica(lake, "state.city_orders", columns)
-        self.customers = KeyedTable(lake, "state.city_customers", self.PAIR, ["revision"], "bucket")
+        self.customers = KeyedTable(lake, "state.city_customers", self.PAIR, ["revision"], ID_RANGE)
         self.cities = lake.table("mart.city_demand")
 
     def seed(self, snapshot: DataFrame) -> None:
@@ -67,8 +68,10 @@ class CityDemand:
             return
         self.orders.seed(snapshot)
         pairs = materialize(self._differences(snapshot.withColumn("sign", F.lit(1))))
-        pairs = pairs.selectExpr("*", "0L AS before", "0L AS revision")
-        self.customers.main.replace(self._as_counts(pairs).hint("rebalance", "bucket"))
+        bounds = range_bounds(pairs, "user_id")
+        pairs = in_ranges(pairs, "user_id", bounds).selectExpr("*", "0L before", "0L revision")
+        counts = self._as_counts(pairs).hint("rebalance", ID_RANGE)
+        self.customers.main.replace(counts, {"bounds": bounds})
         self.cities.replace(self._per_city(self._as_figures(pairs)))
 
     def apply(self, batch: Batch) -> None:
@@ -78,7 +81,9 @@ class CityDemand:
         is replayed after a failure finds the inputs of the missing commits as they were.
         """
         if batch.is_new_to(self.customers):
-            differences = materialize(self._differences(self.orders.preview(batch.rows)))
+            differences = self._differences(self.orders.preview(batch.rows))
+            bounds = self.customers.main.tags()["bounds"]
+            differences = materialize(in_ranges(differences, "user_id", bounds))
             stored = self.customers.read_keys(differences)
             before = stored.selectExpr(*self.PAIR, "orders AS before", "revision")
             pairs = join_groups(differences, before, self.PAIR, "left")
@@ -97,12 +102,11 @@ class CityDemand:
                 F.sum("sign").alias("orders"),
                 money_total(F.col("sign") * F.col("total_amount")).alias("revenue"),
             )
-            .withColumn("bucket", hash_bucket(self.PAIR))
         )
 
     def _as_counts(self, pairs: DataFrame) -> DataFrame:
         updated = ["before + orders AS orders", "revision + 1 AS revision"]
-        return pairs.selectExpr(*self.PAIR, *updated, "bucket")
+        return pairs.selectExpr(*self.PAIR, *updated, ID_RANGE)
 
     @staticmethod
     def _as_figures(pairs: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.money import line_amount
 from martwright.functions.times import day_of, moment, plus_hours
 from martwright.operators.joins import lookup, stack
+from martwright.operators.ranges import RangedLog
 from martwright.sources.lake import Lake, StoredTable
 from martwright.sources.scratch import materialize
 from martwright.streaming.feeds import Batch, interleave, start_batches
@@ -24,7 +25,7 @@ class OrderLines:
     """
 
     def __init__(self, lake: Lake):
-        self.orders = lake.table("state.order_lines_orders")
+        self.orders = RangedLog(lake, "state.order_lines_orders", "order_id")
         self.waiting = lake.table("state.order_lines_waiting")
         self.matched = lake.table("mart.order_lines")
 
@@ -46,10 +47,10 @@ class OrderLines:
         if not batch.is_new_to(self.waiting):
             return
         orders, lines = batch.part("orders"), batch.part("lines")
-        if batch.is_new_to(self.orders):
+        if batch.is_new_to(self.orders.table):
             self.orders.append(orders, batch.tags)
         waiting = _stored_like(lines, self.waiting)
-        meetings = [(lines, _in_id_span(self.orders.read(), lines)), (waiting, orders)]
+        meetings = [(lines, self.orders.around(lines)), (waiting, orders)]
         matched = stack(lookup(*sides, "order_id", spread_by="order_item_id") for sides in meetings)
         matched = materialize(matched.select(*lines.columns, *orders.drop("order_id").columns))
         if batch.is_new_to(self.matched):
@@ -75,7 +76,7 @@ class UnshippedOrders:
     """
 
     def __init__(self, lake: Lake, clock: datetime | None = None, hours: int = 72):
-        self.dispatches = lake.table("state.unshipped_dispatches")
+        self.dispatches = RangedLog(lake, "state.unshipped_dispatches", "order_id")
         self.waiting = lake.table("state.unshipped_waiting")
         self.alerts = lake.table("alerts.unshipped_orders")
         self.clock = clock
@@ -93,11 +94,11 @@ class UnshippedOrders:
     def apply(self, batch: Batch) -> None:
         """Check new orders against all dispatches so far, and waiting ones against the new."""
         orders, dispatches = batch.part("orders"), batch.part("dispatches")
-        if batch.is_new_to(self.dispatches):
+        if batch.is_new_to(self.dispatches.table):
             self.dispatches.append(dispatches, batch.tags)
         if batch.is_new_to(self.waiting):
             waiting = _stored_like(orders, self.waiting)
-            history = _in_id_span(self.dispatches.read(), orders)
+            history = self.dispatches.around(orders)
             meetings = [(history, orders), (dispatches, waiting)]
             on_time = (
                 stack(lookup(*sides, "order_id", spread_by="shipment_id") for sides in meetings)
@@ -107,8 +108,12 @@ class UnshippedOrders:
             )
             uncleared = stack([orders, waiting]).join(on_time, "order_id", "left_anti")
             self.waiting.replace(uncleared, batch.tags)
+        self.alerts.replace(self.overdue())
+
+    def overdue(self) -> DataFrame:
+        """The waiting orders whose deadline has passed by now."""
         now = F.localtimestamp() if self.clock is None else moment(self.clock)
-        self.alerts.replace(self.waiting.read().where(F.col("deadline") < now))
+        return self.waiting.read().where(F.col("deadline") < now)
 
 
 def start_unshipped_orders(
@@ -123,12 +128,14 @@ def start_unshipped_orders(
     return start_batches(job.feed(orders, shipments), lake, "unshipped_orders", job.apply, every)
 
 
+def overdue_orders(spark: SparkSession, target: str) -> DataFrame:
+    """The unshipped orders as of now, with those whose deadline passed since the last batch.
+
+    It only reads, so it can be polled beside the running stream however quiet the feeds are.
+    """
+    return UnshippedOrders(Lake(spark, target)).overdue()
+
+
 def _stored_like(rows: DataFrame, table: StoredTable) -> DataFrame:
     """The table's rows; before its first write, none in the shape of ``rows``."""
     return table.read() if table.exists() else rows.where(F.lit(False))
-
-
-def _in_id_span(history: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Narrow a scan to the span of the wanted order ids, so that Parquet skips older files."""
-    low, high = wanted.agg(F.min("order_id"), F.max("order_id")).first()
-    return history.where(F.col("order_id").between(F.lit(low), F.lit(high)))

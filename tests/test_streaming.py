@@ -15,7 +15,7 @@ from martwright.plans.changes.replica import OrdersReplica
 from martwright.sources.lake import StoredTable
 from martwright.streaming import landing
 from martwright.streaming.feeds import read_feed
-from martwright.streaming.matching import start_unshipped_orders
+from martwright.streaming.matching import overdue_orders, start_unshipped_orders
 from martwright.streaming.orders import current_segments, start_orders_mart
 from tests.support import (
     SPECS,
@@ -43,8 +43,7 @@ STREAMS = {
     "city_demand": (
         ["order_changes"],
         "city_demand",
-        lambda lake,
-        _: lake.read("mart.city_demand"),
+        lambda lake, _: lake.read("mart.city_demand"),
     ),
     "orders_mart": (["orders"], "mart_orders", lambda lake, _: lake.read("mart.orders_live")),
     "hourly_sales": (
@@ -148,3 +147,11 @@ def test_a_running_stream_picks_up_new_files(spark, awkward, lake, tmp_path):
     finally:
         query.stop()
     assert_same_rows(lake.read("mart.orders_live"), run_sql(awkward, plain_sql("mart_orders")))
+
+
+def test_a_deadline_that_passes_on_a_quiet_feed_is_reported(spark, exports, lake, tmp_path):
+    source = exports(orders=[{"status": "paid", "created_at": "2025-12-31"}])
+    deliver(tmp_path / "landing", source, ["orders", "shipments"], 0)
+    landing.follow(spark, "unshipped_orders", str(tmp_path / "landing"), lake.location, source)
+    assert lake.read("alerts.unshipped_orders").isEmpty()
+    assert overdue_orders(spark, lake.location).count() == 1
