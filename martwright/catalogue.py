@@ -14,12 +14,14 @@ from martwright.plans import upkeep
 from martwright.plans.changes import monthly_mart, replica, snapshot_diff, status_history, stock
 from martwright.plans.customers import activity, identity, scoring, segments
 from martwright.plans.fulfilment import carriers, inventory, outcomes, rebalancing, throughput
-from martwright.plans.loads import checksums, databases, dumps, full_refresh, snapshots
+from martwright.plans.loads import checksums, databases, dumps, full_refresh, snapshots, sql_names
 from martwright.plans.marts import candidates, facts, refresh, rfm
+from martwright.plans.marts.returns import mart_returns
 from martwright.plans.quality import keys, orders, profile, reconciliation, shipments
 from martwright.plans.sales import baskets, products, trends
 from martwright.plans.sites import capacity, explanations, maps, median, network, ranking
 from martwright.streaming import landing
+from martwright.streaming.matching import overdue_orders
 from martwright.streaming.orders import current_segments
 
 JOBS = (
@@ -34,9 +36,13 @@ JOBS = (
     databases.extract_table,
     databases.publish_table,
     databases.publish_rfm_mart,
+    databases.publish_marts,
     dumps.ingest_dump,
+    sql_names.register_tables,
+    sql_names.sql_table_catalog,
     facts.mart_orders,
     facts.mart_sales_items,
+    mart_returns,
     rfm.mart_rfm_customers,
     rfm.rfm_percent_ranks,
     candidates.mart_warehouse_candidates,
@@ -44,9 +50,11 @@ JOBS = (
     replica.orders_incremental_merge,
     replica.current_orders,
     stock.load_stock,
+    stock.stored_stock,
     snapshot_diff.diff_orders,
     status_history.orders_status_history,
     monthly_mart.mart_orders_incremental,
+    monthly_mart.refresh_sales_items,
     keys.orphan_key_audit,
     keys.sales_items_quarantine,
     profile.raw_column_profile,
@@ -115,6 +123,7 @@ JOBS = (
     anomalies.order_anomaly_scores,
     landing.follow,
     current_segments,
+    overdue_orders,
     upkeep.show_table,
     upkeep.compact_table,
     upkeep.unused_folders,
