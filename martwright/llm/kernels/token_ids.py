@@ -6,10 +6,12 @@ are exactly the ids of the whole. Tokenizers for which that is not known get who
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
@@ -66,11 +68,32 @@ def _ending_kinds() -> np.ndarray:
     kinds = np.full((256, 256), UNKNOWN, np.uint8)
     for char in map(chr, range(0x800)):
         *lead, last = char.encode()
-        kind = LETTER if char.isalpha() else UNKNOWN if char.isspace() else VISIBLE
+        # The dotted capital I becomes a letter and a mark, and the mark joins what follows it.
+        kind = LETTER if char.lower().isalpha() else UNKNOWN if char.isspace() else VISIBLE
         kinds[lead or slice(None), last] = kind
     return kinds
 
 
+def _spellings(library: Tokenizer) -> dict[int, str]:
+    """How a wordwise tokenizer writes the space, and each simple letter, for its model.
+
+    A simple letter has at most two bytes and is normalised to one letter. No two of them compose,
+    so a run of them reaches the model as one piece, written letter by letter. There are none if an
+    added token could hide in such a run.
+    """
+    normalize = library.normalizer.normalize_str if library.normalizer else str
+    added = [token.content for token in library.get_added_tokens_decoder().values()]
+    if any(token.isalpha() or normalize(token).isalpha() for token in added):
+        return {}
+    spellings = {}
+    for char in map(chr, range(0x800)):
+        normal = normalize(char)
+        if char == " " or (char.isalpha() and normal.isalpha() and len(normal) == 1):
+            pieces = library.pre_tokenizer.pre_tokenize_str(normal)
+            spellings[ord(char)] = "".join(piece for piece, _ in pieces)
+    return spellings
+
+
 class CachingTokenizer:
     """Encodes texts without special tokens, truncation or padding."""
 
@@ -83,6 +106,9 @@ class CachingTokenizer:
         self._ending_kinds = _ending_kinds()
         cut_before = CUT_BEFORE if _is_wordwise(json.loads(definition)) else {}
         self._needed_kinds = bytes(cut_before.get(chr(byte), NEVER) for byte in range(256))
+        self._spellings = _spellings(self._library) if cut_before else {}
+        letters = "".join(map(chr, self._spellings)).strip()
+        self._simple_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -108,17 +134,29 @@ class CachingTokenizer:
         while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        learnt = []
-        for start in range(known, len(coded.dictionary), WORDS_PER_CALL):
-            new = coded.dictionary[start : start + WORDS_PER_CALL].to_pylist()
-            encodings = self._library.encode_batch_fast(
-                [word.decode(errors="replace") for word in new], add_special_tokens=False
-            )
-            learnt.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *learnt])
-        return self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # The hash table is built over the words at hand, which are far fewer than those known.
+        found = pc.index_in(self._words, value_set=coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        starts = range(0, len(new), WORDS_PER_CALL)
+        learnt = [self._ask_library(new[start : start + WORDS_PER_CALL]) for start in starts]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *learnt])
+        return self._ids.take(places[coded.indices.to_numpy()])
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        """Simple words go straight to the model, as the steps before it cost more than it does."""
+        tokenize, is_simple = self._library.model.tokenize, self._simple_word.fullmatch
+        ids = [
+            [token.id for token in tokenize(word.translate(self._spellings))]
+            if is_simple(word)
+            else self._library.encode(word, add_special_tokens=False).ids
+            for word in (raw.decode(errors="replace") for raw in words.to_numpy(False))
+        ]
+        return pa.array(ids, self._ids.type)
 
 
 def encode_documents(
