@@ -3,6 +3,8 @@
 Everything is a column expression over one row, so there is no shuffle and no Python in the tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from martwright.llm.expressions import let
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
+PLACE_MASK = (1 << 31) - 1
 
 # Marks that end a sentence, runs of marks that prose has few of, and separators of menu items.
 SENTENCE_END = "[.!?…。！？।؟]"
@@ -131,9 +134,8 @@ def text_measures(text: Column) -> Column:
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    # Splitting at a single character is far cheaper than splitting at a pattern.
-    spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
-    return let(F.array_remove(F.split(spaced, " "), ""), measures)
+    # To Java, this class is exactly the ASCII white space.
+    return let(F.array_remove(F.split(text, r"\s"), ""), measures)
 
 
 def _repeats(items: Column) -> Column:
@@ -141,25 +143,49 @@ def _repeats(items: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        return F.when(_repeats(windows) == 0, 0).otherwise(let(_repeated_starts(windows), _span))
+    """Hashes rule out nearly all windows, and only the rest are put together and compared."""
+
+    def window(start: Column) -> Column:
+        joined = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(joined.alias("words"), start.alias("start"))
+
+    def covered(hashes: Column) -> Column:
+        windows = F.transform(_places_of_shared_hashes(hashes), window)
+        starts = F.sort_array(_with_equals(windows, lambda item: item.words).start)
+        return F.when(_repeats(hashes) == 0, 0).otherwise(let(starts, _span))
+
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), covered)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window of eight words, from those of two and then of four."""
+
+    def doubled(halves: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+        count = F.size(halves) - width
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, 1 + width, count), combine)
+
+    twos = doubled(words, 1, lambda left, right: F.xxhash64(left, right))
+    fours = let(twos, lambda known: doubled(known, 2, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b)))
+    return let(fours, lambda known: doubled(known, 4, lambda a, b: F.shiftleft(a, 2).bitwiseXOR(b)))
+
 
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+def _places_of_shared_hashes(hashes: Column) -> Column:
+    """The places whose hashes agree with another in their high bits; the low ones hold the place."""
+    placed = F.transform(hashes, lambda value, at: value.bitwiseAND(~PLACE_MASK).bitwiseOR(at))
+    shared = _with_equals(placed, lambda value: value.bitwiseAND(~PLACE_MASK))
+    return F.transform(shared, lambda value: value.bitwiseAND(PLACE_MASK).cast("int"))
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """The ascending places of the windows that have an equal; sorting makes these neighbours."""
+def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key, by which they sort first, with another."""
 
     def with_equal_neighbour(ranked: Column) -> Column:
         def repeated(item: Column, rank: Column) -> Column:
-            return item.words.isin(F.get(ranked, rank - 1).words, F.get(ranked, rank + 1).words)
+            return key(item).isin(key(F.get(ranked, rank - 1)), key(F.get(ranked, rank + 1)))
 
-        return F.sort_array(F.filter(ranked, repeated).start)
+        return F.filter(ranked, repeated)
 
-    placed = F.transform(windows, lambda words, at: F.struct(words.alias("words"), at.alias("start")))
-    return let(F.sort_array(placed), with_equal_neighbour)
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
 def _span(starts: Column) -> Column:

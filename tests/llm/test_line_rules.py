@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -36,6 +39,19 @@ def test_failing_lines_go_and_take_the_document_only_beyond_the_limit(spark):
     ]
 
 
+def test_repeated_words_equal_brute_force(spark):
+    rng = random.Random(8)
+    texts = [rng.choices(["a", "b", "ab"][: 2 + size % 2], k=size) for size in range(200)]
+    expected = []
+    for doc, words in enumerate(texts):
+        windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+        counts = Counter(windows)
+        starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+        expected.append((doc, len({at + step for at in starts for step in range(8)})))
+    cleaned = clean_documents(documents(spark, enumerate(map(" ".join, texts))))
+    assert sorted_rows(cleaned.select("doc_id", "n_repeat_words")) == expected
+
+
 def test_the_plan_has_no_shuffle_and_no_python(spark, samples, capsys):
     line_rule_verdicts(spark, str(samples / "sf0.001")).explain()
     plan = capsys.readouterr().out
