@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.llm import queries
 from martwright.llm.corpus import DOCUMENT_COLUMNS, read_table, rows_with_ids, store, with_row_ids
 from martwright.llm.line_rules import clean_documents
-from martwright.llm.quality_ranking import score_documents
+from martwright.llm.quality_ranking import drop_weak_documents
 from martwright.llm.simhash import drop_near_duplicates
 
 
@@ -33,8 +33,7 @@ def apply_quality_ranker(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     few bad examples are left after it. Its threshold is a quantile of this stage's own input.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    scores = score_documents(with_row_ids(docs), queries.labelled_ranker(spark, sf_dir))
-    return rows_with_ids(docs, scores.where("kept"))
+    return drop_weak_documents(docs, queries.labelled_ranker(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.corpus import text_bytes
+from martwright.llm.corpus import store, text_bytes
 from martwright.llm.kernels.text_features import feature_lists, features, weighted_features
 from martwright.operators.ordered import order_statistics
 from martwright.sources.scratch import materialize, small_frame
@@ -101,7 +101,7 @@ def score_documents(
         raise ValueError("the share to reject and the pass score must lie between 0 and 1")
     weights = np.array(ranker.weights)
     strength = F.arrow_udf(lambda texts: weighted_features(texts, weights), "double")(text_bytes())
-    ranked = materialize(docs.select("doc_id", F.floor(strength * STEPS_PER_UNIT).alias("steps")))
+    ranked = store(docs.select("doc_id", F.floor(strength * STEPS_PER_UNIT).alias("steps")))
 
     steps = F.col("steps")
     count, below_par, strongest = ranked.agg(
@@ -122,6 +122,18 @@ def score_documents(
     )
 
 
+def drop_weak_documents(
+    docs: DataFrame, ranker: Ranker, reject_share: float | None = None
+) -> DataFrame:
+    """Keep, with all their columns, the rows that ``score_documents`` keeps.
+
+    Each row is stored beside its strength, so no text is shuffled, and ids play no part: they may
+    be null or repeated.
+    """
+    carried = docs.select(F.struct("*").alias("doc_id"), "text")
+    return score_documents(carried, ranker, reject_share).where("kept").select("doc_id.*")
+
+
 def _sample(rows: DataFrame, size: int) -> DataFrame:
     """The rows with the lowest hashes, which are the same however the rows are partitioned."""
     return materialize(rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size))

@@ -39,6 +39,16 @@ def test_every_filter_takes_effect_on_raw_documents(spark, samples):
     assert kept["quality_classifier"] == sorted_rows(accepted.select("doc_id"))
 
 
+def test_the_classifier_keeps_whole_rows_without_a_shuffle(spark, samples, capsys):
+    folder = str(samples / "sf0.01")
+    docs = read_table(spark, folder, "documents")
+    kept = corpus_pipeline.apply_quality_ranker(spark, with_clashes(docs.union(docs)), folder)
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    accepted = docs.join(quality_scores(spark, folder).where("predicted = 1"), "doc_id", "semi")
+    assert Counter(sorted_rows(kept)) == Counter(2 * sorted_rows(accepted))
+
+
 def test_every_stage_takes_odd_rows(spark, samples):
     rows = [(*row, None, [None, "web"][n % 2], None) for n, row in enumerate(ODD_ROWS)]
     docs = with_clashes(small_frame(spark, rows * 2, SCHEMA))
