@@ -8,11 +8,14 @@ Pairing is quadratic in a basket's size, and three measures keep it in bounds:
 * Baskets with the same frequent items are paired once, with their number as a weight.
 * The largest baskets, the giants, are not counted by pairing. Every set carries one bit for each
   giant that holds it. A set that occurs in giants only must be in ``min_baskets`` of them, so it
-  is enough for a giant to pair the items that are also in ``min_baskets - 1`` larger ones.
+  is enough for a giant to offer the sets that are also in ``min_baskets - 1`` larger ones. The
+  bits fill as many 64-bit words as save more pairing than they cost.
 * Any basket over ``TILE`` items is hashed into tiles of about that size, which meet in many tasks.
 """
 
-from pyspark.sql import DataFrame
+from itertools import batched, takewhile
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import or_zero
@@ -21,8 +24,9 @@ from martwright.session import shuffle_width
 from martwright.sources.scratch import materialize
 
 TILE = 256
-# Giants are told apart by the bits of one non-negative 64-bit integer.
-MAX_GIANTS = 63
+WORD_BITS = 64
+# Counting a candidate costs about as much as carrying this many words of giants' bits with it.
+WORDS_PER_CANDIDATE = 16
 
 
 def frequent_itemsets(
@@ -33,76 +37,111 @@ def frequent_itemsets(
     ``contents`` has distinct, non-null integers ``basket`` and ``item``, and should be stored. For
     each size k the result has a frame with ``item_1`` < ... < ``item_k`` and ``baskets``.
     """
-    marked = _with_basket_sizes(contents, tile)
-    giant_bit = F.expr("shiftleft(1L, giant)")
-    singles = marked.groupBy("item_1").agg(
-        F.count("*").alias("baskets"), or_zero(F.bit_or(giant_bit)).alias("giants")
-    )
+    marked, masks = _with_basket_sizes(contents, tile)
+    giant, own_bit = F.col("giant"), F.expr(f"shiftleft(1L, giant % {WORD_BITS})")
+    bits = [
+        or_zero(F.bit_or(F.when(F.floor(giant / WORD_BITS) == word, own_bit))).alias(mask)
+        for word, mask in enumerate(masks)
+    ]
+    singles = marked.groupBy("item_1").agg(F.count("*").alias("baskets"), *bits)
     levels = [materialize(singles.where(F.col("baskets") >= min_baskets))]
 
-    is_ordinary = F.col("giant").isNull()
-    larger_giants = F.bit_count(F.col("giants").bitwiseAND(giant_bit - 1))
+    offered = giant.isNull() | (_larger_giants(masks) >= min_baskets - 1)
     occurrences = (
         lookup(marked, levels[0].drop("baskets"), "item_1", spread_by="basket")
-        .where(is_ordinary | (larger_giants >= min_baskets - 1))
-        .withColumn("weight", is_ordinary.cast("bigint"))
+        .where(offered)
+        .withColumn("weight", giant.isNull().cast("bigint"))
     )
+    baskets = sum((F.bit_count(F.max(mask)) for mask in masks), F.sum("weight"))
     for size in range(2, max_size + 1):
         items = [f"item_{position}" for position in range(1, size + 1)]
-        candidates = _pair_up(materialize(_tiles(occurrences, items[:-1])), items)
-        counts = candidates.groupBy(*items).agg(
-            (F.sum("weight") + F.bit_count(F.max("giants"))).alias("baskets")
-        )
+        tiles = materialize(_tiles(occurrences, items[:-1], masks))
+        candidates = _pair_up(tiles, items, masks).where(offered)
+        if size < max_size:
+            candidates = materialize(candidates)
+        counts = candidates.groupBy(*items).agg(baskets.alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
         if size < max_size:
             occurrences = lookup(candidates, levels[-1].select(*items), items, spread_by="basket")
-    return [level.drop("giants") for level in levels]
+    return [level.drop(*masks) for level in levels]
 
 
-def _with_basket_sizes(contents: DataFrame, tile: int) -> DataFrame:
-    """Add each basket's number of ``tiles`` and, for a giant, its rank by size from 0."""
+def _with_basket_sizes(contents: DataFrame, tile: int) -> tuple[DataFrame, list[str]]:
+    """Add each basket's number of ``tiles`` and, for a ``giant``, its rank by size from 0.
+
+    Also returns a column name for each word of the giants' bits.
+    """
     large = materialize(contents.groupBy("basket").count().where(F.col("count") > tile))
-    giants = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(MAX_GIANTS)]
+    words = _giants_by_word(large)
+    giants = [row.basket for word in words for row in word]
     position = F.array_position(F.lit(giants).cast("array<bigint>"), F.col("basket")).cast("int")
     sizes = large.select(
         "basket",
         F.ceil(F.col("count") / tile).cast("int").alias("tiles"),
         F.when(position > 0, position - 1).alias("giant"),
     )
-    marked = lookup(contents, sizes, "basket", "left", spread_by="item")
-    return marked.fillna({"tiles": 1}).withColumnRenamed("item", "item_1")
-
-
-def _tiles(occurrences: DataFrame, items: list[str]) -> DataFrame:
+    marked = lookup(contents, sizes, "basket", "left", spread_by="item").fillna({"tiles": 1})
+    masks = [f"giants_{word}" for word in range(len(words))]
+    return marked.withColumnRenamed("item", "item_1"), masks
+
+
+def _giants_by_word(large: DataFrame) -> list[tuple]:
+    """The largest baskets in groups of 64, for as long as a group's pairs are worth a word."""
+    pairs = F.pow("count", 2).alias("pairs")
+    worth = large.agg(or_zero(F.sum(pairs))).first()[0] / WORDS_PER_CANDIDATE
+    # No more groups than this can each have that share of the pairs.
+    most = WORDS_PER_CANDIDATE * WORD_BITS
+    largest = large.select("basket", pairs).orderBy(F.desc("pairs"), "basket").take(most)
+    groups = batched(largest, WORD_BITS)
+    return list(takewhile(lambda group: sum(row.pairs for row in group) >= worth, groups))
+
+
+def _larger_giants(masks: list[str]) -> Column:
+    """How many of the giants that rank before a row's own hold its set."""
+    total = F.lit(0)
+    for word, mask in enumerate(masks):
+        before = F.col("giant") - word * WORD_BITS
+        low_bits = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), before))
+        larger = F.when(before >= WORD_BITS, -1).when(before > 0, low_bits).otherwise(0)
+        total += F.bit_count(F.col(mask).bitwiseAND(larger))
+    return total
+
+
+def _tiles(occurrences: DataFrame, items: list[str], masks: list[str]) -> DataFrame:
     """Gather, per tile, the ``endings`` of a basket's occurrences that share their other items."""
     *shared, last = items
-    endings = F.collect_list(F.struct(F.col(last).alias("item"), "giants"))
+    endings = F.collect_list(F.struct(F.col(last).alias("item"), *masks))
     split_basket = F.when(F.col("tiles") > 1, F.col("basket")).alias("split_basket")
     return (
         occurrences.withColumn("tile", F.pmod(F.hash(last), F.col("tiles")))
-        .groupBy("basket", *shared, "tile", "tiles", "weight")
+        .groupBy("basket", *shared, "tile", "tiles", "giant", "weight")
         .agg(F.sort_array(endings).alias("endings"))
         .where("tiles > 1 OR size(endings) > 1")
-        .groupBy(split_basket, *shared, "tile", "tiles", "endings")
+        .groupBy(split_basket, *shared, "tile", "tiles", "giant", "endings")
         .agg(F.min("basket").alias("basket"), F.sum("weight").alias("weight"))
         .drop("split_basket")
     )
 
 
-def _pair_up(tiles: DataFrame, items: list[str]) -> DataFrame:
-    """Occurrences of candidate sets of ``items``, from every two endings in a basket."""
+def _pair_up(tiles: DataFrame, items: list[str], masks: list[str]) -> DataFrame:
+    """Occurrences of candidate sets of ``items``, one from every two endings in a basket."""
     *shared, last, added = items
     keys, width = ["basket", *shared, "tile"], shuffle_width(tiles.sparkSession)
-    split = tiles.where(F.col("tiles") > 1)
-    hosts = split.select(*keys, F.col("endings").alias("others"))
-    guests = split.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    hosts = tiles.where("tiles > 1").select(*keys, F.col("endings").alias("others"))
+    earlier = F.explode(F.sequence(F.lit(0), F.col("tile") - 1))
+    guests = tiles.where("tile > 0").withColumn("tile", earlier)
     # Pairing multiplies the rows, so it is spread by work rather than by the size of its input.
     met = guests.repartition(width, *keys).join(hosts.repartition(width, *keys).hint("merge"), keys)
-    whole = tiles.where(F.col("tiles") == 1).withColumn("others", F.col("endings"))
-    return (
-        stack([whole, met])
-        .select("*", F.inline("endings").alias(last, "giants"))
-        .select("*", F.inline("others").alias(added, "other_giants"))
-        .where(F.col(last) < F.col(added))
-        .selectExpr("basket", "tiles", "weight", *items, "giants & other_giants AS giants")
+
+    carried = ["basket", "tiles", "giant", "weight", *shared]
+    across = met.select(*carried, F.explode("endings").alias("one"), "others")
+    later = F.slice("endings", F.col("place") + 2, F.size("endings")).alias("others")
+    placed = tiles.select("*", F.posexplode("endings").alias("place", "one"))
+    pairs = stack([across, placed.select(*carried, "one", later)])
+    one, other = F.col("one"), F.col("other")
+    return pairs.withColumn("other", F.explode("others")).select(
+        *carried,
+        F.least(one.item, other.item).alias(last),
+        F.greatest(one.item, other.item).alias(added),
+        *(one[mask].bitwiseAND(other[mask]).alias(mask) for mask in masks),
     )

@@ -134,6 +134,17 @@ def test_item_sets_equal_brute_force(spark, tile):
         assert sorted_rows(found) == sorted((*items, n) for items, n in counts.items() if n >= 3)
 
 
+def test_item_sets_with_more_giants_than_a_word_has_bits(spark):
+    rng = random.Random(64)
+    baskets = [rng.sample(range(90), rng.randint(10, 12)) for _ in range(200)]
+    baskets += [rng.sample(range(90), 3) for _ in range(100)]
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    contents = materialize(small_frame(spark, rows, "basket bigint, item bigint"))
+    for size, found in enumerate(frequent_itemsets(contents, 3, 3, tile=4), 1):
+        counts = Counter(items for b in baskets for items in combinations(sorted(b), size))
+        assert sorted_rows(found) == sorted((*items, n) for items, n in counts.items() if n >= 3)
+
+
 def test_huge_baskets_are_counted_without_pairing_their_items(spark):
     items = spark.range(100_000).toDF("item")
     contents = items.selectExpr("explode(array(-1, -2, item div 2)) AS basket", "item")
