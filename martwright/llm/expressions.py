@@ -18,8 +18,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """The quotient of non-negative integers, rounded down."""
     return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))
-
-
-def ceil_div(dividend: Column, divisor: Column | int) -> Column:
-    """The quotient of non-negative integers, rounded up."""
-    return floor_div(dividend + divisor - 1, divisor)

@@ -5,48 +5,45 @@ share w, block j of a source is released in slot floor(j / w) and is due before
 ceil((j + 1) / w). Each slot goes to the released block with the earliest deadline. No deadline is
 then missed, so after any number of slots t a source is less than one block away from w t.
 
-With whole weights the schedule repeats after their sum. One period is worked out, and every block
-finds its slot from it by arithmetic, without a sort of the corpus. All of it is DataFrame code.
+Weights stay in a DataFrame and reach the blocks by a join, so there may be any number of sources,
+however small. All of it is DataFrame code.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.expressions import ceil_div, floor_div, let
-from martwright.operators.joins import with_summary
+from martwright.llm.deadlines import earliest_deadline_slots
+from martwright.llm.expressions import floor_div
+from martwright.operators.joins import join_groups, lookup, with_summary
 from martwright.operators.ordered import SLICE, running_sums
 from martwright.session import shuffle_width
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, small_frame
 
-MAX_PERIOD = 10_000
 SLICES_PER_TASK = 8
+WHOLE_BITS = 62
 
-type Weights = Mapping[str | None, int]
+type Weights = DataFrame | Mapping[str | None, float]
 
 
-def tempered_weights(
-    sized: DataFrame, exponent: float = 0.5, max_boost: float = 2.0, period: int = 1000
-) -> Weights:
+def tempered_weights(sized: DataFrame, exponent: float = 0.5, max_boost: float = 2.0) -> DataFrame:
     """Weights for documents (``source``, ``size``) that damp large sources and favour small ones.
 
+    Returns ``source`` and ``weight`` for every source, the null one included; the weights sum to 1.
     A source's weight follows its total size to the power ``exponent``, but stops at about
-    ``max_boost`` times its own share, so that a tiny source cannot end the mix early. The weights
-    sum to about ``period``. Sources with less than one part in ``period`` are pooled with the null
-    source under the key ``None``, which bounds the size of the result.
+    ``max_boost`` times its own share, so that a tiny source cannot end the mix early. A source of
+    size 0 has weight 0, unless all are of size 0 and so weigh the same.
     """
     totals = materialize(sized.groupBy("source").agg(F.sum(_size()).alias("size")))
-    whole = totals.agg(F.sum("size")).first()[0]
+    whole, sources = totals.agg(F.sum("size"), F.count("*")).first()
     if not whole:
-        return {None: 1}
-    stream = F.when(F.col("size") >= whole / period, F.col("source"))
-    shares = dict(totals.groupBy(stream).agg(F.sum("size") / whole).collect())
-    scale = math.fsum(share**exponent for share in shares.values())
-    targets = {name: min(share**exponent / scale, max_boost * share) for name, share in shares.items()}
-    slots = period / math.fsum(targets.values())
-    return {name: round(slots * target) for name, target in targets.items()}
+        return totals.select("source", F.lit(1 / max(sources, 1)).alias("weight"))
+    share = F.col("size") / whole
+    tempered, ceiling = F.when(share > 0, share**exponent).otherwise(0.0), max_boost * share
+    target = F.least(tempered / totals.agg(F.sum(tempered)).first()[0], ceiling)
+    return totals.select("source", (target / totals.agg(F.sum(target)).first()[0]).alias("weight"))
 
 
 def schedule_sources(
@@ -54,102 +51,99 @@ def schedule_sources(
 ) -> DataFrame:
     """Schedule documents (``doc_id``, ``source``, ``size``) so that sizes follow the ``weights``.
 
-    Sizes may be in any unit; with a size of 1 each, blocks count documents. Weights are whole
-    numbers, and the key ``None`` stands for the null source and all that are not named.
+    Sizes may be in any unit; with a size of 1 each, blocks count documents. Weights are rows
+    (``source``, ``weight``) or a mapping, and only their proportions matter. The weight of the null
+    source stands for it and all that are not named.
 
     Returns a row for each part of a document that lies in one block: ``doc_id``, ``source``, the
     part's ``start`` and ``length`` in the document, its ``block`` in the source and ``offset`` in
     the block, the source's ``target_share``, the block's ``release``, ``deadline`` and ``slot``,
-    and ``in_mix``. The mix ends at the first slot whose source has run out. Later blocks keep their
-    slots, in which the remaining sources still have their proportions among themselves.
+    and ``in_mix``. The mix ends at the first slot whose source has run out. Later blocks still get
+    slots, in which the remaining sources have their proportions among themselves.
 
     A source without a positive weight has null slots and is not in the mix, and a weighted source
     without documents gives up its share. Equal deadlines go to the source whose name sorts first. A
     null or negative size counts as 0, and gives one part without length. Repeated rows and rows
     without an id are scheduled like any other. Other columns are ignored; no rows give no rows.
     """
-    if any(weight < 0 for weight in weights.values()) or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"weights must not be negative, and must sum to at most {MAX_PERIOD}")
-    spark = sized.sparkSession
-    names = [*sorted(name for name in weights if name is not None), None]
-    parts = materialize(_cut_into_blocks(sized, names[:-1], block_size, seed))
-
-    blocks = dict(parts.groupBy("stream").agg(F.max("block") + 1).collect())
-    active = [weights.get(name, 0) * (stream in blocks) for stream, name in enumerate(names)]
-    period = sum(active)
-    turns = F.broadcast(materialize(pfair_period(spark, active)))
-    block, weight = F.col("block"), F.nullif(F.lit(active)[F.col("stream")], F.lit(0))
-
-    def with_slots(rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("turn", block % weight).join(turns, ["stream", "turn"], "left")
-        return placed.withColumn("slot", floor_div(block, weight) * period + F.col("slot"))
-
-    missing = with_slots(parts.groupBy("stream").agg((F.max(block) + 1).alias("block")))
-    return with_summary(with_slots(parts), missing.agg(F.min("slot").alias("end"))).select(
+    parts = materialize(_cut_into_blocks(_with_weights(sized, weights), block_size, seed))
+    blocks = _block_windows(parts).withColumn("unnamed", F.isnull("stream"))
+    slots = materialize(earliest_deadline_slots(blocks, ties=["unnamed", "stream"]))
+    end = slots.where("missing").agg(F.min("slot").alias("end"))
+    return with_summary(join_groups(parts, slots, ["stream", "block"], "left"), end).select(
         "doc_id",
         "source",
         "start",
         "length",
         "block",
         "offset",
-        F.coalesce(weight / max(period, 1), F.lit(0.0)).alias("target_share"),
-        _release(block, weight, period).alias("release"),
-        _deadline(block, weight, period).alias("deadline"),
+        F.coalesce("target_share", F.lit(0.0)).alias("target_share"),
+        "release",
+        "deadline",
         "slot",
         F.coalesce(F.col("slot") < F.col("end"), F.lit(False)).alias("in_mix"),
     )
 
 
-def pfair_period(spark: SparkSession, weights: Sequence[int]) -> DataFrame:
-    """One period of the schedule: each ``slot``, its ``stream`` and that stream's ``turn``."""
-    period = sum(weights)
-
-    def fill_slot(state: Column, now: Column) -> Column:
-        def due(weight: Column, block: Column) -> Column:
-            released = F.when(weight > 0, _release(block, weight, period) <= now)
-            return F.when(released, _deadline(block, weight, period))
-
-        def serve(stream: Column) -> Column:
-            sent = F.transform(state.sent, lambda blocks, at: blocks + (at == stream).cast("int"))
-            turn = F.struct(stream.alias("stream"), state.sent[stream].alias("turn"))
-            return F.struct(sent.alias("sent"), F.concat(state.slots, F.array(turn)).alias("slots"))
-
-        deadlines = F.zip_with(F.lit(list(weights)), state.sent, due)
-        return let(F.array_position(deadlines, F.array_min(deadlines)).cast("int") - 1, serve)
-
-    before = F.struct(F.array_repeat(F.lit(0), len(weights)), F.array()).cast(
-        "struct<sent array<int>, slots array<struct<stream int, turn int>>>"
+def _with_weights(sized: DataFrame, weights: Weights) -> DataFrame:
+    """The documents with their ``weight`` and ``stream``, which is the source if that is named."""
+    if isinstance(weights, Mapping):
+        rows = [(name, float(weight)) for name, weight in weights.items()]
+        weights = small_frame(sized.sparkSession, rows, "source string, weight double")
+    source, weight = F.col("source"), F.col("weight").cast("double")
+    count, sources, valid, unnamed = weights.agg(
+        F.count("*"),
+        F.count_distinct(F.struct(source)),
+        F.count_if((weight >= 0) & (weight < math.inf)),
+        F.max(F.when(source.isNull(), weight)),
+    ).first()
+    if not count == sources == valid:
+        raise ValueError("a source must have one weight, which is finite and not negative")
+    named = weights.select(source, source.alias("stream"), weight.alias("weight"))
+    docs = sized.select("doc_id", "source", "size")
+    weighted = lookup(docs, named, "source", "left", spread_by=["doc_id", "size"])
+    return weighted.withColumn("weight", F.coalesce("weight", F.lit(unnamed or 0.0)))
+
+
+def _block_windows(parts: DataFrame) -> DataFrame:
+    """The release and deadline of each weighted block, and of each stream's first ``missing`` one."""
+    block, weight = F.col("block"), F.col("weight")
+    blocks = parts.where(weight > 0).select("stream", "weight", "block")
+    missing = materialize(blocks.groupBy("stream", "weight").agg((F.max(block) + 1).alias("block")))
+    total, longest = missing.agg(F.sum(weight), F.max((block + 1) / weight)).first()
+    if total and total * longest >= 2**WHOLE_BITS:
+        raise ValueError("a weight is so small that its slots do not fit 64-bit integers")
+
+    # A power of two makes the weights whole and keeps their proportions. The rest is then done in
+    # integers, where no rounding can move a release or a deadline by a slot.
+    whole = F.ceil(weight * 2.0 ** (WHOLE_BITS - math.frexp(total or 1)[1]))
+    period = missing.agg(F.sum(whole)).first()[0] or 1
+    elapsed = block.cast("decimal(38, 0)") * period
+    present = blocks.distinct().withColumn("missing", F.lit(False))
+    return present.unionByName(missing.withColumn("missing", F.lit(True))).select(
+        "stream",
+        "block",
+        "missing",
+        (whole / period).alias("target_share"),
+        F.call_function("div", elapsed, whole).alias("release"),
+        F.call_function("div", elapsed + period + whole - 1, whole).alias("deadline"),
     )
-    clock = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    slots = F.posexplode(F.aggregate(clock, before, fill_slot).slots).alias("slot", "served")
-    return spark.range(0, 1, 1, 1).select(slots).select("served.*", "slot")
-
-
-def _release(block: Column, weight: Column, period: int) -> Column:
-    return floor_div(block * period, weight)
-
-
-def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return ceil_div((block + 1) * period, weight)
 
 
 def _size() -> Column:
     return F.greatest(F.col("size").cast("bigint"), F.lit(0))
 
 
-def _cut_into_blocks(
-    sized: DataFrame, names: Sequence[str], block_size: int, seed: int
-) -> DataFrame:
-    """The documents' parts. ``stream`` is a source's place in ``names``, or the place after."""
-    place = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("source"))
-    stream = F.when(place > 0, place - 1).otherwise(len(names)).cast("int")
+def _cut_into_blocks(sized: DataFrame, block_size: int, seed: int) -> DataFrame:
+    """The parts of documents that have a ``stream`` and a ``weight``."""
     # The leading bits of the shuffling hash cut even the largest source into even slices.
     slice_bits = (SLICES_PER_TASK * shuffle_width(sized.sparkSession)).bit_length()
     drawn = sized.select(
         "doc_id",
         "source",
         _size().alias("size"),
-        stream.alias("stream"),
+        "stream",
+        "weight",
         F.xxhash64(F.lit(seed), "doc_id", _size()).alias("draw"),
     ).withColumn(SLICE, F.shiftright("draw", 64 - slice_bits))
     order = ["draw", "doc_id", "source", "size"]
@@ -163,6 +157,7 @@ def _cut_into_blocks(
         "doc_id",
         "source",
         "stream",
+        "weight",
         "block",
         (part_begin - begin).alias("start"),
         (F.least(end, block_begin + block_size) - part_begin).alias("length"),

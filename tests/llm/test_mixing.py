@@ -1,13 +1,16 @@
+import heapq
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 
-from martwright.llm.mixing import pfair_period, schedule_sources, tempered_weights
+from martwright.llm.deadlines import earliest_deadline_slots
+from martwright.llm.mixing import schedule_sources, tempered_weights
 from martwright.sources.scratch import small_frame
 from tests.llm.corpora import with_clashes
-from tests.support import records
+from tests.support import records, session_settings
 
 
 def sized(spark, rows):
@@ -23,9 +26,52 @@ def assert_within_a_block(served, weights):
 
 @pytest.mark.parametrize("weights", [[1], [5, 5, 5], [97, 1, 0, 1, 1], [13, 8, 21, 34, 2, 55]])
 def test_no_source_is_ever_a_block_from_its_target(spark, weights):
-    slots = records(pfair_period(spark, weights).orderBy("slot"))
-    assert len(slots) == sum(weights)
-    assert_within_a_block([slot["stream"] for slot in slots], dict(enumerate(weights)))
+    named = {str(place): weight for place, weight in enumerate(weights)}
+    docs = sized(spark, [(int(name), name, weight) for name, weight in named.items()])
+    slots = records(schedule_sources(docs, named, block_size=1).where("in_mix").orderBy("slot"))
+    assert [slot["slot"] for slot in slots] == list(range(sum(weights)))
+    assert_within_a_block([slot["source"] for slot in slots], named)
+
+
+def test_slots_are_those_of_serving_the_earliest_deadline_slot_by_slot(spark):
+    rng = random.Random(7)
+    releases = [0] * 50 + [rng.randrange(900) for _ in range(700)] + [5000] * 3
+    jobs = [(job, at, at + rng.choice([1, 3, 40, 900])) for job, at in enumerate(releases)]
+    expected, waiting, arriving = {}, [], defaultdict(list)
+    for job, release, deadline in jobs:
+        arriving[release].append((deadline, job))
+    for slot in range(5003):
+        for entry in arriving[slot]:
+            heapq.heappush(waiting, entry)
+        if waiting:
+            expected[heapq.heappop(waiting)[1]] = slot
+
+    rows = small_frame(spark, jobs, "job bigint, release bigint, deadline bigint")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = earliest_deadline_slots(rows, ["job"], band_jobs=4)
+        assert dict(placed.select("job", "slot").collect()) == expected
+
+
+def test_a_hot_source_is_damped_beside_thousands_of_small_ones(spark):
+    small = [None, *(f"small {n}" for n in range(11_999))]
+    docs = sized(spark, [(-1, "hot", 120_000), *((n, name, 20) for n, name in enumerate(small))])
+    parts = records(schedule_sources(docs, tempered_weights(docs), block_size=10))
+
+    roots = {"hot": math.sqrt(120_000)} | dict.fromkeys(small, math.sqrt(20))
+    scale = math.fsum(roots.values())
+    shares = {part["source"]: part["target_share"] for part in parts}
+    assert shares["hot"] < 0.01
+    assert shares == pytest.approx({name: root / scale for name, root in roots.items()})
+    assert all(part["release"] <= part["slot"] < part["deadline"] for part in parts)
+    assert len({part["slot"] for part in parts}) == len(parts) == 36_000
+
+    mix, sent = {part["slot"]: part["source"] for part in parts if part["in_mix"]}, Counter()
+    for slot in range(len(mix)):
+        source = mix[slot]
+        assert slot * shares[source] - 1 < sent[source] < (slot + 1) * shares[source]
+        sent[source] += 1
+    assert sent.keys() == shares.keys()
+    assert all(abs(sent[name] - len(mix) * share) < 1 for name, share in shares.items())
 
 
 def test_documents_fill_blocks_that_follow_the_weights(spark):
@@ -59,7 +105,8 @@ def test_documents_fill_blocks_that_follow_the_weights(spark):
 
 def test_tempered_weights_follow_the_root_of_the_size(spark):
     rows = [(1, "large", 900), (2, "small", 400)]
-    assert tempered_weights(sized(spark, rows)) == {"large": 600, "small": 400}
+    weights = dict(tempered_weights(sized(spark, rows)).collect())
+    assert weights == pytest.approx({"large": 0.6, "small": 0.4}, rel=1e-12)
 
 
 def test_no_documents(spark):
