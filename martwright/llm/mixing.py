@@ -32,18 +32,30 @@ def tempered_weights(sized: DataFrame, exponent: float = 0.5, max_boost: float =
     """Weights for documents (``source``, ``size``) that damp large sources and favour small ones.
 
     Returns ``source`` and ``weight`` for every source, the null one included; the weights sum to 1.
-    A source's weight follows its total size to the power ``exponent``, but stops at about
-    ``max_boost`` times its own share, so that a tiny source cannot end the mix early. A source of
-    size 0 has weight 0, unless all are of size 0 and so weigh the same.
+    A source's weight follows its total size to the power ``exponent``, but stops at ``max_boost``
+    times its own share, so that a tiny source cannot end the mix early. What it gives up goes to
+    the sources below their ceiling. A source of size 0 has weight 0, unless all are of size 0 and
+    so weigh the same.
     """
+    if max_boost < 1:
+        raise ValueError("weights cannot sum to 1 if max_boost is below 1")
     totals = materialize(sized.groupBy("source").agg(F.sum(_size()).alias("size")))
     whole, sources = totals.agg(F.sum("size"), F.count("*")).first()
     if not whole:
         return totals.select("source", F.lit(1 / max(sources, 1)).alias("weight"))
     share = F.col("size") / whole
     tempered, ceiling = F.when(share > 0, share**exponent).otherwise(0.0), max_boost * share
-    target = F.least(tempered / totals.agg(F.sum(tempered)).first()[0], ceiling)
-    return totals.select("source", (target / totals.agg(F.sum(target)).first()[0]).alias("weight"))
+
+    # Sharing out what is left may lift more sources to their ceiling, so repeat until none is.
+    scale = 0.0
+    while True:
+        capped = scale * tempered >= ceiling
+        taken, free = totals.agg(
+            F.sum(F.when(capped, ceiling).otherwise(0.0)), F.sum(F.when(~capped, tempered))
+        ).first()
+        scale = max(scale, (1 - taken) / free) if free else scale
+        if totals.where(~capped & (scale * tempered >= ceiling)).isEmpty():
+            return totals.select("source", F.least(scale * tempered, ceiling).alias("weight"))
 
 
 def schedule_sources(
@@ -106,7 +118,7 @@ def _with_weights(sized: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _block_windows(parts: DataFrame) -> DataFrame:
-    """The release and deadline of each weighted block, and of each stream's first ``missing`` one."""
+    """Release and deadline of each weighted block, and of each stream's first ``missing`` one."""
     block, weight = F.col("block"), F.col("weight")
     blocks = parts.where(weight > 0).select("stream", "weight", "block")
     missing = materialize(blocks.groupBy("stream", "weight").agg((F.max(block) + 1).alias("block")))

@@ -109,6 +109,22 @@ def test_tempered_weights_follow_the_root_of_the_size(spark):
     assert weights == pytest.approx({"large": 0.6, "small": 0.4}, rel=1e-12)
 
 
+def test_what_a_capped_source_gives_up_lifts_no_other_above_its_ceiling(spark):
+    rows = [(1, "large", 890), (2, "medium", 100), (3, "small", 10), (4, "blank", 0)]
+    weights = dict(tempered_weights(sized(spark, rows), max_boost=2.4).collect())
+    assert weights == pytest.approx({"large": 0.736, "medium": 0.24, "small": 0.024, "blank": 0})
+
+
+def test_tiny_sources_get_exactly_their_ceiling(spark):
+    docs = sized(spark, [(1, "large", 9996), (2, "small", 3), (3, None, 1)])
+    parts = records(schedule_sources(docs, tempered_weights(docs), block_size=1))
+    shares = {part["source"]: part["target_share"] for part in parts}
+    assert shares == pytest.approx({"large": 0.9992, "small": 0.0006, None: 0.0002}, rel=1e-12)
+    assert all(part["release"] <= part["slot"] < part["deadline"] for part in parts)
+    mixed = Counter(part["source"] for part in parts if part["in_mix"])
+    assert mixed["small"] == 3 and mixed[None] == 1 and mixed.total() >= 5000
+
+
 def test_no_documents(spark):
     nothing = sized(spark, [])
     assert schedule_sources(nothing, tempered_weights(nothing)).isEmpty()

@@ -49,6 +49,14 @@ def test_the_classifier_keeps_whole_rows_without_a_shuffle(spark, samples, capsy
     assert Counter(sorted_rows(kept)) == Counter(2 * sorted_rows(accepted))
 
 
+def test_the_mix_keeps_sources_with_a_tiny_share_of_the_text(spark, tmp_path):
+    sources = ["large"] * 9996 + ["small"] * 3 + ["tiny"]
+    rows = [(doc, "x" * 4096, None, source, 4096) for doc, source in enumerate(sources)]
+    mixed = corpus_pipeline.mix_sources(spark, small_frame(spark, rows, SCHEMA), str(tmp_path))
+    kept = Counter(dict(mixed.groupBy("source").count().collect()))
+    assert kept["tiny"] == 1 and kept["small"] == 3 and kept.total() >= 5000
+
+
 def test_every_stage_takes_odd_rows(spark, samples):
     rows = [(*row, None, [None, "web"][n % 2], None) for n, row in enumerate(ODD_ROWS)]
     docs = with_clashes(small_frame(spark, rows * 2, SCHEMA))
