@@ -1,10 +1,7 @@
 """Minimum bin slack packing (Gupta and Ho, 1999; Fleszar and Hindi, 2002)."""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 
 def fullest_combination(stock: Counter, available: int, room: int) -> list[int]:
@@ -31,36 +28,44 @@ def fullest_combination(stock: Counter, available: int, room: int) -> list[int]:
     return chosen
 
 
-def fill_bins(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
-    """The lengths in each bin: the longest one left, and the fullest combination beside it."""
-    stock = Counter(lengths)
+def fill_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+    """The lengths in a bin, and how many bins in a row are filled so, from each length's count.
+
+    A bin takes the longest length left, and the fullest combination beside it. That choice stays
+    the same while its lengths last, so the work depends on the capacity and not on the counts.
+    """
+    stock = +Counter(counts)
     available = sum(1 << length for length in stock)
 
-    def take(length: int) -> int:
+    def take(length: int, pieces: int = 1) -> int:
         nonlocal available
-        stock[length] -= 1
+        stock[length] -= pieces
         if not stock[length]:
-            available ^= 1 << length
+            available &= ~(1 << length)
         return length
 
     while available:
         longest = take(available.bit_length() - 1)
-        yield [longest, *map(take, fullest_combination(stock, available, capacity - longest))]
+        beside = fullest_combination(stock, available, capacity - longest)
+        contents = Counter([longest, *map(take, beside)])
+        more = min(stock[length] // copies for length, copies in contents.items())
+        for length, copies in contents.items():
+            take(length, more * copies)
+        yield contents, 1 + more
 
 
-def place_pieces(pieces: pa.Table, capacity: int, pools: int) -> pa.Table:
-    """Give each ``row`` of one ``pool`` its ``sequence_id`` and ``offset``, by its ``length``."""
-    pieces = pieces.sort_by("serial")
-    lengths, pool = pieces["length"].to_pylist(), pieces["pool"][0].as_py()
-    waiting = defaultdict(list)
-    for place in reversed(range(len(lengths))):
-        waiting[lengths[place]].append(place)
+def plan_runs(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
+    """Where the pieces go, as (length, first, last, copies, sequence, offset).
 
-    sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
-    for number, contents in enumerate(fill_bins(lengths, capacity)):
+    The pieces of a length are numbered from 1. Those from ``first`` to ``last`` go, ``copies`` at a
+    time, to the bins from ``sequence`` on, where they lie side by side from ``offset``.
+    """
+    placed, sequence = Counter(), 0
+    for contents, bins in fill_bins(counts, capacity):
         offset = 0
-        for length in contents:
-            place = waiting[length].pop()
-            sequence_ids[place], offsets[place] = number * pools + pool, offset
-            offset += length
-    return pa.table({"row": pieces["row"], "sequence_id": sequence_ids, "offset": offsets})
+        for length, copies in contents.items():
+            first = placed[length] + 1
+            placed[length] += bins * copies
+            yield length, first, placed[length], copies, sequence, offset
+            offset += length * copies
+        sequence += bins

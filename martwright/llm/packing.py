@@ -1,21 +1,22 @@
 """Packing documents into training sequences by minimum bin slack.
 
-Only documents longer than a sequence are cut. The pieces are dealt at random into pools of bounded
-size, which tasks pack one bin at a time. Each pool is a fair sample of all lengths, so the pools
-pack almost as tightly as the whole corpus would.
+Only documents longer than a sequence are cut. The method needs just the number of pieces of each
+length, and there are no more lengths than a sequence has tokens. So one plan is made for the whole
+corpus, and each piece finds its place in it from its number among the pieces of its length.
 """
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martwright.llm.corpus import store, text_bytes, with_id_field
-from martwright.llm.kernels.bin_slack import place_pieces
+from martwright.llm.expressions import floor_div
+from martwright.llm.kernels.bin_slack import plan_runs
 from martwright.llm.kernels.token_ids import encode_pieces
 from martwright.llm.tokenizer_files import read_tokenizer, share_tokenizer
+from martwright.operators.ordered import SLICE, running_sums
+from martwright.sources.scratch import small_frame
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -41,7 +42,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 32_7
     Returns every row, and so none for none, with ``sequence_id`` and ``offset`` added in place of
     any columns of these names. Offsets in a sequence start at 0 and leave no gaps. Equal lengths,
     repeated rows among them, are placed in the order in which they were read. A length that is
-    null, below 1 or above the capacity is an error. A task holds about ``pool_pieces`` rows.
+    null, below 1 or above the capacity is an error. Pieces are numbered in pools of at most
+    ``pool_pieces`` rows, which spread the work and have no effect on the result.
     """
     pieces = pieces.drop("sequence_id", "offset")
     numbered = store(
@@ -49,19 +51,27 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 32_7
             F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("serial")
         )
     )
-    count, fitting = numbered.agg(
-        F.count("*"), F.count_if(F.col("length").between(1, capacity))
-    ).first()
-    if fitting < count:
-        raise ValueError(f"{count - fitting} pieces do not have a length from 1 to {capacity}")
+    length, number = F.col("length"), F.col("number")
+    counts = dict(numbered.groupBy(F.when(length.between(1, capacity), length)).count().collect())
+    if None in counts:
+        raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
 
-    pools = max(1, math.ceil(count / pool_pieces))
-    placed = StructType.fromDDL("sequence_id bigint, offset bigint").add(numbered.schema["row"])
+    runs = small_frame(
+        pieces.sparkSession,
+        plan_runs(counts, capacity),
+        "length bigint, first bigint, last bigint, copies bigint, sequence bigint, offset bigint",
+    )
+    pooled = numbered.withColumn(SLICE, floor_div(F.col("serial"), pool_pieces))
+    place, copies = number - F.col("first"), F.col("copies")
     return (
-        numbered.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools)))
-        .groupBy("pool")
-        .applyInArrow(lambda pool: place_pieces(pool, capacity, pools), placed)
-        .select("row.*", "sequence_id", "offset")
+        running_sums(pooled, ["length"], ["serial"], number=F.lit(1))
+        .join(F.broadcast(runs), "length")
+        .where(number.between(F.col("first"), F.col("last")))
+        .select(
+            "row.*",
+            (F.col("sequence") + floor_div(place, copies)).alias("sequence_id"),
+            (F.col("offset") + place % copies * length).alias("offset"),
+        )
     )
 
 

@@ -27,7 +27,28 @@ def test_the_combination_is_the_fullest_of_all(lengths, room):
 def test_bins_are_nearly_as_few_as_the_total_allows():
     rng = random.Random(9)
     lengths = [min(2048, math.ceil(rng.lognormvariate(5.5, 1))) for _ in range(5000)]
-    assert len(list(fill_bins(lengths, 2048))) <= 1.005 * math.ceil(sum(lengths) / 2048)
+    used = sum(bins for _, bins in fill_bins(Counter(lengths), 2048))
+    assert used <= 1.005 * math.ceil(sum(lengths) / 2048)
+
+
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 30), max_size=12))
+def test_repeating_a_bin_is_the_same_as_searching_for_each(counts):
+    stock = Counter(counts)
+    for contents, bins in fill_bins(counts, 40):
+        for _ in range(bins):
+            longest = max(stock)
+            stock -= Counter([longest])
+            beside = fullest_combination(stock, sum(1 << length for length in stock), 40 - longest)
+            stock -= Counter(beside)
+            assert contents == Counter([longest, *beside])
+    assert not stock
+
+
+def test_pieces_that_fill_a_sequence_meet_whatever_their_pools(spark):
+    pieces = small_frame(spark, [(length,) for length in range(1, 255)] * 2, "length bigint")
+    packed = pack_pieces(pieces, capacity=255, pool_pieces=20)
+    filled = dict(packed.groupBy("sequence_id").sum("length").collect())
+    assert filled == dict.fromkeys(range(254), 255)
 
 
 def test_sequences_hold_every_id_once_without_gaps(spark):
