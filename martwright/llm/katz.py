@@ -3,7 +3,8 @@
 No word or n-gram is pruned, and the model is never broadcast. Words get ids by a join, and n-grams
 of ids are spread by hash over shards of bounded size. A block of text sends each shard one packet
 with its distinct n-grams, so even the commonest n-gram is asked for only once by each block. The
-answers come back to the block, which runs the recursion for each token (``kernels.backoff``).
+answers come back to the block, which runs the recursion for each token (``kernels.backoff``). When
+a model is fitted, the packets that count the longest n-grams also ask for them.
 
 A model is a folder of Parquet tables: ``vocabulary``, ``counts`` and ``weights``, the last two
 partitioned by n-gram length with a row for each shard, and ``summary``, which is written last.
@@ -37,10 +38,12 @@ from martwright.llm.kernels.backoff import (
 )
 from martwright.llm.kernels.ngrams import PACKET, apply_word_ids, split_into_blocks
 from martwright.operators.ordered import running_sums, slice_by_range
+from martwright.session import shuffle_width
 from martwright.sources.scratch import scratch_scope, small_frame, work_location
 
 BLOCK_BYTES = 8 << 20
 SHARD_TOKENS = 1 << 20
+TASK_WORDS = 1 << 18
 PACKETS = from_arrow_schema(PACKET)
 
 
@@ -71,15 +74,23 @@ class KatzModel:
             encoded = store(_with_word_ids(blocks, self.vocabulary), location)
         return self.score_blocks(encoded)
 
-    def score_blocks(self, blocks: DataFrame) -> DataFrame:
-        """Score text that is already in blocks of this model's word ids."""
+    def score_blocks(self, blocks: DataFrame, longest: DataFrame | None = None) -> DataFrame:
+        """Score text that is already in blocks of this model's word ids.
+
+        ``longest`` has the answers about the blocks' longest n-grams, if fitting gave them.
+        """
         model = self.summary
+        orders = model.orders if longest is None else model.orders[:-1]
         stored = self.counts.withColumn("is_weights", F.lit(False)).unionByName(
             self.weights.withColumn("is_weights", F.lit(True))
         )
-        questions = blocks.mapInArrow(partial(ask_for_ngrams, model=model), PACKETS)
+        stored = stored.where(F.col("n") <= len(orders))
+        ask = partial(ask_for_ngrams, orders=orders, shards=model.shards)
+        questions = blocks.mapInArrow(ask, PACKETS)
         met = stored.groupBy("shard", "n").cogroup(questions.groupBy("shard", "n"))
-        answers = store(met.applyInArrow(answer, PACKETS))
+        answers = store(met.applyInArrow(lambda rows, asked: answer(rows, asked, model), PACKETS))
+        if longest is not None:
+            answers = answers.unionByName(longest)
         schema = with_id_field(
             blocks.select(F.explode("doc_ids").alias("doc_id")),
             "n_tokens bigint, n_known bigint, unigram_score double, score double",
@@ -111,8 +122,8 @@ def fit_and_score(
         blocks = _word_blocks(docs, F.lit(training), block_bytes)
         vocabulary = store(_vocabulary(blocks), f"{location}/vocabulary")
         encoded = store(_with_word_ids(blocks, vocabulary), encoded_location)
-    _fit(encoded, vocabulary, location, order, shard_tokens)
-    return KatzModel(spark, location).score_blocks(encoded)
+    longest = _fit(encoded, vocabulary, location, order, shard_tokens)
+    return KatzModel(spark, location).score_blocks(encoded, longest)
 
 
 def _word_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
@@ -141,15 +152,19 @@ def _vocabulary(blocks: DataFrame) -> DataFrame:
 def _with_word_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     # A word is listed once in a block however often it is used, so no word is a hot key.
     words = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word"))
-    known = words.join(vocabulary, "word").select("asker", "place", "word_id")
+    # Each task hashes a bounded part of the vocabulary, so the blocks' words need no sorting.
+    tasks = max(shuffle_width(blocks.sparkSession), math.ceil(vocabulary.count() / TASK_WORDS))
+    ids = vocabulary.repartition(tasks, "word").hint("shuffle_hash")
+    known = words.repartition(tasks, "word").join(ids, "word").select("asker", "place", "word_id")
     streams = blocks.drop("words", "counts")
     met = streams.groupBy("block").cogroup(known.groupBy("asker"))
-    return met.applyInArrow(apply_word_ids, streams.schema)
+    return met.applyInArrow(apply_word_ids, StructType([*streams.schema]).add("word_ids", "binary"))
 
 
 def _fit(
     blocks: DataFrame, vocabulary: DataFrame, location: str, order: int, shard_tokens: int
-) -> None:
+) -> DataFrame:
+    """Store the model, and return packets with the counts of each block's longest n-grams."""
     spark = blocks.sparkSession
     # Distinct counts sum to at most the number of tokens N, so there are fewer than sqrt(2 N).
     steps = vocabulary.groupBy("count").agg(F.min("word_id").alias("first"), F.count("*").alias("n"))
@@ -160,8 +175,11 @@ def _fit(
     shards = max(1, math.ceil(tokens / shard_tokens))
 
     partial_counts = blocks.mapInArrow(partial(count_ngrams, order=order, shards=shards), PACKETS)
-    merged = partial_counts.groupBy("shard", "n").applyInArrow(merge_counts, from_arrow_schema(COUNTS))
-    counts = store(merged, f"{location}/counts", ["n"])
+    merged = partial_counts.groupBy("shard", "n").applyInArrow(
+        lambda packets: merge_counts(packets, order), from_arrow_schema(COUNTS)
+    )
+    merged = store(merged.withColumn("answer", F.isnull("spectrum").cast("int")), None, ["answer"])
+    counts = store(merged.where("answer = 0").drop("answer"), f"{location}/counts", ["n"])
 
     discounts = [good_turing_discounts(spectrum) for spectrum in _spectra(counts, order)]
     freed = np.take(discounts[0], word_counts, mode="clip") / UNIT @ words
@@ -176,6 +194,7 @@ def _fit(
     store(weights, f"{location}/weights", ["n"])
     summary = small_frame(spark, [(json.dumps(asdict(model)),)], "summary string")
     summary.write.parquet(f"{location}/summary")
+    return merged.where("answer = 1").select(PACKETS.names)
 
 
 def _spectra(counts: DataFrame, order: int) -> list[list[int]]:

@@ -16,20 +16,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from martwright.llm.kernels.batches import offsets_of
+from martwright.llm.kernels.batches import offsets_of, places_in_runs
 from martwright.llm.kernels.ngrams import (
     PACKET,
     Block,
     blocks_in,
     deal_out,
     find,
+    gather,
     group_rows,
     pack,
+    rows_of_order,
     shards_of,
     sum_by,
-    unpack,
     unpack_order,
 )
+from martwright.llm.kernels.varints import read_runs, write_runs
 
 RELIABLE_COUNT = 6
 # Discounts are whole multiples of 1 / UNIT, so their sums are exact in any order.
@@ -72,28 +74,49 @@ class Summary:
     def orders(self) -> range:
         return range(1, len(self.discounts) + 1)
 
+    def facts(self, n: int) -> int:
+        """How many numbers an ``n``-gram has: its count, and a weight if it can be a context."""
+        return 2 if n < len(self.discounts) else 1
+
     def freed(self, n: int, counts: np.ndarray) -> np.ndarray:
         """The discounts of ``n``-grams with these counts, times ``UNIT``."""
         return np.take(self.discounts[n - 1], counts, mode="clip")
 
 
 def count_ngrams(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator:
-    """Packets with the n-gram counts of each block's training documents."""
+    """Packets with all n-grams of each block, and their counts in its training documents."""
     for block in blocks_in(batches):
         for n in range(1, order + 1):
-            ends = block.ends(n)
-            ends = ends[block.training[ends]]
-            yield deal_out(block.number, block.grams(n, ends), [np.ones_like(ends)], shards)
+            grams, numbers = block.ngrams(n)
+            counts = np.bincount(numbers[block.training], minlength=len(grams[0]) + 1)[:-1]
+            yield deal_out(block.number, grams, [counts], shards)
+
 
+def merge_counts(packets: pa.Table, order: int) -> pa.Table:
+    """Sum the packets of one shard and order, and count how often each small count occurs.
 
-def merge_counts(packets: pa.Table) -> pa.Table:
-    """Sum the packets of one shard and order, and count how often each small count occurs."""
+    The longest n-grams are no contexts and get no weights, so their packets are answered at once,
+    in further rows that have no ``spectrum``.
+    """
     shard, n = packets["shard"][0].as_py(), packets["n"][0].as_py()
-    rows = unpack_order(packets, n, n + 1)
-    rows = sum_by(rows[:n], rows[n:])
-    spectrum = np.bincount(np.minimum(rows[n], RELIABLE_COUNT + 1), minlength=RELIABLE_COUNT + 2)
-    merged = {"shard": shard, "n": n, "rows": pack(rows), "spectrum": spectrum}
-    return pa.Table.from_pylist([merged], COUNTS)
+    rows, packet_bounds = gather(packets, n, n + 1)
+    ascending, bounds = group_rows(rows[:n])
+    counts = np.diff(offsets_of(rows[n][ascending])[bounds])
+    results = [COUNTS.empty_table()]
+    if len(seen := np.flatnonzero(counts)):
+        table = pack([*rows[:n].take(ascending[bounds[seen]], axis=1), counts[seen]])
+        small = np.minimum(counts[seen], RELIABLE_COUNT + 1)
+        spectrum = np.bincount(small, minlength=RELIABLE_COUNT + 2)
+        merged = {"shard": shard, "n": n, "rows": table, "spectrum": spectrum}
+        results.append(pa.Table.from_pylist([merged], COUNTS))
+    if n == order:
+        rows[n][ascending] = counts.repeat(np.diff(bounds))
+        results.append(_answered(packets, rows[n:], packet_bounds))
+    return pa.concat_tables(results, promote_options="default")
+
+
+def _answered(questions: pa.Table, facts: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    return questions.drop_columns("rows").append_column("rows", write_runs(facts, bounds))
 
 
 def _suffix_counts(counts: pa.Table, grams: np.ndarray, ladder: Broadcast) -> np.ndarray:
@@ -117,7 +140,8 @@ def context_sums(counts: pa.Table, model: Summary, ladder: Broadcast) -> pa.Tabl
         rows = unpack_order(counts, n, n + 1)
         lower = _suffix_counts(counts, rows[:n], ladder)
         sums = model.freed(n, rows[n]), lower, model.freed(n - 1, lower)
-        packets.append(deal_out(0, rows[: n - 1], sums, model.shards))
+        summed = sum_by(rows[: n - 1], sums)
+        packets.append(deal_out(0, summed[: n - 1], summed[n - 1 :], model.shards))
     return pa.Table.from_batches(packets, PACKET)
 
 
@@ -125,7 +149,7 @@ def backoff_weights(counts: pa.Table, sums: pa.Table, model: Summary, ladder: Br
     """The log10 weight of each n-gram of a shard as a context, in the order of its counts."""
     packets = []
     for shard, n in zip(counts["shard"].to_pylist(), counts["n"].to_pylist()):
-        grams, rows = unpack_order(counts, n, n + 1)[:n], unpack_order(sums, n, n + 3)
+        grams, (rows, _) = unpack_order(counts, n, n + 1)[:n], gather(sums, n, n + 3)
         rows = sum_by(rows[:n], rows[n:])
         contexts, (freed, lower, lower_freed) = rows[:n], rows[n:]
         places = find(grams, contexts)
@@ -138,14 +162,14 @@ def backoff_weights(counts: pa.Table, sums: pa.Table, model: Summary, ladder: Br
     return pa.Table.from_pylist(packets, PACKET)
 
 
-def ask_for_ngrams(batches: Iterator[pa.RecordBatch], model: Summary) -> Iterator:
+def ask_for_ngrams(batches: Iterator[pa.RecordBatch], orders: range, shards: int) -> Iterator:
     """Packets with the distinct n-grams of each block."""
     for block in blocks_in(batches):
-        for n in model.orders:
-            yield deal_out(block.number, block.grams(n, block.ends(n)), [], model.shards)
+        for n in orders:
+            yield deal_out(block.number, block.ngrams(n)[0], [], shards)
 
 
-def answer(stored: pa.Table, questions: pa.Table) -> pa.Table:
+def answer(stored: pa.Table, questions: pa.Table, model: Summary) -> pa.Table:
     """Replace the n-grams asked of one shard and order by their counts and weights."""
     if not len(questions):
         return PACKET.empty_table()
@@ -157,38 +181,39 @@ def answer(stored: pa.Table, questions: pa.Table) -> pa.Table:
     facts = np.zeros((2, table.shape[1] + 1), np.int64)
     facts[0, :-1], facts[1, : len(weights)] = table[n], weights
 
-    asked = [unpack(rows) for rows in questions["rows"].to_pylist()]
-    found = facts[:, find(table[:n], np.hstack(asked))]
-    answers = np.hsplit(found, np.cumsum([grams.shape[1] for grams in asked[:-1]], dtype=int))
-    return questions.drop_columns("rows").append_column("rows", [list(map(pack, answers))])
+    asked, bounds = gather(questions, n, n)
+    found = facts[: model.facts(n)].take(find(table[:n], asked), axis=1)
+    return _answered(questions, found, bounds)
 
 
 def score_block(rows: pa.Table, answers: pa.Table, model: Summary) -> pa.Table:
     """Run the recursion for every token of a block, from single words up, and sum by document."""
     block, answers = Block(rows), answers.sort_by("shard")
 
-    def facts(n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The count and weight of the ``n``-gram that ends at each token."""
-        ends = block.ends(n)
-        grams = block.grams(n, ends)
-        order, bounds = group_rows([shards_of(grams, model.shards), *grams])
-        found = np.zeros((2, len(block.tokens)), np.int64)
-        found[:, ends[order]] = unpack_order(answers, n, 2).repeat(np.diff(bounds), axis=1)
-        return found[0], found[1].view(np.float64)
+    def facts(n: int) -> list[np.ndarray]:
+        """The count of the ``n``-gram that ends at each token, and its weight if it has one."""
+        grams, numbers = block.ngrams(n)
+        as_dealt, _ = group_rows([shards_of(grams, model.shards)])
+        answered, _ = read_runs(rows_of_order(answers, n), model.facts(n))
+        found = np.zeros((len(answered), len(as_dealt) + 1), np.int64)
+        for column, values in zip(found, answered):
+            column[as_dealt] = values
+        return [column[numbers] for column in found]
 
     def discounted(n: int, counts: np.ndarray, totals: np.ndarray | int) -> np.ndarray:
         return np.log10((counts - model.freed(n, counts) / UNIT) / totals)
 
-    word_counts, weights = facts(1)
-    counts, known = word_counts, word_counts > 0
-    scores = np.full(len(counts), np.log10(model.unknown_share))
-    scores[known] = discounted(1, counts[known], model.tokens)
+    found = facts(1)
+    word_counts, known = found[0], found[0] > 0
+    scores = np.full(len(word_counts), np.log10(model.unknown_share))
+    scores[known] = discounted(1, word_counts[known], model.tokens)
     for n in model.orders[1:]:
-        ends, context_counts = block.ends(n), counts
-        scores[ends] += weights[ends - 1]
-        counts, weights = facts(n)
-        seen = np.flatnonzero(counts)
-        scores[seen] = discounted(n, counts[seen], context_counts[seen - 1])
+        (context_counts, weights), found = found, facts(n)
+        # A document's first n - 2 tokens have no context of n - 1 tokens.
+        has_context = places_in_runs(block.lengths) >= n - 2
+        scores[1:] += np.where(has_context, weights.view(np.float64)[:-1], 0)
+        seen = np.flatnonzero(found[0])
+        scores[seen] = discounted(n, found[0][seen], context_counts[seen - 1])
 
     baseline = np.log10((word_counts + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
     starts = offsets_of(block.lengths)[:-1] + 1

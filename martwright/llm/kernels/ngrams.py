@@ -2,10 +2,13 @@
 
 A block is a stream of tokens from consecutive documents, with a boundary token before the first and
 after each. The boundary is the end of one text and the only context of the next one's first word.
+
+A block has a packet for each shard, so its packets get more and smaller as the corpus grows. They
+are therefore written and read all at once, at a cost that depends only on the n-grams in them. Only
+whole blocks and shards, whose size is fixed, are compressed one by one.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 
 from martwright.llm.kernels.batches import offsets_of, places_in_runs, run_bounds, slices_of
+from martwright.llm.kernels.varints import read_runs, write_runs
 
 UNKNOWN_ID = 0
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -43,10 +47,14 @@ def unpack(packed: bytes) -> np.ndarray:
     return columns.view("<i8")[:, :, 0]
 
 
-def unpack_order(packets: pa.Table, n: int, width: int) -> np.ndarray:
-    """The ``width`` columns of all packets about ``n``-grams, end to end."""
-    chosen = packets["rows"].filter(pc.equal(packets["n"], n))
-    return np.hstack([np.empty((width, 0), np.int64), *map(unpack, chosen.to_pylist())])
+def rows_of_order(packets: pa.Table, n: int) -> pa.ChunkedArray:
+    return packets["rows"].filter(pc.equal(packets["n"], n))
+
+
+def unpack_order(stored: pa.Table, n: int, width: int) -> np.ndarray:
+    """The ``width`` columns that a shard stores about its ``n``-grams."""
+    chosen = rows_of_order(stored, n).to_pylist()
+    return np.hstack([np.empty((width, 0), np.int64), *map(unpack, chosen)])
 
 
 def sort_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -61,10 +69,17 @@ def sort_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def group_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the rows, and the bounds of equal rows in that order."""
+    """The stable order that sorts the rows, and the bounds of equal rows in that order."""
     keys = sort_keys(columns)
-    order = np.argsort(keys)
-    return order, run_bounds(keys[order])
+    # Sorting keys with their places in the low bits is several times quicker than ``argsort``.
+    bits, places = len(keys).bit_length(), np.arange(len(keys))
+    order = places
+    for shift in range(0, int(keys.max(initial=1)).bit_length(), 64 - bits):
+        tagged = keys >> shift << bits | places
+        tagged.view(np.uint64).sort()
+        step = tagged & (1 << bits) - 1
+        keys, order = keys[step], order[step] if shift else step
+    return order, run_bounds(keys)
 
 
 def sum_by(keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> np.ndarray:
@@ -94,13 +109,28 @@ def shards_of(grams: Sequence[np.ndarray], shards: int) -> np.ndarray:
 def deal_out(
     block: int, grams: Sequence[np.ndarray], values: Sequence[np.ndarray], shards: int
 ) -> pa.RecordBatch:
-    """A packet for each shard, with its distinct n-grams in order and their summed values."""
-    rows = sum_by([shards_of(grams, shards), *grams], values)
-    packets = [
-        {"block": block, "shard": rows[0, start], "n": len(grams), "rows": pack(rows[1:, start:end])}
-        for start, end in pairwise(run_bounds(rows[0]))
-    ]
-    return pa.RecordBatch.from_pylist(packets, PACKET)
+    """A packet for each shard, with its share of distinct, ascending n-grams and their values."""
+    homes = shards_of(grams, shards)
+    order, bounds = group_rows([homes])
+    first_words, *rest = (column[order] for column in (*grams, *values))
+    # First words ascend within a packet, so the steps between them are small numbers.
+    starts, steps = bounds[:-1], np.diff(first_words, prepend=0)
+    steps[starts] = first_words[starts]
+    packets = {
+        "block": np.full(len(starts), block),
+        "shard": homes[order[starts]],
+        "n": np.full(len(starts), len(grams), np.int32),
+        "rows": write_runs([steps, *rest], bounds),
+    }
+    return pa.record_batch(packets, PACKET)
+
+
+def gather(packets: pa.Table, n: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` columns that were dealt out about ``n``-grams, and the packets' bounds."""
+    rows, bounds = read_runs(rows_of_order(packets, n), width)
+    climbed = offsets_of(rows[0])
+    rows[0] = climbed[1:] - climbed[bounds[:-1]].repeat(np.diff(bounds))
+    return rows, bounds
 
 
 def split_into_blocks(
@@ -134,11 +164,16 @@ def split_into_blocks(
 
 
 def apply_word_ids(block: pa.Table, known: pa.Table) -> pa.Table:
-    """Replace a block's tokens by the ``word_id`` of their ``place``, where they have one."""
+    """Give a block its ascending ``word_ids``, and make its ``tokens`` places in those.
+
+    ``known`` has the ``word_id`` of each ``place`` among the block's words that has one.
+    """
     [places] = unpack(block["tokens"][0].as_py())
     ids = np.full(places.max() + 1, UNKNOWN_ID)
     ids[known["place"].to_numpy()] = known["word_id"].to_numpy()
-    return block.drop_columns("tokens").append_column("tokens", [[pack([ids[places]])]])
+    ids, ranks = np.unique(ids, return_inverse=True)
+    block = block.drop_columns("tokens").append_column("tokens", [[pack([ranks[places]])]])
+    return block.append_column("word_ids", [[pack([np.diff(ids, prepend=0)])]])
 
 
 class Block:
@@ -147,17 +182,25 @@ class Block:
     def __init__(self, rows: pa.RecordBatch | pa.Table, row: int = 0):
         self.number = rows["block"][row].as_py()
         [self.tokens] = unpack(rows["tokens"][row].as_py())
+        self.word_ids = unpack(rows["word_ids"][row].as_py())[0].cumsum()
         self.lengths = rows["lengths"][row].values.to_numpy()
         training = rows["training"][row].values.to_numpy(zero_copy_only=False)
         self.training = np.append(False, training.repeat(self.lengths))
-        self._longest = np.append(1, places_in_runs(self.lengths) + 2)
-
-    def ends(self, n: int) -> np.ndarray:
-        """The places at which an ``n``-gram ends that lies within one document."""
-        return np.flatnonzero(self._longest >= n)
 
-    def grams(self, n: int, ends: np.ndarray) -> list[np.ndarray]:
-        return [self.tokens[ends - back] for back in reversed(range(n))]
+    def ngrams(self, n: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The distinct ``n``-grams in ascending order, and which of them ends at each token.
+
+        Where none ends within the token's document, that is the number after the last.
+        """
+        if n == 1:
+            return [self.word_ids], self.tokens
+        ends = np.flatnonzero(places_in_runs(self.lengths) >= n - 2) + 1
+        columns = [self.tokens[ends - back] for back in reversed(range(n))]
+        order, bounds = group_rows(columns)
+        first = order[bounds[:-1]]
+        numbers = np.full(len(self.tokens), len(first))
+        numbers[ends[order]] = np.arange(len(first)).repeat(np.diff(bounds))
+        return [self.word_ids[column[first]] for column in columns], numbers
 
 
 def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:

@@ -1,12 +1,16 @@
+import cProfile
 import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm.katz import KatzModel, fit_and_score
+from martwright.llm.kernels import ngrams
 from martwright.llm.kernels.backoff import UNIT, good_turing_discounts
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import sorted_rows
@@ -98,3 +102,33 @@ def test_scores_equal_the_plain_recursion(spark, tmp_path, order):
 def test_a_model_of_nothing(spark, tmp_path, rows):
     scores = fit_and_score(documents(spark, rows), str(tmp_path / "model"), training=False)
     assert sorted_rows(scores) == [(1, 3, 0, 0, 0)] * len(rows)
+
+
+def test_a_model_of_single_words(spark, tmp_path):
+    model = PlainKatz([text for doc, text in ODD_ROWS if doc is not None and doc % 3], 1)
+    location, training = str(tmp_path / "model"), F.col("doc_id") % 3 != 0
+    assert_scores(fit_and_score(documents(spark, ODD_ROWS), location, training, 1), model, ODD_ROWS)
+
+
+def test_more_shards_take_no_more_calls():
+    def calls(shards):
+        grams = list(np.divmod(np.arange(20_000), 100))
+        with cProfile.Profile() as profile:
+            assert len(ngrams.deal_out(0, grams, [], shards)) == shards
+        return sum(entry.callcount for entry in profile.getstats())
+
+    assert 2 * min(calls(2), calls(2)) > calls(1000)
+
+
+@pytest.mark.parametrize("size", [0, 1, 70_000])
+def test_packets_keep_numbers_of_every_size(size):
+    rng = np.random.default_rng(size)
+    numbers = rng.integers(-(2**63), 2**63, (3, size)) >> rng.integers(0, 64, (3, size))
+    grams = ngrams.sum_by(numbers[:2] & 2**30 - 1, [])
+    assert list(zip(*grams)) == sorted(set(zip(*numbers[:2] & 2**30 - 1)))
+    values = numbers[2, : grams.shape[1]]
+    packets = pa.table(ngrams.deal_out(0, grams, [values], 50))
+    rows, bounds = ngrams.gather(packets, 2, 3)
+    assert sorted(zip(*rows)) == list(zip(*grams, values))
+    homes = packets["shard"].to_numpy().repeat(np.diff(bounds))
+    assert homes.tolist() == ngrams.shards_of(rows[:2], 50).tolist()
