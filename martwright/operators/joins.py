@@ -1,5 +1,6 @@
 """Joins that are safe against hot keys and against sides that outgrow a broadcast."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -15,6 +16,7 @@ MAX_HOT_KEYS = 500
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 5
 SALTS_PER_TASK = 4
+ROWS_PER_TASK = 500_000
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:
@@ -27,6 +29,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def tasks_for(*sides: DataFrame) -> int:
+    """How many tasks keep the cores busy and get at most about ``ROWS_PER_TASK`` of these rows.
+
+    Adaptive execution sizes tasks by compressed bytes, which for narrow rows is many millions.
+    """
+    needed = math.ceil(sum(side.count() for side in sides) / ROWS_PER_TASK)
+    return max(needed, sides[0].sparkSession.sparkContext.defaultParallelism)
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The ``xxhash64`` of the keys that hold a large share of the rows, null included.
 
@@ -48,6 +59,7 @@ def lookup(
     *,
     spread_by: str | Sequence[str],
     probe: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, where a key may be hot, to a ``dimension`` with few rows per key.
 
@@ -56,14 +68,21 @@ def lookup(
     are repeated. The salt is a hash, so a retried task sends every row to the same place again.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Where the facts are costly to
-    compute, ``probe`` names a cheaper frame with the same spread of keys.
+    compute, ``probe`` names a cheaper frame with the same spread of keys. At least ``tasks`` tasks
+    share a join that is not broadcast.
     """
+
+    def shuffled(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *by), right.repartition(tasks, *by)
+        return left.join(right, by, how)
+
     keys = _names(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     hot = hot_key_hashes(facts if probe is None else probe, keys)
     if not hot:
-        return facts.join(dimension, keys, how)
+        return shuffled(facts, dimension, keys)
 
     # Both sides must agree on which keys are hot, and a hash depends on the type.
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
@@ -71,7 +90,7 @@ def lookup(
     width = F.when(key_hash.isin(hot), salts).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*_names(spread_by)), width))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return shuffled(salted, repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def join_groups(

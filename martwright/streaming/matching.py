@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.money import line_amount
 from martwright.functions.times import day_of, moment, plus_hours
-from martwright.operators.joins import lookup, stack
+from martwright.operators.joins import lookup, stack, tasks_for
 from martwright.operators.ranges import RangedLog
 from martwright.sources.lake import Lake, StoredTable
 from martwright.sources.scratch import materialize
@@ -92,21 +92,23 @@ class UnshippedOrders:
         )
 
     def apply(self, batch: Batch) -> None:
-        """Check new orders against all dispatches so far, and waiting ones against the new."""
+        """Check new and waiting orders against the dispatches in the id ranges of the batch."""
         orders, dispatches = batch.part("orders"), batch.part("dispatches")
         if batch.is_new_to(self.dispatches.table):
             self.dispatches.append(dispatches, batch.tags)
         if batch.is_new_to(self.waiting):
-            waiting = _stored_like(orders, self.waiting)
-            history = self.dispatches.around(orders)
-            meetings = [(history, orders), (dispatches, waiting)]
+            watched = stack([orders, _stored_like(orders, self.waiting)])
+            history = self.dispatches.around(stack([orders, dispatches], fill_missing=True))
+            tasks = tasks_for(history, watched)
             on_time = (
-                stack(lookup(*sides, "order_id", spread_by="shipment_id") for sides in meetings)
+                lookup(history, watched, "order_id", spread_by="shipment_id", tasks=tasks)
                 .where("shipped_at BETWEEN created_at AND deadline")
                 .select("order_id")
                 .distinct()
             )
-            uncleared = stack([orders, waiting]).join(on_time, "order_id", "left_anti")
+            uncleared = watched.repartition(tasks, "order_id").join(
+                on_time.repartition(tasks, "order_id"), "order_id", "left_anti"
+            )
             self.waiting.replace(uncleared, batch.tags)
         self.alerts.replace(self.overdue())
 

@@ -1,7 +1,8 @@
 """Building small inputs, and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from martwright.sources.lake import StoredTable
 from martwright.sources.schemas import (
     ORDER_CHANGES,
     ORDER_ITEM_CHANGES,
@@ -112,3 +114,20 @@ def session_settings(spark, settings: dict[str, str]):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def plans_written_to(name: str):
+    """Collects the physical plan of every write to the stored table of this name."""
+    plans, write = [], StoredTable._write
+
+    def explain_and_write(table, rows):
+        if table.name == name:
+            with redirect_stdout(io.StringIO()) as plan:
+                rows.explain("formatted")
+            plans.append(plan.getvalue())
+        return write(table, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_write", explain_and_write)
+        yield plans

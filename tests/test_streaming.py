@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the arrival order and wherever they fail."""
 
 import random
+import re
 from datetime import datetime
 from functools import partial
 from itertools import count
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from martwright.operators import upsert
+from martwright.operators import joins, upsert
 from martwright.plain_sql import plain_sql
 from martwright.plans.changes.replica import OrdersReplica
 from martwright.sources.lake import StoredTable
@@ -21,6 +22,7 @@ from tests.support import (
     SPECS,
     arrow_table,
     assert_same_rows,
+    plans_written_to,
     read_export,
     run_sql,
     session_settings,
@@ -155,3 +157,20 @@ def test_a_deadline_that_passes_on_a_quiet_feed_is_reported(spark, exports, lake
     landing.follow(spark, "unshipped_orders", str(tmp_path / "landing"), lake.location, source)
     assert lake.read("alerts.unshipped_orders").isEmpty()
     assert overdue_orders(spark, lake.location).count() == 1
+
+
+def test_unshipped_orders_take_more_tasks_for_more_rows(
+    spark, exports, lake, tmp_path, monkeypatch, no_broadcast
+):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    size = spark.sparkContext.defaultParallelism + 3
+    ids = range(1, DELIVERIES * size + 1)
+    source = exports(
+        orders=[{"status": "paid", "created_at": "2025-01-01"} for _ in ids],
+        shipments=[{"order_id": order, "shipped_at": "2025-02-01"} for order in ids],
+    )
+    deliver(tmp_path / "landing", source, ["orders", "shipments"], 0)
+    with plans_written_to("state.unshipped_waiting") as plans:
+        landing.follow(spark, "unshipped_orders", str(tmp_path / "landing"), lake.location, source)
+    assert set(re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", *plans)) == {str(size)}
+    assert lake.read("alerts.unshipped_orders").count() == size
