@@ -134,3 +134,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, lake):
+    def codecs():
+        return {name.split(".")[-2] for name in lake.table("t").replace(spark.range(3)).inputFiles()}
+
+    assert codecs() == {"zstd"}
+    spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    try:
+        assert codecs() == {"snappy"}
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")

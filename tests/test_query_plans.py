@@ -55,6 +55,13 @@ def test_large_dimensions_are_salted_and_not_broadcast(tables, plan_of, no_broad
         assert re.search(rf"hashpartitioning\({hot_key}#\w+, _salt", plan)
 
 
+def test_order_attributes_are_not_shuffled_with_each_line(spark, awkward, plan_of, no_broadcast):
+    plan = plan_of(enrich_order_items(Tables(spark, awkward)))
+    shuffled_lines = re.findall(r"\) Exchange\nInput (.*order_item_id.*)", plan)
+    assert len(shuffled_lines) == 2
+    assert not re.search("email|created_at|city_name", " ".join(shuffled_lines))
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, tables, plan_of):
     assert re.search(
         r"row_number\(\), 10, Partial", plan_of(top_products_by_country(spark, tables.source))
