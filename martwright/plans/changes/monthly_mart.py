@@ -16,12 +16,18 @@ from martwright.operators.joins import lookup
 from martwright.operators.upsert import partitions_in
 from martwright.plans.changes.replica import OrdersReplica, Replica
 from martwright.plans.marts.facts import enrich_order_items, enrich_orders
+from martwright.session import small_splits
 from martwright.sources.lake import Lake, StoredTable
 from martwright.sources.schemas import ORDER_ITEM_VALUES, ORDER_VALUES
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
 MONTH = "order_month"
+# A page is 64 words of 64 consecutive rows of a file, and its marks take about 1 KB at most.
+_PAGE = ["_file", "_page"]
+MAX_BROADCAST_PAGES = 100_000
+# A task sorts its rows by month to write them, at over ten times their stored size.
+REWRITE_TASK_BYTES = 32 << 20
 
 
 def mart_orders_incremental(
@@ -36,11 +42,11 @@ def mart_orders_incremental(
     seen = OrdersReplica(lake, "state.orders_by_month", columns=())
     seen.seed(tables.orders)
     if not mart.exists():
-        mart.replace(_by_month(enrich_orders(tables.orders, tables), "order_id"))
+        mart.replace(_by_month(enrich_orders(tables.orders, tables)))
 
     news = seen.news(tables.order_changes)
     if not news.isEmpty():
-        entering = _by_month(enrich_orders(news.where(~is_delete()), tables), "order_id")
+        entering = _by_month(enrich_orders(news.where(~is_delete()), tables))
         _rewrite_months(mart, entering, _marker("order_id", order_id=news))
         seen.merge(news)
     return mart.read().drop(MONTH)
@@ -61,7 +67,7 @@ class SalesItemsByMonth:
         self.orders.seed(tables.orders)
         self.lines.seed(tables.order_items)
         if not self.mart.exists():
-            self.mart.replace(_by_month(enrich_order_items(tables), "order_item_id"))
+            self.mart.replace(_by_month(enrich_order_items(tables)))
 
     def refresh(self, order_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
         """Rewrite the months that the changes touch, and return the whole mart."""
@@ -70,10 +76,10 @@ class SalesItemsByMonth:
             marked = _marker("order_item_id", order_id=order_news, order_item_id=line_news)
             lines = marked(self.lines.live_after(line_news))
             lines = materialize(lines.where("touched").drop("touched"))
-            wanted = lines.select("order_id").distinct()
+            wanted = materialize(lines.select("order_id").distinct())
             orders = self.orders.live_after(order_news).join(wanted, "order_id", "left_semi")
             entering = enrich_order_items(self.tables, lines, materialize(orders))
-            _rewrite_months(self.mart, _by_month(entering, "order_item_id"), marked)
+            _rewrite_months(self.mart, _by_month(entering), marked)
             self.orders.merge(order_news)
             self.lines.merge(line_news)
         return self.mart.read().drop(MONTH)
@@ -106,13 +112,35 @@ def _marker(row_id: str, **news: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def _rewrite_months(
     mart: StoredTable, entering: DataFrame, marked: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Swap the touched rows for the entering ones in one commit. Finding them reads only ids."""
-    entering = materialize(entering)
-    leaving = marked(mart.read()).where("touched").drop("touched")
-    months = partitions_in(leaving.unionByName(entering), MONTH)
-    kept = marked(mart.read(months)).where("NOT touched").drop("touched")
-    mart.replace_partitions(kept.unionByName(entering), months)
-
+    """Swap the touched rows for the entering ones in one commit.
 
-def _by_month(rows: DataFrame, row_id: str) -> DataFrame:
-    return rows.withColumn(MONTH, month_of("order_date")).repartitionByRange(MONTH, row_id)
+    Finding them reads only ids, and marks each with a bit for its place in its file. Those marks
+    can be broadcast long after the changed keys cannot, so the rows that stay are not shuffled.
+    """
+    entering = materialize(entering)
+    leaving = marked(_with_places(mart.read())).where("touched")
+    words = leaving.groupBy(MONTH, *_PAGE, "_word").agg(F.bit_or("_bit").alias("bits"))
+    marks = F.map_from_entries(F.collect_list(F.struct("_word", "bits"))).alias("_marks")
+    pages = materialize(words.groupBy(MONTH, *_PAGE).agg(marks))
+    months = partitions_in(pages.select(MONTH).union(entering.select(MONTH)), MONTH)
+    if pages.count() <= MAX_BROADCAST_PAGES:
+        pages = F.broadcast(pages)
+    stored = _with_places(mart.read(months)).join(pages.drop(MONTH), _PAGE, "left")
+    kept = stored.where("(ifnull(try_element_at(_marks, _word), 0) & _bit) = 0")
+    with small_splits(mart.spark, REWRITE_TASK_BYTES):
+        mart.replace_partitions(kept.select(entering.columns).unionByName(entering), months)
+
+
+def _with_places(stored: DataFrame) -> DataFrame:
+    """Add each row's file, page, word and bit. A table without files has no such metadata."""
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    if not stored.inputFiles():
+        file, row = F.lit(""), F.lit(0).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (row % 64).cast("int"))
+    page, word = F.shiftright(row, 12), F.shiftright(row, 6)
+    return stored.withColumns({"_file": file, "_page": page, "_word": word, "_bit": bit})
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Add the month. Every task writes its own files, which spares the wide rows a shuffle."""
+    return rows.withColumn(MONTH, month_of("order_date"))

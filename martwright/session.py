@@ -1,7 +1,8 @@
 """Session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,6 +43,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def small_splits(spark: SparkSession, task_bytes: int) -> Iterator[None]:
+    """Give no task more than ``task_bytes`` of files in the actions that run in the block."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    spark.conf.set(key, min(configured, task_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_together[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
 ) -> list[R]:

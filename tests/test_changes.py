@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from martwright.plans.changes.monthly_mart import mart_orders_incremental, refre
 from martwright.plans.changes.replica import orders_incremental_merge
 from martwright.plans.changes.snapshot_diff import diff_orders
 from martwright.plans.changes.stock import load_stock
-from tests.support import assert_same_rows, read_export, run_sql, sorted_rows
+from tests.support import assert_same_rows, plans_written_to, read_export, run_sql, sorted_rows
 
 
 def change(change_id, order_id, op="update", **values):
@@ -99,6 +100,20 @@ def test_sales_items_follow_their_orders_and_leave_other_months_alone(spark, exp
     assert set(refresh(order_changes=[arrived]).inputFiles()) == set(mart.inputFiles())
 
 
+def test_whole_sales_items_are_never_shuffled(spark, exports, lake, no_broadcast):
+    orders = [{"user_id": 1, "created_at": "2025-01-05"}] * 2500
+    lines = [{"order_id": 1 + line // 2, "product_id": 1} for line in range(5000)]
+    changes = [change(order, order, user_id=order % 2) for order in range(1, 2500, 3)]
+    source = exports(
+        users=[{}], products=[{}], orders=orders, order_items=lines, order_changes=changes
+    )
+    with plans_written_to("mart.sales_items_by_month") as plans:
+        mart = refresh_sales_items(spark, source, lake.location)
+    assert_same_rows(mart, run_sql(source, plain_sql("refresh_sales_items")))
+    assert len(plans) == 2
+    assert not re.search(r"\) Exchange\nInput (?=.*email)(?=.*product_title)", "".join(plans))
+
+
 def test_a_small_stock_batch_rewrites_no_file(spark, awkward, exports, lake):
     files = load_stock(spark, awkward, lake.location).inputFiles()
     batch = exports(inventory=[{"warehouse_id": 1, "product_id": 1}])
