@@ -37,7 +37,7 @@ SETTLED = 0.8
 def capacity_assignment(spark: SparkSession, source: Location) -> DataFrame:
     """Assign each demand order to a warehouse, at nearly the least total distance.
 
-    A warehouse's quota is its share of all capacity, and it takes at most 5% more, both rounded up.
+    A warehouse's quota is its share of all capacity, rounded up, and it takes at most 5% more.
     The total distance is at most 5% above the least that keeps the quotas. Both are checked.
     """
     tables = Tables(spark, source)
@@ -72,7 +72,7 @@ def _with_quotas(warehouses: pa.Table, demand: int) -> pa.Table:
     capacities = warehouses["capacity_units"].to_pylist()
     total = sum(capacities)
     quotas = [-(-demand * capacity // total) for capacity in capacities]
-    limits = [-(-quota * (100 + OVERLOAD_PERCENT) // 100) for quota in quotas]
+    limits = [quota * (100 + OVERLOAD_PERCENT) // 100 for quota in quotas]
     added = {"site": np.arange(len(quotas)), "quota": quotas, "most": limits}
     return pa.table(warehouses.to_pydict() | added)
 
