@@ -1,4 +1,5 @@
 import os
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -59,6 +60,28 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def large_shop(spark, exports):
+    """Exports whose 5,000 users and 5,000 products are too many to broadcast.
+
+    Of its 10,000 orders and 30,000 lines, nine in ten are of nine users and nine products.
+    """
+
+    def often_low(number: int) -> int:
+        return number % 10 or number // 6
+
+    # Digests stand in for emails and titles; they are made up for the test.
+    texts = [sha256(str(n).encode()).hexdigest() for n in range(5000)]
+    folder = exports(
+        users=[{"email": text} for text in texts],
+        products=[{"title": text} for text in texts],
+        orders=[{"user_id": often_low(n)} for n in range(10_000)],
+        order_items=[{"order_id": n // 3, "product_id": often_low(n)} for n in range(30_000)],
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        yield folder
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_exports(request, samples, awkward, exports) -> str:
     """In turn the smallest sample, the awkward tables and tables without rows."""

@@ -13,7 +13,7 @@ from martwright.operators import distances
 from martwright.operators.components import connected_components
 from martwright.operators.distinct import count_distinct_ids
 from martwright.operators.itemsets import frequent_itemsets
-from martwright.operators.joins import fits_broadcast, lookup
+from martwright.operators.joins import deferred_lookup, fits_broadcast, lookup, most_used_rows
 from martwright.operators.ordered import (
     SLICE,
     order_statistics,
@@ -59,6 +59,25 @@ def test_a_lookup_spreads_hot_keys_over_tasks(spark, skewed, no_broadcast):
     assert max(loads) < 0.25 * sum(loads)
 
 
+@pytest.mark.parametrize("threshold", ["-1", "100", "8k", "10m"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_deferred_lookup_equals_a_join(spark, skewed, how, threshold):
+    key, detail = "int(nullif(id % 800, 5)) AS key", "if(id % 7 > 0, md5(string(id)), null) detail"
+    dimension = materialize(spark.range(0, 900, 1, 1).selectExpr(key, detail))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        rows, complete = deferred_lookup(skewed, dimension, "key", how, spread_by="id")
+        assert_same_rows(complete(rows), skewed.join(dimension, "key", how))
+
+
+def test_the_most_used_rows_fit_a_broadcast_even_if_they_are_the_widest(spark, skewed):
+    detail = "if(id < 1000, sha2(string(id), 512), '') AS detail"
+    dimension = materialize(spark.range(0, 10_000, 1, 1).selectExpr("id AS key", detail))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        common = most_used_rows(dimension, skewed, "key")
+        assert fits_broadcast(common) and not fits_broadcast(dimension)
+    assert (7,) in sorted_rows(common.select("key"))
+
+
 def test_only_small_sides_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

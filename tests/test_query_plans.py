@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from martwright.plain_sql import plain_sql
 from martwright.plans.marts.candidates import demand_with_lines, warehouse_candidates
-from martwright.plans.marts.facts import enrich_order_items
+from martwright.plans.marts.facts import enrich_order_items, enrich_orders
 from martwright.plans.marts.rfm import customer_totals, rfm_customers
 from martwright.plans.sales.products import product_abc_classes, top_products_by_country
 from martwright.plans.sites.maps import site_radius_coverage
 from martwright.sources.tables import Tables
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -62,6 +64,20 @@ def test_order_attributes_are_not_shuffled_with_each_line(spark, awkward, plan_o
     assert not re.search("email|created_at|city_name", " ".join(shuffled_lines))
 
 
+def test_best_sellers_and_regular_customers_spare_their_rows_a_shuffle(spark, large_shop, plan_of):
+    def shuffled_rows(mart, name):
+        assert_same_rows(mart, run_sql(large_shop, plain_sql(name)))
+        counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(mart))
+        return sum(map(float, counts))
+
+    tables = Tables(spark, large_shop)
+    users, products, orders, lines = 5000, 5000, 10_000, 30_000
+    items_mart, orders_mart = enrich_order_items(tables), enrich_orders(tables.orders, tables)
+    once = users + products + orders + lines
+    assert 0 < shuffled_rows(items_mart, "mart_sales_items") < once + 0.2 * (orders + lines)
+    assert 0 < shuffled_rows(orders_mart, "mart_orders") < users + 0.2 * orders
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, tables, plan_of):
     assert re.search(
         r"row_number\(\), 10, Partial", plan_of(top_products_by_country(spark, tables.source))
