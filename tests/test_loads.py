@@ -16,7 +16,7 @@ from martwright.plans.loads.sql_names import register_tables, sql_table_catalog
 from martwright.sources.dumps import DUMP_FORMAT
 from martwright.sources.schemas import ORDERS, SHOP_TABLES, USERS, WMS_TABLES
 from martwright.sources.tables import ParquetExports
-from tests.support import assert_same_rows, records, run_sql, sorted_rows
+from tests.support import assert_same_rows, plans_written_to, records, run_sql, sorted_rows
 
 
 class GrowingExports(ParquetExports):
@@ -186,3 +186,11 @@ def test_all_sixteen_tables_can_be_read_by_name(spark, awkward, lake):
         assert ("mart.orders", name, position, len(mart), len(mart[name].drop_null())) in columns
     joined = spark.sql("SELECT id FROM mart.orders JOIN raw.orders ON order_id = id")
     assert joined.count() == len(mart)
+
+
+def test_both_orders_marts_of_a_large_shop_shuffle_rare_customers_only(spark, large_shop, lake):
+    with plans_written_to("mart.orders") as plans:
+        sql_table_catalog(spark, large_shop, lake.location)
+    assert ["BroadcastHashJoin LeftAnti" in plan for plan in plans] == [True, True]
+    named = spark.table("mart.orders").drop("_refreshed_at")
+    assert_same_rows(named, run_sql(large_shop, plain_sql("mart_orders")))
