@@ -102,6 +102,20 @@ def test_a_full_refresh_resumes_after_a_mismatch_and_after_a_stop(spark, awkward
     assert_same_rows(lake.read("audit.mart_checks"), run_sql(awkward, plain_sql("mart_refresh")))
 
 
+def test_a_resumed_refresh_of_a_large_shop_shuffles_rare_keys_only(spark, large_shop, lake):
+    def stop_at_sales_items(table):
+        if table == "mart.sales_items":
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        full_refresh(spark, large_shop, lake.location, "monday", before_table=stop_at_sales_items)
+    with plans_written_to("mart.sales_items") as plans:
+        full_refresh(spark, large_shop, lake.location, "monday")
+    assert [plan.count("BroadcastHashJoin LeftAnti") for plan in plans] == [2]
+    stored = lake.read("mart.sales_items").drop("_refreshed_at")
+    assert_same_rows(stored, run_sql(large_shop, plain_sql("mart_sales_items")))
+
+
 def test_a_dump_round_trips_exactly(spark, awkward, lake, tmp_path):
     orders, dump = ParquetExports(spark, awkward).read(ORDERS), str(tmp_path / "dump")
     as_text = orders.withColumn("created_at", F.col("created_at").cast("string"))
