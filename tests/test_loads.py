@@ -1,6 +1,8 @@
 from datetime import datetime
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,8 +15,9 @@ from martwright.plans.loads.dumps import ingest_dump
 from martwright.plans.loads.full_refresh import full_refresh
 from martwright.plans.loads.snapshots import load_shop, load_wms, store_snapshot
 from martwright.plans.loads.sql_names import register_tables, sql_table_catalog
+from martwright.session import small_splits
 from martwright.sources.dumps import DUMP_FORMAT
-from martwright.sources.schemas import ORDERS, SHOP_TABLES, USERS, WMS_TABLES
+from martwright.sources.schemas import ORDER_ITEMS, ORDERS, SHOP_TABLES, USERS, WMS_TABLES
 from martwright.sources.tables import ParquetExports
 from tests.support import assert_same_rows, plans_written_to, records, run_sql, sorted_rows
 
@@ -116,6 +119,34 @@ def test_a_resumed_refresh_of_a_large_shop_shuffles_rare_keys_only(spark, large_
     assert_same_rows(stored, run_sql(large_shop, plain_sql("mart_sales_items")))
 
 
+def test_a_large_snapshot_is_sorted_in_bounded_tasks(spark, lake, tmp_path):
+    count, key = 2_000_000, "spark.sql.files.minPartitionNum"
+    ids = np.random.default_rng(0).integers(2**62, size=count)
+    ones = np.ones(count, "int32")
+    items = pa.table([ids, ids, ids, ones, ones], names=list(ORDER_ITEMS.columns))
+    export = tmp_path / "items.parquet"
+    pq.write_table(items, export, row_group_size=50_000, use_dictionary=False)
+    spark.conf.set(key, 1)
+    try:
+        stored = store_snapshot(spark.read.parquet(str(export)), ORDER_ITEMS, lake)
+    finally:
+        spark.conf.unset(key)
+    sorted_together = [rows for _, rows in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sorted_together) == count
+    assert max(sorted_together) < 0.75 * count
+
+
+def test_overlapping_loads_keep_their_split_size_and_restore_the_sessions(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    before, first = spark.conf.get(key), small_splits(spark, 1000)
+    first.__enter__()
+    with small_splits(spark, 2000):
+        both = spark.conf.get(key)
+        first.__exit__(None, None, None)
+        assert (both, spark.conf.get(key)) == ("1000", "2000")
+    assert spark.conf.get(key) == before
+
+
 def test_a_dump_round_trips_exactly(spark, awkward, lake, tmp_path):
     orders, dump = ParquetExports(spark, awkward).read(ORDERS), str(tmp_path / "dump")
     as_text = orders.withColumn("created_at", F.col("created_at").cast("string"))
