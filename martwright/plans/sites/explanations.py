@@ -9,10 +9,9 @@ from martwright.operators.joins import lookup
 from martwright.plans.marts.candidates import (
     FINAL_WEIGHTS,
     city_measures,
-    demand_with_lines,
+    demand_totals,
     score_candidates,
 )
-from martwright.sources.scratch import materialize
 from martwright.sources.tables import Location, Tables
 
 
@@ -22,7 +21,7 @@ def site_score_breakdown(spark: SparkSession, source: Location) -> DataFrame:
     They show, for instance, that only the leading city gets anything for its orders or customers.
     """
     tables = Tables(spark, source)
-    scored = score_candidates(city_measures(materialize(demand_with_lines(tables)), tables))
+    scored = score_candidates(city_measures(demand_totals(tables), tables))
     scaled = [F.col(f"scaled_{measure}").cast("double") for measure in FINAL_WEIGHTS]
     return scored.select("city_id", "country_name", *scaled, F.col("candidate_rank").cast("bigint"))
 

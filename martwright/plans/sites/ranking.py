@@ -11,13 +11,14 @@ from martwright.plans.marts.candidates import (
     CORRECTED,
     FINAL_WEIGHTS,
     city_measures,
+    demand_totals,
     demand_with_lines,
     warehouse_candidates,
     with_scaled_measures,
 )
 from martwright.plans.sites.places import city_sites, demand_orders
 from martwright.session import shuffle_width
-from martwright.sources.scratch import materialize, small_frame
+from martwright.sources.scratch import small_frame
 from martwright.sources.tables import Location, Tables
 
 # Scenario weights are multiples of one twentieth.
@@ -38,7 +39,7 @@ def site_weight_sensitivity(spark: SparkSession, source: Location) -> DataFrame:
     A scenario gives each of the four measures a positive multiple of 0.05, in all 1.
     """
     tables = Tables(spark, source)
-    measures = city_measures(materialize(demand_with_lines(tables)), tables, CORRECTED)
+    measures = city_measures(demand_totals(tables), tables, CORRECTED)
     scaled = [F.col(f"scaled_{name}").cast("double") for name in FINAL_WEIGHTS]
     cities = with_scaled_measures(measures, CORRECTED).select("city_id", "country_name", *scaled)
 

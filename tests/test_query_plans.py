@@ -5,11 +5,14 @@ import re
 import pytest
 
 from martwright.plain_sql import plain_sql
+from martwright.plans.loads.full_refresh import full_refresh
+from martwright.plans.marts import candidates
 from martwright.plans.marts.candidates import demand_with_lines, warehouse_candidates
 from martwright.plans.marts.facts import enrich_order_items, enrich_orders
 from martwright.plans.marts.rfm import customer_totals, rfm_customers
 from martwright.plans.sales.products import product_abc_classes, top_products_by_country
 from martwright.plans.sites.maps import site_radius_coverage
+from martwright.plans.sites.ranking import warehouse_candidates_corrected
 from martwright.sources.tables import Tables
 from tests.support import assert_same_rows, run_sql
 
@@ -78,6 +81,31 @@ def test_best_sellers_and_regular_customers_spare_their_rows_a_shuffle(spark, la
     assert 0 < shuffled_rows(orders_mart, "mart_orders") < users + 0.2 * orders
 
 
+def test_a_refresh_ranks_sites_from_sums_and_not_from_orders(spark, exports, lake, monkeypatch):
+    def order(n):
+        place = {"city_id": 1 + n % 2, "country_iso": "AA", "order_lat": n // 400, "order_lon": 3}
+        return {"user_id": n % 3 or None, "status": "delivered", "total_amount": n, **place}
+
+    def counted(points, sites):
+        regrouped.append(points.count())
+        return mean_distances(points, sites)
+
+    folder = exports(
+        countries=[{"iso_code": "AA", "name": "A", "lat": 1, "lon": 1}],
+        cities=[{"name": str(n), "country_iso": "AA", "lat": n, "lon": 2} for n in (0, 5)],
+        orders=[order(n) for n in range(600)],
+        order_items=[{"order_id": n % 550, "quantity": n % 4 or None} for n in range(1500)],
+    )
+    regrouped, mean_distances = [], candidates.mean_distances
+    monkeypatch.setattr(candidates, "mean_distances", counted)
+    full_refresh(spark, folder, lake.location, "monday")
+    assert regrouped == [2, 2]
+    for mart in "warehouse_candidates", "country_candidates":
+        assert_same_rows(lake.read(f"mart.{mart}"), run_sql(folder, plain_sql(f"mart_{mart}")))
+    corrected = warehouse_candidates_corrected(spark, folder)
+    assert_same_rows(corrected, run_sql(folder, plain_sql("warehouse_candidates_corrected")))
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, tables, plan_of):
     assert re.search(
         r"row_number\(\), 10, Partial", plan_of(top_products_by_country(spark, tables.source))
